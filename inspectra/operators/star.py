@@ -25,9 +25,9 @@ from inspectra.functions.text import clean_text, strip, title_case
 from inspectra.operators import cleansing
 from inspectra.operators.violations import (
     ENTRY_FIELDS,
-    direct_entries,
     explode_entries,
     tier_counts,
+    with_direct_entries,
 )
 
 MAX_FACILITY_NAME = 150
@@ -138,7 +138,8 @@ FACT_COLUMNS = [
 def fact_inspections(clean: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One fact per cleaned record: hashed dimension keys, labels, tier counts."""
     extra = extra or []
-    counts = tier_counts(direct_entries(F.col("violations")))
+    clean = with_direct_entries(clean)
+    counts = tier_counts(F.col("_entries"))
     renamed = ["priority_violations_count", "serious_violations_count", "core_violations_count", "total_violations_count"]
     return clean.select(
         "inspection_id",
@@ -191,9 +192,9 @@ def direct_star(raw: DataFrame) -> Star:
 def violations_first_nonempty_batch(per_batch: DataFrame) -> DataFrame:
     """Violations stored by insert-only loads: for each inspection, the Direct
     entries of the first batch whose row has any, tagged with that batch."""
-    with_entries = per_batch.select(
-        "inspection_id", "batch_id", direct_entries(F.col("violations")).alias("_entries")
-    ).where(F.size("_entries") > 0)
+    with_entries = with_direct_entries(per_batch.select("inspection_id", "batch_id", "violations")).where(
+        F.size("_entries") > 0
+    ).drop("violations")
     chosen = cleansing.first_per_key(with_entries, ["inspection_id"], [F.col("batch_id")])
     return with_violation_id(explode_entries(chosen, "_entries", ["inspection_id", "batch_id"])).select(
         *VIOLATION_COLUMNS
@@ -202,9 +203,8 @@ def violations_first_nonempty_batch(per_batch: DataFrame) -> DataFrame:
 
 def single_batch_star(clean: DataFrame) -> Star:
     """Star of one batch of cleaned records (no earlier state)."""
-    v = explode_entries(
-        clean.select("inspection_id", direct_entries(F.col("violations")).alias("_e")), "_e", ["inspection_id"]
-    ).withColumn("batch_id", F.lit(None).cast("bigint"))
+    v = explode_entries(with_direct_entries(clean.select("inspection_id", "violations")), "_entries", ["inspection_id"])
+    v = v.withColumn("batch_id", F.lit(None).cast("bigint"))
     return Star(
         dim_date=dim_date(clean),
         dim_facility_type=dim_facility_type(clean),

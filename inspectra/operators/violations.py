@@ -73,18 +73,19 @@ def _entry(code: Column, description: Column, comment: Column, tier: Column, wei
     )
 
 
-def direct_entries(text: Column) -> Column:
-    """Array of entry structs by the primary pattern, or the fallback pattern
-    when the primary one finds nothing. Null or empty text gives no entries."""
-    primary = F.transform(
-        F.regexp_extract_all(text, F.lit(PRIMARY_ENTRY), F.lit(0)),
+def _primary_entries(matches: Column) -> Column:
+    return F.transform(
+        matches,
         lambda m: _direct_entry(
             F.regexp_extract(m, PRIMARY_PARTS, 1),
             F.regexp_extract(m, PRIMARY_PARTS, 2),
             F.regexp_extract(m, PRIMARY_PARTS, 3),
         ),
     )
-    fallback = F.transform(
+
+
+def _fallback_entries(text: Column) -> Column:
+    return F.transform(
         F.regexp_extract_all(text, F.lit(FALLBACK_ENTRY), F.lit(0)),
         lambda m: _direct_entry(
             F.regexp_extract(m, FALLBACK_PARTS, 1),
@@ -92,8 +93,30 @@ def direct_entries(text: Column) -> Column:
             F.lit(""),
         ),
     )
-    empty = F.array().cast(ENTRY_ARRAY_TYPE)
-    return F.when(is_missing(text), empty).when(F.size(primary) > 0, primary).otherwise(fallback)
+
+
+def direct_entries(text: Column) -> Column:
+    """Array of entry structs by the primary pattern, or the fallback pattern
+    when the primary one finds nothing. Null or empty text gives no entries.
+
+    As one expression the primary search appears twice; pipelines use
+    ``with_direct_entries``, which runs it once per row."""
+    matches = F.regexp_extract_all(text, F.lit(PRIMARY_ENTRY), F.lit(0))
+    return F.when(is_missing(text), F.array().cast(ENTRY_ARRAY_TYPE)).when(
+        F.size(matches) > 0, _primary_entries(matches)
+    ).otherwise(_fallback_entries(text))
+
+
+def with_direct_entries(df: DataFrame, text: str = "violations", out: str = "_entries") -> DataFrame:
+    """Add the Direct entry array as column ``out``, scanning the text with the
+    primary pattern once (the match list is its own column, and Spark does not
+    inline a non-trivial column into several places)."""
+    t = F.col(text)
+    staged = df.withColumn("_matches", F.regexp_extract_all(t, F.lit(PRIMARY_ENTRY), F.lit(0)))
+    entries = F.when(is_missing(t), F.array().cast(ENTRY_ARRAY_TYPE)).when(
+        F.size("_matches") > 0, _primary_entries(F.col("_matches"))
+    ).otherwise(_fallback_entries(t))
+    return staged.withColumn(out, entries).drop("_matches")
 
 
 def _direct_entry(code_text: Column, desc: Column, comment: Column) -> Column:
@@ -134,7 +157,7 @@ def explode_entries(df: DataFrame, entries: str, keep: list[str]) -> DataFrame:
 def extract_violations_direct(clean: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Direct violation rows of cleaned records (which carry ``violations``)."""
     keep = keep or ["inspection_id"]
-    return explode_entries(clean.withColumn("_entries", direct_entries(F.col("violations"))), "_entries", keep)
+    return explode_entries(with_direct_entries(clean), "_entries", keep)
 
 
 def split_violations_staged(clean: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -159,5 +182,4 @@ def tier_counts(entries: Column) -> list[Column]:
 
 def violation_tier_counts(clean: DataFrame) -> DataFrame:
     """Per inspection, Direct violation counts by tier (zeros when none)."""
-    e = direct_entries(F.col("violations"))
-    return clean.select("inspection_id", *tier_counts(e))
+    return with_direct_entries(clean).select("inspection_id", *tier_counts(F.col("_entries")))
