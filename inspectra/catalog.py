@@ -272,3 +272,122 @@ def route_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from inspectra.operators import staging
 
     return staging.route_reconciliation(_feed(spark, tables_dir))
+
+
+# ------------------------------------------------------------ jobs that write
+
+def _warehouse(spark: SparkSession, label: str):
+    from inspectra.plans.warehouse import Warehouse, fresh_folder
+
+    return Warehouse(spark, fresh_folder(spark, label))
+
+
+def load_star_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the insert-only Direct load of every feed batch into a new warehouse
+    folder; returns the stored inspection fact."""
+    from inspectra.plans.direct_load import load_direct
+
+    res = load_direct(_feed(spark, tables_dir), _warehouse(spark, "direct-star"))
+    return res.table("fact_inspections").select(*star.FACT_COLUMNS)
+
+
+def load_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the staged ingest of every feed batch; returns the stored raw_inspections."""
+    from inspectra.operators.staging import STAGED_COLUMNS
+    from inspectra.plans.staging_load import load_staging as run
+
+    wh = run(_feed(spark, tables_dir), _warehouse(spark, "staging"))
+    return wh.read("raw_inspections").select(*STAGED_COLUMNS)
+
+
+def staging_violations_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged violations after staging every batch: each inspection's split
+    entries, staged once with the batch that staged the inspection."""
+    chosen = cleansing.first_record_per_id(cleansing.loadable(_feed(spark, tables_dir)))
+    e = chosen.select(F.col("_id").alias("inspection_id"), "batch_id",
+                      violations.staged_entries(F.col("violations")).alias("_entries"))
+    return violations.explode_entries(e, "_entries", ["inspection_id", "batch_id"]).select(
+        "inspection_id", "entry_position", *violations.ENTRY_FIELDS, "batch_id"
+    )
+
+
+def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the staging and star tables after loading the whole feed by both routes."""
+    from inspectra.plans.direct_load import load_direct
+    from inspectra.plans.staging_load import load_staging as run_staging
+
+    feed = _feed(spark, tables_dir)
+    wh = _warehouse(spark, "both-routes")
+    run_staging(feed, wh)
+    load_direct(feed, wh)
+    names = ["raw_inspections", "raw_violations", "dim_date", "dim_facility_type", "dim_geography",
+             "dim_establishment", "fact_inspections", "fact_violations"]
+    return reports.table_counts({n: wh.read(n) for n in names})
+
+
+def build_risk_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the Direct star, overwrite the stored risk mart, publish the views;
+    returns the stored mart."""
+    from inspectra.plans import views
+    from inspectra.plans.direct_load import load_direct
+
+    res = load_direct(_feed(spark, tables_dir), _warehouse(spark, "risk-mart"))
+    s = res.star()
+    mart = views.build_risk_mart(s, res.warehouse)
+    views.publish_views(spark, s, AS_OF, mart)
+    return mart.select(*features.RISK_MART_COLUMNS)
+
+
+def publish_named_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the named views over the Direct star; returns each view's row count."""
+    from inspectra.plans import views
+
+    names = views.publish_views(spark, _direct_star(spark, tables_dir), AS_OF)
+    return views.view_row_counts(spark, names)
+
+
+def extract_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the archived service scans as the paged reader returns them."""
+    from inspectra.sources.api_pages import extract_api_pages as extract
+
+    return extract(tables.api_pages(spark, tables_dir))
+
+
+def run_direct_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scans to star to mart to reports; returns the overall summary."""
+    from inspectra.plans.end_to_end import run_direct
+    from inspectra.plans.warehouse import fresh_folder
+
+    return run_direct(spark, tables.api_pages(spark, tables_dir), fresh_folder(spark, "end-to-end"), AS_OF)
+
+
+def archive_raw_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the landed feed as JSON arrays per batch and read it back."""
+    from inspectra.plans.warehouse import fresh_folder
+    from inspectra.sources import json_archive
+
+    path = fresh_folder(spark, "raw-json")
+    json_archive.write_json_arrays(_feed(spark, tables_dir), path, key="batch_id", files_per_key=4)
+    return json_archive.read_json_arrays(spark, path, key="batch_id")
+
+
+def relational_table_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the staged inspections to an embedded relational table in insert
+    batches of 5,000 rows (twice: the second append adds nothing) and read the
+    table back split by inspection-id ranges."""
+    import uuid
+
+    from inspectra.sources import jdbc
+
+    si = tables.staged_inspections(spark, tables_dir)
+    url = f"jdbc:derby:memory:inspections_{uuid.uuid4().hex};create=true"
+    table = "raw_inspections"
+    jdbc.append_new_rows(spark, si, url, table, "inspection_id")
+    jdbc.append_new_rows(spark, si, url, table, "inspection_id")
+    back = jdbc.read_table(spark, url, table, key="inspection_id", bounds=jdbc.key_bounds(si, "inspection_id"))
+    return back.select(*si.columns)
+
+
+def latest_records_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest 10,000 valid records by date then id."""
+    return cleansing.latest_window(_feed(spark, tables_dir), n=10_000, offset=0)

@@ -182,3 +182,22 @@ def single_batch_feed(raw: DataFrame) -> DataFrame:
 def batch_feed(raw: DataFrame) -> DataFrame:
     """Each batch on its own: loadable rows, one per (batch, id), cleaned."""
     return clean_records(first_record_per_id(loadable(raw), per_batch=True))
+
+
+def latest_window(raw: DataFrame, n: int = 10_000, offset: int = 0) -> DataFrame:
+    """The ingest window: the newest ``n`` valid records after skipping
+    ``offset``, by date then id, both descending, as the paged service orders
+    them. Per id the row of the latest batch (then latest fetch, then the raw
+    fields, nulls first) represents the record. Planned as a top-k."""
+    valid = loadable(raw)
+    newest = first_per_key(
+        valid, ["_id"],
+        [-F.col("batch_id"), -F.unix_micros(F.col("fetched_at")), *[F.col(c) for c in RAW_FIELDS]],
+    )
+    others = [c for c in RAW_FIELDS if c not in ("inspection_id", "inspection_date")]
+    typed = newest.select(
+        F.col("_id").alias("inspection_id"),
+        inspection_date(F.col("inspection_date")).alias("inspection_date"),
+        *others,
+    )
+    return typed.orderBy(F.col("inspection_date").desc(), F.col("inspection_id").desc()).offset(offset).limit(n)
