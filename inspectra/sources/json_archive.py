@@ -23,7 +23,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 from inspectra.sources.tables import RAW_FIELDS, RAW_SCHEMA
 
 
-def _array_lines(key: str):
+def write_json_arrays(records: DataFrame, path: str, key: str = "batch_id", files_per_key: int = 1) -> None:
+    """Write ``records`` (raw fields plus ``key``) as JSON-array files under
+    ``path/<key>=<value>/``. ``files_per_key`` spreads a key over that many
+    files (and tasks)."""
+    keyed = records.select(F.col(key).cast("bigint").alias(key), F.to_json(F.struct(*RAW_FIELDS)).alias("_json"))
+    salt = F.pmod(F.xxhash64("_json"), F.lit(files_per_key)) if files_per_key > 1 else F.lit(0)
+    spread = keyed.withColumn("_salt", salt).repartition(key, "_salt").sortWithinPartitions(key, "_salt")
+    out_schema = StructType([StructField(key, LongType()), StructField("_seq", LongType()),
+                             StructField("value", RAW_SCHEMA["inspection_id"].dataType)])
+    # Defined here so that it is shipped to the Python workers by value.
     def wrap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Rows arrive grouped by key inside the partition; bracket each group.
         open_key = None
@@ -50,19 +59,7 @@ def _array_lines(key: str):
         if open_key is not None:
             yield pd.DataFrame({key: [open_key], "_seq": [seq], "value": ["]"]})
 
-    return wrap
-
-
-def write_json_arrays(records: DataFrame, path: str, key: str = "batch_id", files_per_key: int = 1) -> None:
-    """Write ``records`` (raw fields plus ``key``) as JSON-array files under
-    ``path/<key>=<value>/``. ``files_per_key`` spreads a key over that many
-    files (and tasks)."""
-    keyed = records.select(F.col(key).cast("bigint").alias(key), F.to_json(F.struct(*RAW_FIELDS)).alias("_json"))
-    salt = F.pmod(F.xxhash64("_json"), F.lit(files_per_key)) if files_per_key > 1 else F.lit(0)
-    spread = keyed.withColumn("_salt", salt).repartition(key, "_salt").sortWithinPartitions(key, "_salt")
-    out_schema = StructType([StructField(key, LongType()), StructField("_seq", LongType()),
-                             StructField("value", RAW_SCHEMA["inspection_id"].dataType)])
-    lines = spread.select(key, "_json").mapInPandas(_array_lines(key), out_schema)
+    lines = spread.select(key, "_json").mapInPandas(wrap, out_schema)
     lines.sortWithinPartitions(key, "_seq").drop("_seq").write.mode("append").partitionBy(key).text(path)
 
 
