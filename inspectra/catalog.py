@@ -391,3 +391,23 @@ def relational_table_round_trip(spark: SparkSession, tables_dir: str) -> DataFra
 def latest_records_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest 10,000 valid records by date then id."""
     return cleansing.latest_window(_feed(spark, tables_dir), n=10_000, offset=0)
+
+
+# Visits before this day train the failure model; visits from it on are scored.
+MODEL_CUTOFF = _dt.date(2025, 1, 1)
+
+
+def predict_inspection_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the failure-risk model on the risk mart's visits before 2025 and
+    score the visits of 2025 on; stores the fitted model and a log-loss report."""
+    from inspectra.operators import failure_model
+    from inspectra.plans.warehouse import fresh_folder
+
+    root = fresh_folder(spark, "failure-model")
+    mart = risk_mart(spark, tables_dir)
+    mart = mart.checkpoint()
+    scores, _ = failure_model.train_and_score(mart, MODEL_CUTOFF, model_path=f"{root}/model")
+    scores.write.mode("overwrite").parquet(f"{root}/scores")
+    scores = spark.read.parquet(f"{root}/scores")
+    failure_model.log_loss_report(mart, scores, MODEL_CUTOFF).write.mode("overwrite").parquet(f"{root}/report")
+    return scores
