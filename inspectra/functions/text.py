@@ -1,7 +1,7 @@
-"""Text normalisation expressions that match the feed's original Python rules.
+"""Text normalisation expressions with Python string semantics.
 
-The feed was first cleaned with Python string methods, so "whitespace" means
-what ``str.isspace`` accepts (Unicode White_Space plus the four ASCII
+The cleaning rules are stated in terms of Python string methods, so
+"whitespace" means what ``str.isspace`` accepts (Unicode White_Space plus the four ASCII
 information separators U+001C..U+001F) and title case means ``str.title``:
 a letter is upper-cased when the character before it is not a cased letter,
 and lower-cased otherwise. All expressions run in the JVM (Java regex with
