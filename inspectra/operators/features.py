@@ -1,9 +1,12 @@
 """Per-establishment history features over the inspection fact.
 
-All features share one window, ``partition by establishment order by (date,
-id)``, so Spark plans a single exchange and a single sort for all of them.
-Frames are ROWS frames, which Spark evaluates in a streaming pass over the
-sorted partition.
+``add_history_features`` states the features as one window, ``partition by
+establishment order by (date, id)``: one exchange, one sort, ROWS frames
+evaluated in a streaming pass. Its partition is a whole establishment, so an
+establishment holding a large share of all visits (the catch-all unlicensed
+vendor, for instance) lands in one task. The marts therefore use
+``add_history_features_segmented``, which gives the same columns from windows
+over (establishment, date) segments plus a small per-segment table.
 """
 
 from __future__ import annotations
@@ -57,6 +60,89 @@ def add_history_features(hist: DataFrame, key: str = "establishment_key",
     return out
 
 
+def add_history_features_segmented(hist: DataFrame, key: str = "establishment_key",
+                                   chronic_min_prior: int = CHRONIC_MIN_PRIOR) -> DataFrame:
+    """The same columns as ``add_history_features`` (three-visit rolling rate),
+    computed without one window partition per establishment.
+
+    An establishment's visits are cut into segments, one per (establishment,
+    date). In-segment positions, failures before and the previous three rows
+    come from a window over the segment, which spreads even an establishment
+    holding a third of all rows over as many tasks as it has visit dates. Each
+    segment's row count, failure count and last three rows form a small table
+    (one row per establishment and date); a window over it gives every segment
+    the counts of all earlier segments and the last three rows before it, which
+    are joined back on (establishment, date).
+    """
+    seg = Window.partitionBy(key, "inspection_date").orderBy("inspection_id")
+    seg_all = Window.partitionBy(key, "inspection_date")
+    prior_in_seg = seg.rowsBetween(Window.unboundedPreceding, -1)
+    row = F.struct(
+        F.col("inspection_id").alias("id"), F.col("inspection_date").alias("d"),
+        F.col("is_failure").alias("f"), F.col("results").alias("r"),
+    )
+    rows = (
+        hist.withColumn("_rn", F.row_number().over(seg))
+        .withColumn("_n", F.count(F.lit(1)).over(seg_all))
+        .withColumn("_fb", F.count(F.when(F.col("is_failure") == 1, 1)).over(prior_in_seg))
+        .withColumn("_l1", F.lag(row, 1).over(seg))
+        .withColumn("_l2", F.lag(row, 2).over(seg))
+        .withColumn("_l3", F.lag(row, 3).over(seg))
+    )
+    # One row per segment: size, failures and its last three rows (at most three).
+    segments = rows.groupBy(key, "inspection_date").agg(
+        F.max("_n").alias("_sn"),
+        F.count(F.when(F.col("is_failure") == 1, 1)).alias("_sf"),
+        F.array_sort(F.collect_list(F.when(F.col("_rn") > F.col("_n") - 3, row))).alias("_tail"),
+    )
+    by_date = Window.partitionBy(key).orderBy("inspection_date")
+    before = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    last3 = by_date.rowsBetween(-3, -1)
+    segments = segments.select(
+        key, "inspection_date",
+        F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_sf").over(before), F.lit(0)).alias("_off_f"),
+        F.flatten(F.collect_list("_tail").over(last3)).alias("_prev_tail"),
+    )
+    joined = rows.join(
+        segments,
+        [rows[key].eqNullSafe(segments[key]), rows["inspection_date"] == segments["inspection_date"]],
+    ).drop(segments[key]).drop(segments["inspection_date"])
+    # The previous rows in order: earlier segments' tail, then earlier rows of this segment.
+    in_seg = F.filter(F.array("_l3", "_l2", "_l1"), lambda x: x.isNotNull())
+    previous = F.concat(F.col("_prev_tail"), in_seg)
+    recent = F.slice(previous, F.greatest(F.size(previous) - 2, F.lit(1)), 3)
+    prev = F.element_at(previous, -1)
+    out = (
+        joined.withColumn("_prev", F.when(F.size(previous) > 0, prev))
+        .withColumn("prev_inspection_date", F.col("_prev.d"))
+        .withColumn("prev_was_failure", F.col("_prev.f").cast("int"))
+        .withColumn("prev_result", F.col("_prev.r"))
+        .withColumn(
+            "days_since_prior_inspection",
+            F.coalesce(F.datediff("inspection_date", "prev_inspection_date"), F.lit(0)).cast("int"),
+        )
+        .withColumn(
+            "is_consecutive_failure",
+            F.when((F.col("is_failure") == 1) & (F.col("prev_was_failure") == 1), 1).otherwise(0).cast("int"),
+        )
+        .withColumn("cumulative_prior_failures", (F.col("_off_f") + F.col("_fb")).cast("int"))
+        .withColumn("_rf", F.aggregate(recent, F.lit(0).cast("bigint"), lambda acc, x: acc + x["f"]))
+        .withColumn(
+            "rolling_3_prior_failure_rate",
+            hundredths_half_up(F.col("_rf"), F.size(recent)).cast("double") / 100.0,
+        )
+        .withColumn("inspection_visit_number", (F.col("_off_n") + F.col("_rn")).cast("int"))
+        .withColumn(
+            "is_chronic_offender",
+            F.when(
+                (F.col("is_consecutive_failure") == 1) | (F.col("cumulative_prior_failures") >= chronic_min_prior), 1
+            ).otherwise(0).cast("int"),
+        )
+    )
+    return out.drop("_rn", "_n", "_fb", "_l1", "_l2", "_l3", "_off_n", "_off_f", "_prev_tail", "_prev", "_rf")
+
+
 RISK_MART_COLUMNS = [
     "inspection_id", "establishment_key", "license_number", "dba_name", "aka_name", "risk_level",
     "facility_category", "zip_code", "street_address", "latitude", "longitude", "inspection_date",
@@ -87,7 +173,7 @@ def risk_mart(star) -> DataFrame:
         .join(ft, "facility_type_key", "left")
         .join(g, "geography_key", "left")
     )
-    return add_history_features(hist).select(*RISK_MART_COLUMNS)
+    return add_history_features_segmented(hist).select(*RISK_MART_COLUMNS)
 
 
 RISK_MART_BASIC_COLUMNS = [
@@ -102,4 +188,4 @@ def risk_mart_basic(star) -> DataFrame:
     establishment key forms its own history."""
     d = star.dim_date.select("date_key", F.col("full_date").alias("inspection_date"))
     hist = star.fact_inspections.join(d, "date_key")
-    return add_history_features(hist).select(*RISK_MART_BASIC_COLUMNS)
+    return add_history_features_segmented(hist).select(*RISK_MART_BASIC_COLUMNS)

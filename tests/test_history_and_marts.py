@@ -63,10 +63,11 @@ def test_history_fixture(spark):
     assert [r.rolling_3_prior_failure_rate for r in basic] == [None, 1.0, 1.0, 0.67, 0.33]
 
 
-def test_history_uses_one_window_exchange(spark):
-    plan = features.risk_mart_basic(make_star(spark, HISTORY))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Window [") <= 3
-    assert "CartesianProduct" not in plan
+def test_history_plan_has_no_cartesian_product_or_python(spark):
+    df = features.risk_mart_basic(make_star(spark, HISTORY))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_overdue_thresholds(spark):
@@ -138,3 +139,25 @@ def test_summary_counts_only_exact_pass(spark):
              (3, D(2024, 1, 3), 2, 1, "Fail", 0)]
     r = reports.overall_summary(make_star(spark, facts).fact_inspections).collect()[0]
     assert tuple(r) == (3, 2, 33.33, 33.33, 3, 3)
+
+
+def test_segmented_history_equals_window(spark):
+    """Brute check on random histories: many same-day visits, one hot establishment,
+    short segments; the segmented computation equals the plain window."""
+    import random
+
+    from helpers import rows_of, same_multiset
+
+    rnd = random.Random(7)
+    results = ["Pass", "Fail", "No Entry", "Pass w/ Conditions"]
+    facts = []
+    for i in range(1, 1500):
+        est = 1 if rnd.random() < 0.4 else rnd.randint(2, 40)
+        day = D(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 60))
+        facts.append((rnd.randint(1, 10**9), day, est, 1, rnd.choice(results), 0))
+    star = make_star(spark, facts)
+    d = star.dim_date.select("date_key", F.col("full_date").alias("inspection_date"))
+    hist = star.fact_inspections.join(d, "date_key")
+    plain = features.add_history_features(hist)
+    seg = features.add_history_features_segmented(hist).select(*plain.columns)
+    assert same_multiset(rows_of(plain), rows_of(seg))
