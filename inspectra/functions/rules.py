@@ -88,26 +88,38 @@ def first_match(value: Column, rules: Sequence[Rule], otherwise: Column | str) -
     return out
 
 
-def classify_facility(c: Column, rules: Sequence[Rule] = FACILITY_RULES) -> Column:
-    """Standardized facility category of a facility text (any case or spacing)."""
-    return first_match(clean_text(c), rules, FACILITY_DEFAULT)
+def classify_facility(c: Column, rules: Sequence[Rule] = FACILITY_RULES, cleaned: bool = False) -> Column:
+    """Standardized facility category of a facility text (any case or spacing).
+    ``cleaned`` says the text is already ``clean_text`` output."""
+    return first_match(c if cleaned else clean_text(c), rules, FACILITY_DEFAULT)
 
 
-def classify_inspection_type(c: Column, rules: Sequence[Rule] = INSPECTION_TYPE_RULES) -> Column:
+def classify_inspection_type(c: Column, rules: Sequence[Rule] = INSPECTION_TYPE_RULES, cleaned: bool = False) -> Column:
     """One of seven standard inspection types."""
-    return first_match(clean_text(c), rules, INSPECTION_TYPE_DEFAULT)
+    return first_match(c if cleaned else clean_text(c), rules, INSPECTION_TYPE_DEFAULT)
 
 
-def classify_risk(c: Column, rules: Sequence[Rule] = RISK_RULES) -> Column:
+def risk_text(c: Column) -> Column:
+    """The text the risk rules match: stripped and upper-cased ('' when missing)."""
+    return F.upper(strip(F.coalesce(c, F.lit(""))))
+
+
+def classify_risk(c: Column, rules: Sequence[Rule] = RISK_RULES, normalized: bool = False) -> Column:
     """High, Medium, Low or Unassigned."""
-    return first_match(F.upper(strip(F.coalesce(c, F.lit("")))), rules, RISK_DEFAULT)
+    return first_match(c if normalized else risk_text(c), rules, RISK_DEFAULT)
+
+
+def result_text(c: Column) -> Column:
+    """The text the result rules match: stripped and title-cased."""
+    return title_case(strip(c))
 
 
-def classify_result(c: Column, rules: Sequence[Rule] = RESULT_RULES) -> Column:
+def classify_result(c: Column, rules: Sequence[Rule] = RESULT_RULES, titled: Column | None = None) -> Column:
     """Standard outcome label; Unknown when missing, else the title-cased text
-    when no rule matches (inner whitespace is kept)."""
-    titled = title_case(strip(c))
-    return F.when(is_missing(c), F.lit(RESULT_MISSING)).otherwise(first_match(titled, rules, titled))
+    when no rule matches (inner whitespace is kept). ``titled`` may carry an
+    already computed ``result_text(c)``."""
+    t = result_text(c) if titled is None else titled
+    return F.when(is_missing(c), F.lit(RESULT_MISSING)).otherwise(first_match(t, rules, t))
 
 
 def severity_tier(code: Column) -> Column:

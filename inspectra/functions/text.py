@@ -24,8 +24,10 @@ NOT_CASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
 def strip(c: Column) -> Column:
-    """``str.strip()``: drop leading and trailing whitespace; null stays null."""
-    return F.regexp_replace(c, rf"(?U)^{WS}+|{WS}+\z", "")
+    """``str.strip()``: drop leading and trailing whitespace; null stays null.
+    The regex runs only when the first or last character is whitespace."""
+    edge = F.concat(F.substring(c, 1, 1), F.substring(c, -1, 1))
+    return F.when(edge.rlike(rf"(?U){WS}"), F.regexp_replace(c, rf"(?U)^{WS}+|{WS}+\z", "")).otherwise(c)
 
 
 def is_missing(c: Column) -> Column:
@@ -40,17 +42,16 @@ def clean_text(c: Column) -> Column:
 
 
 def title_case(c: Column) -> Column:
-    """``str.title()``: split into runs of cased and uncased characters and
-    capitalise each cased run (first letter upper, the rest lower)."""
-    tokens = F.regexp_extract_all(c, F.lit(rf"(?sU)({CASED}+|{NOT_CASED}+)"), F.lit(1))
-    fixed = F.transform(
-        tokens,
-        lambda t: F.when(
-            t.rlike(rf"(?U)^{CASED}"),
-            F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substr(t, F.lit(2)))),
-        ).otherwise(t),
-    )
-    return F.when(c.isNotNull(), F.array_join(fixed, ""))
+    """``str.title()``: a cased letter is title-cased when the character before
+    it is not cased (or it starts the text) and lower-cased otherwise.
+
+    ``initcap`` lower-cases a text and title-cases letters that follow a space,
+    so a space is put after every uncased character, ``initcap`` applied, and
+    the added spaces removed again. Only Greek final sigma differs from
+    ``str.title()`` (the JVM lower-cases a word-final sigma to its final form).
+    """
+    spaced = F.regexp_replace(c, f"({NOT_CASED})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), f"({NOT_CASED}) ", "$1")
 
 
 @lru_cache(maxsize=1)

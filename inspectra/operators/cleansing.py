@@ -19,6 +19,8 @@ from inspectra.functions.rules import (
     classify_inspection_type,
     classify_result,
     classify_risk,
+    result_text,
+    risk_text,
 )
 from inspectra.functions.text import clean_text, is_missing, parse_int_text, strip
 from inspectra.sources.tables import RAW_FIELDS
@@ -128,42 +130,46 @@ def clean_zip(c: Column) -> Column:
 def clean_records(chosen: DataFrame) -> DataFrame:
     """Typed, standardised columns of chosen feed rows.
 
-    Keeps ``violations`` (raw text) and ``batch_id`` for later steps.
+    Keeps ``violations`` (raw text) and ``batch_id`` for later steps. Texts are
+    normalised in one projection and classified in the next, so each
+    normalisation runs once per row however many rules read it.
     """
     dba = clean_text(F.col("dba_name"))
-    dba = F.when(dba == "", F.lit("UNKNOWN")).otherwise(dba)
-    aka = clean_text(F.col("aka_name"))
     facility = clean_text(F.col("facility_type"))
-    facility = F.when(facility == "", F.lit("UNKNOWN")).otherwise(facility)
     address = clean_text(F.col("address"))
-    address = F.when(address == "", F.lit("UNKNOWN ADDRESS")).otherwise(address)
     lat, lon = checked_coordinates(F.col("latitude"), F.col("longitude"))
-    d = inspection_date(F.col("inspection_date"))
-    results = classify_result(F.col("results"))
     extra = [c for c in ("batch_id", "fetched_at") if c in chosen.columns]
-    return (
-        chosen.select(
-            F.col("_id").alias("inspection_id"),
-            dba.alias("dba_name"),
-            aka.alias("_aka"),
-            F.coalesce(parse_int_text(F.col("license_"), "int"), F.lit(0)).alias("license_number"),
-            facility.alias("facility_type"),
-            classify_facility(facility).alias("facility_category"),
-            classify_risk(F.col("risk")).alias("risk_level"),
-            address.alias("address"),
-            clean_zip(F.col("zip")).alias("zip_code"),
-            lat.alias("latitude"),
-            lon.alias("longitude"),
-            d.alias("inspection_date"),
-            classify_inspection_type(F.col("inspection_type")).alias("inspection_type"),
-            results.alias("results"),
-            F.col("violations"),
-            *extra,
-        )
-        .withColumn("aka_name", F.when(F.col("_aka") == "", F.col("dba_name")).otherwise(F.col("_aka")))
-        .withColumn("date_key", date_key(F.col("inspection_date")))
-        .withColumn("is_failure", F.when(F.col("results") == "Fail", 1).otherwise(0).cast("int"))
-        .drop("_aka")
+    normalised = chosen.select(
+        F.col("_id").alias("inspection_id"),
+        F.when(dba == "", F.lit("UNKNOWN")).otherwise(dba).alias("dba_name"),
+        clean_text(F.col("aka_name")).alias("_aka"),
+        F.coalesce(parse_int_text(F.col("license_"), "int"), F.lit(0)).alias("license_number"),
+        F.when(facility == "", F.lit("UNKNOWN")).otherwise(facility).alias("facility_type"),
+        risk_text(F.col("risk")).alias("_risk"),
+        F.when(address == "", F.lit("UNKNOWN ADDRESS")).otherwise(address).alias("address"),
+        clean_zip(F.col("zip")).alias("zip_code"),
+        lat.alias("latitude"),
+        lon.alias("longitude"),
+        inspection_date(F.col("inspection_date")).alias("inspection_date"),
+        clean_text(F.col("inspection_type")).alias("_type"),
+        F.col("results").alias("_results"),
+        result_text(F.col("results")).alias("_titled"),
+        F.col("violations"),
+        *extra,
+    )
+    results = classify_result(F.col("_results"), titled=F.col("_titled"))
+    return normalised.select(
+        "inspection_id", "dba_name",
+        F.when(F.col("_aka") == "", F.col("dba_name")).otherwise(F.col("_aka")).alias("aka_name"),
+        "license_number", "facility_type",
+        classify_facility(F.col("facility_type"), cleaned=True).alias("facility_category"),
+        classify_risk(F.col("_risk"), normalized=True).alias("risk_level"),
+        "address", "zip_code", "latitude", "longitude", "inspection_date",
+        date_key(F.col("inspection_date")).alias("date_key"),
+        classify_inspection_type(F.col("_type"), cleaned=True).alias("inspection_type"),
+        results.alias("results"),
+        F.when(results == "Fail", 1).otherwise(0).cast("int").alias("is_failure"),
+        "violations", *extra,
     )
 
 

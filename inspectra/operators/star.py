@@ -175,7 +175,7 @@ def direct_star(raw: DataFrame) -> Star:
     """Final star after loading every batch of the raw feed in batch order,
     insert-only (see module docstring)."""
     per_batch = cleansing.batch_feed(raw)
-    facts_src = first_batch(per_batch, ["inspection_id"])
+    facts = first_batch_facts(per_batch)
     geo = first_batch(dim_geography(per_batch, by=["batch_id"]), ["street_address", "zip_code"]).drop("batch_id")
     est = first_batch(dim_establishment(per_batch, by=["batch_id"]), ["license_number", "dba_name"]).drop("batch_id")
     violations = violations_first_nonempty_batch(per_batch)
@@ -184,11 +184,19 @@ def direct_star(raw: DataFrame) -> Star:
         dim_facility_type=dim_facility_type(per_batch),
         dim_geography=geo,
         dim_establishment=est,
-        fact_inspections=fact_inspections(facts_src),
+        fact_inspections=facts,
         fact_violations=violations,
     )
 
 
+def first_batch_facts(per_batch: DataFrame) -> DataFrame:
+    """Facts of each inspection's first batch. Fact columns (with tier counts)
+    are computed before choosing the batch, so the shuffle that chooses it
+    carries compact fact rows rather than the violation text."""
+    facts = fact_inspections(per_batch, extra=["batch_id"])
+    return first_batch(facts, ["inspection_id"]).drop("batch_id")
+
+
 def violations_first_nonempty_batch(per_batch: DataFrame) -> DataFrame:
     """Violations stored by insert-only loads: for each inspection, the Direct
     entries of the first batch whose row has any, tagged with that batch."""

@@ -31,10 +31,13 @@ from inspectra.functions.rules import (
 )
 from inspectra.functions.text import WS, ascii_digits, is_missing, strip, title_case
 
-# Primary entry pattern: code, '.', a lazy run of non-hyphens, '-', 'Comments:',
-# then a lazy comment ending before "| digits." or at the end of the text.
+# Primary entry pattern: code, '.', a run of non-hyphens (the description), '-',
+# 'Comments:', then the comment: everything up to a '|' that is followed by
+# "digits." (the next entry) or to the end of the text. The runs are possessive,
+# so the search is one linear pass with no per-character lookahead; the parts
+# differ from a lazy reading only by surrounding whitespace, which is stripped.
 PRIMARY_ENTRY = (
-    rf"(?sU)\d+\.{WS}*[^-]+?{WS}*-{WS}*Comments:{WS}*.*?(?={WS}*\|{WS}*\d+\.|\n?\z)"
+    rf"(?sU)\d+\.{WS}*[^-]++-{WS}*Comments:(?:[^|]++|\|(?!{WS}*\d+\.))*+"
 )
 # The same entry anchored on one match, split into its three parts.
 PRIMARY_PARTS = rf"(?sU)^(\d+)\.{WS}*([^-]+?){WS}*-{WS}*Comments:{WS}*(.*)\z"

@@ -133,3 +133,15 @@ def test_feed_rules_agree_with_python_model(spark, data_root):
         assert (r.la, r.lo) == M.coords(r.latitude, r.longitude)
         assert r.res == M.result_label(r.results)
         assert r.cd == M.clean_text(r.dba_name)
+
+
+def test_title_case_random_strings(spark):
+    """Random strings over letters with special case mappings, digits, marks and
+    punctuation agree with str.title() (Greek final sigma excluded: the JVM
+    lower-cases a word-final sigma to its final form)."""
+    import random
+
+    rnd = random.Random(3)
+    alphabet = "abcXYZ  '-/()1é ÉßﬁǆİıŉÀ·\t\n0.,_"
+    samples = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 14))) for _ in range(3000)]
+    assert one_col(spark, samples, title_case) == [s.title() for s in samples]
