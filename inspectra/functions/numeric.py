@@ -48,16 +48,28 @@ def mean_decimal6_half_up(unscaled_sum: Column, count: Column) -> Column:
     return F.when(n > 0, (micro.cast("decimal(38,0)") / F.lit(1000000)).cast("decimal(9,6)"))
 
 
-def key64(*parts: Column) -> Column:
+def key64_sql(*parts: str) -> str:
+    """SQL text of ``key64`` over SQL expressions."""
+    pieces = []
+    for p in parts:
+        v = f"CAST({p} AS STRING)"
+        pieces.append(f"CASE WHEN {v} IS NULL THEN 'N' ELSE concat(CAST(length({v}) AS STRING), ':', {v}) END")
+    return f"CAST(conv(substring(md5(concat_ws('|', {', '.join(pieces)})), 1, 15), 16, 10) AS BIGINT)"
+
+
+def key64(*parts: Column | str) -> Column:
     """A 64-bit surrogate key that depends only on the given natural key.
 
     Each part is rendered as text, length-prefixed and concatenated (so no two
     distinct keys share an encoding; null and empty differ), hashed with MD5,
-    and the first 15 hex digits are read as a non-negative bigint.
+    and the first 15 hex digits are read as a non-negative bigint. Parts may be
+    Columns or SQL text (column names).
     """
+    if all(isinstance(p, str) for p in parts):
+        return F.expr(key64_sql(*parts))
     pieces = []
     for p in parts:
-        s = p.cast("string")
+        s = (F.expr(p) if isinstance(p, str) else p).cast("string")
         pieces.append(
             F.when(s.isNull(), F.lit("N")).otherwise(F.concat(F.length(s).cast("string"), F.lit(":"), s))
         )

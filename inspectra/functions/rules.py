@@ -13,7 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from inspectra.functions.text import clean_text, is_missing, strip, title_case
+from inspectra.functions.text import (
+    ColumnOrSql,
+    clean_text,
+    clean_text_sql,
+    is_missing,
+    is_missing_sql,
+    lit,
+    strip,
+    strip_sql,
+    title_case,
+    title_case_sql,
+)
 
 Rule = tuple[str, Sequence[Sequence[str]]]
 
@@ -73,8 +84,23 @@ TIER_SERIOUS = "Priority Foundation (Serious)"
 TIER_CORE = "Core (Minor)"
 
 
-def first_match(value: Column, rules: Sequence[Rule], otherwise: Column | str) -> Column:
-    """Label of the first rule whose keyword group is fully contained in ``value``."""
+def first_match_sql(x: str, rules: Sequence[Rule], otherwise_sql: str) -> str:
+    """``CASE WHEN`` text: the label of the first rule whose keyword group is
+    fully contained in ``x``."""
+    branches = []
+    for label, groups in rules:
+        cond = " OR ".join(
+            "(" + " AND ".join(f"contains({x}, {lit(kw)})" for kw in group) + ")" for group in groups
+        )
+        branches.append(f"WHEN {cond} THEN {lit(label)}")
+    return f"CASE {' '.join(branches)} ELSE {otherwise_sql} END"
+
+
+def first_match(value: ColumnOrSql, rules: Sequence[Rule], otherwise: Column | str) -> Column:
+    """Label of the first rule whose keyword group is fully contained in ``value``.
+    With SQL text for ``value``, ``otherwise`` is SQL text too."""
+    if isinstance(value, str):
+        return F.expr(first_match_sql(value, rules, otherwise if isinstance(otherwise, str) else lit(otherwise)))
     out = otherwise if isinstance(otherwise, Column) else F.lit(otherwise)
     for label, groups in reversed(list(rules)):
         cond = None
@@ -88,40 +114,81 @@ def first_match(value: Column, rules: Sequence[Rule], otherwise: Column | str) -
     return out
 
 
-def classify_facility(c: Column, rules: Sequence[Rule] = FACILITY_RULES, cleaned: bool = False) -> Column:
+def classify_facility(c: ColumnOrSql, rules: Sequence[Rule] = FACILITY_RULES, cleaned: bool = False) -> Column:
     """Standardized facility category of a facility text (any case or spacing).
     ``cleaned`` says the text is already ``clean_text`` output."""
+    if isinstance(c, str):
+        return F.expr(first_match_sql(c if cleaned else clean_text_sql(c), rules, lit(FACILITY_DEFAULT)))
     return first_match(c if cleaned else clean_text(c), rules, FACILITY_DEFAULT)
 
 
-def classify_inspection_type(c: Column, rules: Sequence[Rule] = INSPECTION_TYPE_RULES, cleaned: bool = False) -> Column:
+def classify_inspection_type(c: ColumnOrSql, rules: Sequence[Rule] = INSPECTION_TYPE_RULES,
+                             cleaned: bool = False) -> Column:
     """One of seven standard inspection types."""
+    if isinstance(c, str):
+        return F.expr(first_match_sql(c if cleaned else clean_text_sql(c), rules, lit(INSPECTION_TYPE_DEFAULT)))
     return first_match(c if cleaned else clean_text(c), rules, INSPECTION_TYPE_DEFAULT)
 
 
-def risk_text(c: Column) -> Column:
+def risk_text_sql(x: str) -> str:
+    return "upper(" + strip_sql(f"coalesce({x}, '')") + ")"
+
+
+def risk_text(c: ColumnOrSql) -> Column:
     """The text the risk rules match: stripped and upper-cased ('' when missing)."""
+    if isinstance(c, str):
+        return F.expr(risk_text_sql(c))
     return F.upper(strip(F.coalesce(c, F.lit(""))))
 
 
-def classify_risk(c: Column, rules: Sequence[Rule] = RISK_RULES, normalized: bool = False) -> Column:
+def classify_risk(c: ColumnOrSql, rules: Sequence[Rule] = RISK_RULES, normalized: bool = False) -> Column:
     """High, Medium, Low or Unassigned."""
+    if isinstance(c, str):
+        return F.expr(first_match_sql(c if normalized else risk_text_sql(c), rules, lit(RISK_DEFAULT)))
     return first_match(c if normalized else risk_text(c), rules, RISK_DEFAULT)
 
 
-def result_text(c: Column) -> Column:
+def result_text_sql(x: str) -> str:
+    return title_case_sql(strip_sql(x))
+
+
+def result_text(c: ColumnOrSql) -> Column:
     """The text the result rules match: stripped and title-cased."""
+    if isinstance(c, str):
+        return F.expr(result_text_sql(c))
     return title_case(strip(c))
 
 
-def classify_result(c: Column, rules: Sequence[Rule] = RESULT_RULES, titled: Column | None = None) -> Column:
+def classify_result_sql(x: str, titled_sql: str | None = None, rules: Sequence[Rule] = RESULT_RULES) -> str:
+    t = titled_sql or result_text_sql(x)
+    return f"CASE WHEN {is_missing_sql(x)} THEN {lit(RESULT_MISSING)} ELSE {first_match_sql(t, rules, t)} END"
+
+
+def classify_result(c: ColumnOrSql, rules: Sequence[Rule] = RESULT_RULES, titled: ColumnOrSql | None = None) -> Column:
     """Standard outcome label; Unknown when missing, else the title-cased text
     when no rule matches (inner whitespace is kept). ``titled`` may carry an
     already computed ``result_text(c)``."""
+    if isinstance(c, str) and (titled is None or isinstance(titled, str)):
+        return F.expr(classify_result_sql(c, titled, rules))
     t = result_text(c) if titled is None else titled
     return F.when(is_missing(c), F.lit(RESULT_MISSING)).otherwise(first_match(t, rules, t))
 
 
+def severity_tier_sql(code: str) -> str:
+    whens = " ".join(f"WHEN {code} BETWEEN {lo} AND {hi} THEN {lit(t)}" for lo, hi, t, _ in SEVERITY_BANDS)
+    return f"CASE {whens} ELSE {lit(SEVERITY_DEFAULT[0])} END"
+
+
+def severity_weight_sql(code: str) -> str:
+    whens = " ".join(f"WHEN {code} BETWEEN {lo} AND {hi} THEN {w}" for lo, hi, _, w in SEVERITY_BANDS)
+    return f"CASE {whens} ELSE {SEVERITY_DEFAULT[1]} END"
+
+
+def weight_of_tier_sql(tier: str) -> str:
+    whens = " ".join(f"WHEN {tier} = {lit(t)} THEN {w}" for _, _, t, w in SEVERITY_BANDS)
+    return f"CASE {whens} ELSE {SEVERITY_DEFAULT[1]} END"
+
+
 def severity_tier(code: Column) -> Column:
     out = F.lit(SEVERITY_DEFAULT[0])
     for lo, hi, tier, _ in reversed(SEVERITY_BANDS):

@@ -15,14 +15,29 @@ from pyspark.sql import functions as F
 
 from inspectra.functions.numeric import date_key
 from inspectra.functions.rules import (
-    classify_facility,
-    classify_inspection_type,
-    classify_result,
-    classify_risk,
-    result_text,
-    risk_text,
+    FACILITY_DEFAULT,
+    FACILITY_RULES,
+    INSPECTION_TYPE_DEFAULT,
+    INSPECTION_TYPE_RULES,
+    RISK_DEFAULT,
+    RISK_RULES,
+    classify_result_sql,
+    first_match_sql,
+    result_text_sql,
+    risk_text_sql,
+)
+from inspectra.functions.text import (
+    ColumnOrSql,
+    as_column,
+    clean_text_sql,
+    is_missing,
+    is_missing_sql,
+    lit,
+    parse_int_sql,
+    parse_int_text,
+    strip,
+    strip_sql,
 )
-from inspectra.functions.text import clean_text, is_missing, parse_int_text, strip
 from inspectra.sources.tables import RAW_FIELDS
 
 # Chicago bounding box used to accept a coordinate pair (inclusive).
@@ -32,34 +47,51 @@ LON_RANGE = (-87.95, -87.50)
 MISSING_DATE = "2000-01-01"
 
 
-def parsed_id(c: Column) -> Column:
+def parsed_id(c: ColumnOrSql) -> Column:
     """The inspection id as a bigint, or null when it is not an integer."""
     return parse_int_text(c, "bigint")
 
 
-def date_prefix_ok(c: Column) -> Column:
+def date_prefix_ok_sql(x: str) -> str:
+    head = f"substring({x}, 1, 10)"
+    d = f"try_to_date({head}, 'yyyy-MM-dd')"
+    return f"({head} RLIKE r'^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' AND {d} IS NOT NULL AND year({d}) >= 1)"
+
+
+def date_prefix_ok(c: ColumnOrSql) -> Column:
     """True when the first ten characters are a real ``yyyy-MM-dd`` date."""
+    if isinstance(c, str):
+        return F.expr(date_prefix_ok_sql(c))
     head = F.substring(c, 1, 10)
     d = F.try_to_date(head, "yyyy-MM-dd")
     return head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & d.isNotNull() & (F.year(d) >= 1)
 
 
-def inspection_date(c: Column) -> Column:
+def inspection_date_sql(x: str) -> str:
+    return (f"CASE WHEN {is_missing_sql(x)} THEN DATE'{MISSING_DATE}' "
+            f"ELSE try_to_date(substring({x}, 1, 10), 'yyyy-MM-dd') END")
+
+
+def inspection_date(c: ColumnOrSql) -> Column:
     """The date as written (no time-zone shift); missing gives 2000-01-01."""
+    if isinstance(c, str):
+        return F.expr(inspection_date_sql(c))
     return F.when(is_missing(c), F.lit(MISSING_DATE).cast("date")).otherwise(
         F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
     )
 
 
+REJECT_SQL = (
+    f"CASE WHEN _id IS NULL THEN 'bad_id' "
+    f"WHEN NOT {is_missing_sql('inspection_date')} AND NOT coalesce({date_prefix_ok_sql('inspection_date')}, false) "
+    f"THEN 'bad_date' END"
+)
+
+
 def with_checks(raw: DataFrame) -> DataFrame:
     """Add ``_id`` (parsed id) and ``_reject`` (null, bad_id or bad_date)."""
-    rid = parsed_id(F.col("inspection_id"))
-    bad_date = ~is_missing(F.col("inspection_date")) & ~F.coalesce(
-        date_prefix_ok(F.col("inspection_date")), F.lit(False)
-    )
-    return raw.withColumn("_id", rid).withColumn(
-        "_reject",
-        F.when(F.col("_id").isNull(), F.lit("bad_id")).when(bad_date, F.lit("bad_date")),
+    return raw.withColumns({"_id": F.expr(parse_int_sql("inspection_id", "bigint"))}).withColumns(
+        {"_reject": F.expr(REJECT_SQL)}
     )
 
 
@@ -84,18 +116,27 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     Implemented as ``min(struct(order..., row))`` grouped by the key: the
     aggregation is partial on the map side, so a key repeated millions of times
     is reduced before the shuffle instead of landing whole in one task.
-    ``order`` should end with enough columns to make the choice total.
+    ``order`` should end with enough columns to make the choice total; its
+    items are column names, SQL text, or Columns.
     """
     keys = list(keys)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-        *[F.col(c).alias(c) for c in rest],
-    )
-    return df.groupBy(*keys).agg(F.min(packed).alias("_first")).select(
-        *keys, *[F.col(f"_first.{c}").alias(c) for c in rest]
-    )
+    if all(isinstance(o, str) for o in order):
+        fields = [f"{o} AS _o{i}" for i, o in enumerate(order)] + [f"`{c}` AS `{c}`" for c in rest]
+        packed = F.expr(f"min(named_struct({', '.join(_named(f) for f in fields)})) AS _first")
+    else:
+        order_cols = [F.expr(o) if isinstance(o, str) else o for o in order]
+        packed = F.min(F.struct(
+            *[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
+            *[F.col(c).alias(c) for c in rest],
+        )).alias("_first")
+    return df.groupBy(*keys).agg(packed).selectExpr(*keys, *[f"_first.`{c}` AS `{c}`" for c in rest])
+
+
+def _named(field: str) -> str:
+    """'expr AS name' to named_struct's "'name', expr"."""
+    expr, name = field.rsplit(" AS ", 1)
+    return f"'{name.strip('`')}', {expr}"
 
 
 def first_record_per_id(valid: DataFrame, per_batch: bool = False) -> DataFrame:
@@ -105,14 +146,25 @@ def first_record_per_id(valid: DataFrame, per_batch: bool = False) -> DataFrame:
     the whole feed this keeps the row of the id's earliest batch, which is the
     row an insert-only load stores.
     """
-    raw = [F.col(c) for c in RAW_FIELDS]
+    raw = list(RAW_FIELDS)
     if per_batch:
-        return first_per_key(valid, ["batch_id", "_id"], [F.col("fetched_at"), *raw])
-    return first_per_key(valid, ["_id"], [F.col("batch_id"), F.col("fetched_at"), *raw])
+        return first_per_key(valid, ["batch_id", "_id"], ["fetched_at", *raw])
+    return first_per_key(valid, ["_id"], ["batch_id", "fetched_at", *raw])
+
+
+def checked_coordinates_sql(lat: str, lon: str) -> tuple[str, str]:
+    la = f"try_cast({strip_sql(lat)} AS DOUBLE)"
+    lo = f"try_cast({strip_sql(lon)} AS DOUBLE)"
+    ok = f"({la} BETWEEN {LAT_RANGE[0]} AND {LAT_RANGE[1]} AND {lo} BETWEEN {LON_RANGE[0]} AND {LON_RANGE[1]})"
+    return (f"CASE WHEN {ok} THEN CAST({la} AS DECIMAL(9,6)) END",
+            f"CASE WHEN {ok} THEN CAST({lo} AS DECIMAL(9,6)) END")
 
 
-def checked_coordinates(lat: Column, lon: Column) -> tuple[Column, Column]:
+def checked_coordinates(lat: ColumnOrSql, lon: ColumnOrSql) -> tuple[Column, Column]:
     """Both coordinates as decimal(9,6) when the pair lies in the city box, else both null."""
+    if isinstance(lat, str) and isinstance(lon, str):
+        a, b = checked_coordinates_sql(lat, lon)
+        return F.expr(a), F.expr(b)
     la = strip(lat).try_cast("double")
     lo = strip(lon).try_cast("double")
     ok = la.between(*LAT_RANGE) & lo.between(*LON_RANGE)
@@ -122,9 +174,14 @@ def checked_coordinates(lat: Column, lon: Column) -> tuple[Column, Column]:
     )
 
 
-def clean_zip(c: Column) -> Column:
+ZIP_PATTERN = r"(?U)\b\d{5}\b"
+
+
+def clean_zip(c: ColumnOrSql) -> Column:
     """The first run of exactly five digits standing as a word, else null."""
-    return F.regexp_substr(c, F.lit(r"(?U)\b\d{5}\b"))
+    if isinstance(c, str):
+        return F.expr(f"regexp_substr({c}, r'{ZIP_PATTERN}')")
+    return F.regexp_substr(c, F.lit(ZIP_PATTERN))
 
 
 def clean_records(chosen: DataFrame) -> DataFrame:
@@ -132,43 +189,44 @@ def clean_records(chosen: DataFrame) -> DataFrame:
 
     Keeps ``violations`` (raw text) and ``batch_id`` for later steps. Texts are
     normalised in one projection and classified in the next, so each
-    normalisation runs once per row however many rules read it.
+    normalisation runs once per row however many rules read it. Expressions
+    are SQL text, parsed once per projection.
     """
-    dba = clean_text(F.col("dba_name"))
-    facility = clean_text(F.col("facility_type"))
-    address = clean_text(F.col("address"))
-    lat, lon = checked_coordinates(F.col("latitude"), F.col("longitude"))
+    lat, lon = checked_coordinates_sql("latitude", "longitude")
     extra = [c for c in ("batch_id", "fetched_at") if c in chosen.columns]
-    normalised = chosen.select(
-        F.col("_id").alias("inspection_id"),
-        F.when(dba == "", F.lit("UNKNOWN")).otherwise(dba).alias("dba_name"),
-        clean_text(F.col("aka_name")).alias("_aka"),
-        F.coalesce(parse_int_text(F.col("license_"), "int"), F.lit(0)).alias("license_number"),
-        F.when(facility == "", F.lit("UNKNOWN")).otherwise(facility).alias("facility_type"),
-        risk_text(F.col("risk")).alias("_risk"),
-        F.when(address == "", F.lit("UNKNOWN ADDRESS")).otherwise(address).alias("address"),
-        clean_zip(F.col("zip")).alias("zip_code"),
-        lat.alias("latitude"),
-        lon.alias("longitude"),
-        inspection_date(F.col("inspection_date")).alias("inspection_date"),
-        clean_text(F.col("inspection_type")).alias("_type"),
-        F.col("results").alias("_results"),
-        result_text(F.col("results")).alias("_titled"),
-        F.col("violations"),
+    normalised = chosen.selectExpr(
+        "_id AS inspection_id",
+        f"{clean_text_sql('dba_name')} AS _dba",
+        f"{clean_text_sql('aka_name')} AS _aka",
+        f"coalesce({parse_int_sql('license_', 'int')}, 0) AS license_number",
+        f"{clean_text_sql('facility_type')} AS _facility",
+        f"{risk_text_sql('risk')} AS _risk",
+        f"{clean_text_sql('address')} AS _address",
+        f"regexp_substr(zip, r'{ZIP_PATTERN}') AS zip_code",
+        f"{lat} AS latitude",
+        f"{lon} AS longitude",
+        f"{inspection_date_sql('inspection_date')} AS inspection_date",
+        f"{clean_text_sql('inspection_type')} AS _type",
+        "results AS _results",
+        f"{result_text_sql('results')} AS _titled",
+        "violations",
         *extra,
     )
-    results = classify_result(F.col("_results"), titled=F.col("_titled"))
-    return normalised.select(
-        "inspection_id", "dba_name",
-        F.when(F.col("_aka") == "", F.col("dba_name")).otherwise(F.col("_aka")).alias("aka_name"),
-        "license_number", "facility_type",
-        classify_facility(F.col("facility_type"), cleaned=True).alias("facility_category"),
-        classify_risk(F.col("_risk"), normalized=True).alias("risk_level"),
-        "address", "zip_code", "latitude", "longitude", "inspection_date",
-        date_key(F.col("inspection_date")).alias("date_key"),
-        classify_inspection_type(F.col("_type"), cleaned=True).alias("inspection_type"),
-        results.alias("results"),
-        F.when(results == "Fail", 1).otherwise(0).cast("int").alias("is_failure"),
+    results = classify_result_sql("_results", "_titled")
+    return normalised.selectExpr(
+        "inspection_id",
+        "CASE WHEN _dba = '' THEN 'UNKNOWN' ELSE _dba END AS dba_name",
+        "CASE WHEN _aka = '' THEN (CASE WHEN _dba = '' THEN 'UNKNOWN' ELSE _dba END) ELSE _aka END AS aka_name",
+        "license_number",
+        "CASE WHEN _facility = '' THEN 'UNKNOWN' ELSE _facility END AS facility_type",
+        f"{first_match_sql("CASE WHEN _facility = '' THEN 'UNKNOWN' ELSE _facility END", FACILITY_RULES, lit(FACILITY_DEFAULT))} AS facility_category",
+        f"{first_match_sql('_risk', RISK_RULES, lit(RISK_DEFAULT))} AS risk_level",
+        "CASE WHEN _address = '' THEN 'UNKNOWN ADDRESS' ELSE _address END AS address",
+        "zip_code", "latitude", "longitude", "inspection_date",
+        "CAST(year(inspection_date) * 10000 + month(inspection_date) * 100 + day(inspection_date) AS INT) AS date_key",
+        f"{first_match_sql('_type', INSPECTION_TYPE_RULES, lit(INSPECTION_TYPE_DEFAULT))} AS inspection_type",
+        f"{results} AS results",
+        f"CAST(CASE WHEN {results} = 'Fail' THEN 1 ELSE 0 END AS INT) AS is_failure",
         "violations", *extra,
     )
 

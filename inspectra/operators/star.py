@@ -49,20 +49,25 @@ class Star:
 
 # ---------------------------------------------------------------- natural keys
 
-def facility_name(c: Column) -> Column:
+def facility_name(c: Column | str) -> Column:
     """Dimension name of a cleaned facility text: its first 150 characters."""
+    if isinstance(c, str):
+        return F.expr(f"substring({c}, 1, {MAX_FACILITY_NAME})")
     return F.substring(c, 1, MAX_FACILITY_NAME)
 
 
-def facility_key(name: Column) -> Column:
+def facility_key(name: Column | str) -> Column:
+    """Key of a facility name; a column name gives the key of its first 150 characters' text as is."""
     return key64(name)
 
 
-def geography_key(address: Column, zip_code: Column) -> Column:
+def geography_key(address: Column | str, zip_code: Column | str) -> Column:
+    if isinstance(address, str) and isinstance(zip_code, str):
+        return key64(address, f"coalesce({zip_code}, '')")
     return key64(address, F.coalesce(zip_code, F.lit("")))
 
 
-def establishment_key(license_number: Column, dba_name: Column) -> Column:
+def establishment_key(license_number: Column | str, dba_name: Column | str) -> Column:
     return key64(license_number, dba_name)
 
 
@@ -76,11 +81,11 @@ def dim_date(dates: DataFrame, col: str = "inspection_date") -> DataFrame:
 
 def dim_facility_type(clean: DataFrame) -> DataFrame:
     """Distinct facility names (cut to 150) with their category."""
-    names = clean.select(facility_name(F.col("facility_type")).alias("raw_name")).distinct()
+    names = clean.select(facility_name("facility_type").alias("raw_name")).distinct()
     return names.select(
-        facility_key(F.col("raw_name")).alias("facility_type_key"),
+        facility_key("raw_name").alias("facility_type_key"),
         "raw_name",
-        classify_facility(F.col("raw_name")).alias("standardized_category"),
+        classify_facility("raw_name").alias("standardized_category"),
     )
 
 
@@ -95,7 +100,7 @@ def dim_geography(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
     g = clean.groupBy(*by, "address", "zip_code").agg(_newest(["latitude", "longitude"]).alias("_n"))
     return g.select(
         *by,
-        geography_key(F.col("address"), F.col("zip_code")).alias("geography_key"),
+        geography_key("address", "zip_code").alias("geography_key"),
         F.col("address").alias("street_address"),
         F.lit(CITY).alias("city"),
         F.lit(STATE).alias("state"),
@@ -115,7 +120,7 @@ def dim_establishment(clean: DataFrame, by: list[str] | None = None) -> DataFram
     )
     return g.select(
         *by,
-        establishment_key(F.col("license_number"), F.col("dba_name")).alias("establishment_key"),
+        establishment_key("license_number", "dba_name").alias("establishment_key"),
         "license_number",
         "dba_name",
         F.col("_n.aka_name").alias("aka_name"),
@@ -144,9 +149,9 @@ def fact_inspections(clean: DataFrame, extra: list[str] | None = None) -> DataFr
     return clean.select(
         "inspection_id",
         "date_key",
-        establishment_key(F.col("license_number"), F.col("dba_name")).alias("establishment_key"),
-        geography_key(F.col("address"), F.col("zip_code")).alias("geography_key"),
-        facility_key(facility_name(F.col("facility_type"))).alias("facility_type_key"),
+        establishment_key("license_number", "dba_name").alias("establishment_key"),
+        geography_key("address", "zip_code").alias("geography_key"),
+        key64(f"substring(facility_type, 1, {MAX_FACILITY_NAME})").alias("facility_type_key"),
         "inspection_type",
         "results",
         "is_failure",
@@ -161,14 +166,14 @@ VIOLATION_COLUMNS = ["violation_id", "inspection_id", "entry_position", *ENTRY_F
 
 
 def with_violation_id(v: DataFrame) -> DataFrame:
-    return v.withColumn("violation_id", key64(F.col("inspection_id"), F.col("entry_position")))
+    return v.withColumn("violation_id", key64("inspection_id", "entry_position"))
 
 
 # ---------------------------------------------------------------- whole star
 
 def first_batch(df: DataFrame, key: list[str]) -> DataFrame:
     """Per natural key, the row of the earliest batch that held it."""
-    return cleansing.first_per_key(df, key, [F.col("batch_id")]).select(*df.columns)
+    return cleansing.first_per_key(df, key, ["batch_id"]).select(*df.columns)
 
 
 def direct_star(raw: DataFrame) -> Star:
@@ -203,7 +208,7 @@ def violations_first_nonempty_batch(per_batch: DataFrame) -> DataFrame:
     with_entries = with_direct_entries(per_batch.select("inspection_id", "batch_id", "violations")).where(
         F.size("_entries") > 0
     ).drop("violations")
-    chosen = cleansing.first_per_key(with_entries, ["inspection_id"], [F.col("batch_id")])
+    chosen = cleansing.first_per_key(with_entries, ["inspection_id"], ["batch_id"])
     return with_violation_id(explode_entries(chosen, "_entries", ["inspection_id", "batch_id"])).select(
         *VIOLATION_COLUMNS
     )
@@ -230,10 +235,10 @@ STAGED_MISSING_DATE = "2000-01-01"
 
 def _staged_keys(si: DataFrame) -> DataFrame:
     """Natural keys of staged inspections under the staged cleansing rules."""
-    dba = clean_text(F.col("dba_name"))
-    address = clean_text(F.col("address"))
+    dba = clean_text("dba_name")
+    address = clean_text("address")
     zip5 = F.substring(F.col("zip_code"), 1, 5)
-    fac = clean_text(F.col("facility_type"))
+    fac = clean_text("facility_type")
     return si.select(
         "*",
         F.coalesce(F.col("license_number"), F.lit(0)).alias("_license"),
@@ -255,9 +260,9 @@ def staged_dim_facility_type(si: DataFrame) -> DataFrame:
         facility_name(clean_text(F.coalesce(F.col("facility_type"), F.lit("UNKNOWN")))).alias("raw_name")
     ).distinct()
     return names.select(
-        facility_key(F.col("raw_name")).alias("facility_type_key"),
+        facility_key("raw_name").alias("facility_type_key"),
         "raw_name",
-        classify_facility(F.col("raw_name")).alias("standardized_category"),
+        classify_facility("raw_name").alias("standardized_category"),
     )
 
 
@@ -268,11 +273,11 @@ def staged_dim_geography(si: DataFrame) -> DataFrame:
         F.col("_address").alias("street_address"), F.col("_zip").alias("zip_code"),
         "inspection_id", "latitude", "longitude",
     )
-    first = cleansing.first_per_key(k, ["street_address", "zip_code"], [F.col("inspection_id")])
+    first = cleansing.first_per_key(k, ["street_address", "zip_code"], ["inspection_id"])
     lat, lon = F.col("latitude"), F.col("longitude")
     ok = lat.between(*cleansing.LAT_RANGE) & lon.between(*cleansing.LON_RANGE)
     return first.select(
-        geography_key(F.col("street_address"), F.col("zip_code")).alias("geography_key"),
+        geography_key("street_address", "zip_code").alias("geography_key"),
         "street_address",
         F.lit(CITY).alias("city"),
         F.lit(STATE).alias("state"),
@@ -289,15 +294,15 @@ def staged_dim_establishment(si: DataFrame) -> DataFrame:
         F.col("_license").alias("license_number"), F.col("_dba").alias("dba_name"),
         "inspection_id", "aka_name", "risk_level", "inspection_date",
     )
-    first = cleansing.first_per_key(k, ["license_number", "dba_name"], [F.col("inspection_id")])
-    aka = clean_text(F.col("aka_name"))
+    first = cleansing.first_per_key(k, ["license_number", "dba_name"], ["inspection_id"])
+    aka = clean_text("aka_name")
     d = F.coalesce(F.col("inspection_date"), F.lit(STAGED_MISSING_DATE).cast("date"))
     return first.select(
-        establishment_key(F.col("license_number"), F.col("dba_name")).alias("establishment_key"),
+        establishment_key("license_number", "dba_name").alias("establishment_key"),
         "license_number",
         "dba_name",
         F.when(aka == "", F.col("dba_name")).otherwise(aka).alias("aka_name"),
-        classify_risk(F.col("risk_level")).alias("risk_level"),
+        classify_risk("risk_level").alias("risk_level"),
         d.alias("first_inspection_date"),
         d.alias("last_inspection_date"),
     )
@@ -332,9 +337,9 @@ def staged_fact_inspections(si: DataFrame, sv: DataFrame) -> DataFrame:
     base = _staged_keys(si).select(
         "inspection_id",
         F.coalesce(date_key(F.col("inspection_date")), F.lit(20000101)).alias("date_key"),
-        establishment_key(F.col("_license"), F.col("_dba")).alias("establishment_key"),
-        geography_key(F.col("_address"), F.col("_zip")).alias("geography_key"),
-        facility_key(F.col("_facility")).alias("facility_type_key"),
+        establishment_key("_license", "_dba").alias("establishment_key"),
+        geography_key("_address", "_zip").alias("geography_key"),
+        facility_key("_facility").alias("facility_type_key"),
         classify_inspection_type(F.col("inspection_type")).alias("inspection_type"),
         results.alias("results"),
     )

@@ -26,10 +26,24 @@ from inspectra.functions.rules import (
     TIER_PRIORITY,
     TIER_SERIOUS,
     severity_tier,
+    severity_tier_sql,
     severity_weight,
+    severity_weight_sql,
     weight_of_tier,
+    weight_of_tier_sql,
+)
+from inspectra.functions.text import (
+    WS,
+    ascii_digits,
+    ascii_digits_sql,
+    is_missing,
+    is_missing_sql,
+    raw,
+    strip,
+    strip_sql,
+    title_case,
+    title_case_sql,
 )
-from inspectra.functions.text import WS, ascii_digits, is_missing, strip, title_case
 
 # Primary entry pattern: code, '.', a run of non-hyphens (the description), '-',
 # 'Comments:', then the comment: everything up to a '|' that is followed by
@@ -110,16 +124,51 @@ def direct_entries(text: Column) -> Column:
     ).otherwise(_fallback_entries(text))
 
 
+def _entries_sql(matches: str, parts: str, with_comment: bool) -> str:
+    """SQL text: transform match texts into entry structs. A first transform
+    extracts the raw parts (one regex per part), a second one types them."""
+    comment = f"regexp_extract(m, {raw(parts)}, 3)" if with_comment else "''"
+    split = (f"transform({matches}, m -> named_struct('c', regexp_extract(m, {raw(parts)}, 1), "
+             f"'d', regexp_extract(m, {raw(parts)}, 2), 'k', {comment}))")
+    code = f"try_cast({ascii_digits_sql('e.c')} AS INT)"
+    typed = (f"named_struct('violation_code', {code}, "
+             f"'violation_description', substring({title_case_sql(strip_sql('e.d'))}, 1, {MAX_DESCRIPTION}), "
+             f"'severity_tier', {severity_tier_sql(code)}, 'severity_weight', {severity_weight_sql(code)}, "
+             f"'inspector_comment', {strip_sql('e.k')})")
+    return f"transform({split}, e -> {typed})"
+
+
 def with_direct_entries(df: DataFrame, text: str = "violations", out: str = "_entries") -> DataFrame:
     """Add the Direct entry array as column ``out``, scanning the text with the
     primary pattern once (the match list is its own column, and Spark does not
     inline a non-trivial column into several places)."""
-    t = F.col(text)
-    staged = df.withColumn("_matches", F.regexp_extract_all(t, F.lit(PRIMARY_ENTRY), F.lit(0)))
-    entries = F.when(is_missing(t), F.array().cast(ENTRY_ARRAY_TYPE)).when(
-        F.size("_matches") > 0, _primary_entries(F.col("_matches"))
-    ).otherwise(_fallback_entries(t))
-    return staged.withColumn(out, entries).drop("_matches")
+    staged = df.withColumns({"_matches": F.expr(f"regexp_extract_all({text}, {raw(PRIMARY_ENTRY)}, 0)")})
+    fallback = f"regexp_extract_all({text}, {raw(FALLBACK_ENTRY)}, 0)"
+    entries = (
+        f"CASE WHEN {is_missing_sql(text)} THEN CAST(array() AS {ENTRY_ARRAY_TYPE}) "
+        f"WHEN size(_matches) > 0 THEN {_entries_sql('_matches', PRIMARY_PARTS, True)} "
+        f"ELSE {_entries_sql(fallback, FALLBACK_PARTS, False)} END"
+    )
+    return staged.withColumns({out: F.expr(entries)}).drop("_matches")
+
+
+def staged_entries_sql(text: str) -> str:
+    """SQL text of ``staged_entries``."""
+    pieces = f"filter(transform(split({text}, {raw(STAGED_SEPARATOR)}), p -> {strip_sql('p')}), p -> p != '')"
+    coded = (f"transform({pieces}, p -> named_struct('p', p, 'c', regexp_extract(p, {raw(r'(?sU)^(\d+)\.')}, 1)))")
+    rest = "CASE WHEN x.c != '' THEN substr(x.p, length(x.c) + 2) ELSE x.p END"
+    split_rest = (f"transform({coded}, x -> named_struct('c', x.c, 'r', {rest}, "
+                  f"'i', instr({rest}, {repr(COMMENT_MARKER)})))")
+    code = "CASE WHEN y.c != '' THEN try_cast(" + ascii_digits_sql("y.c") + " AS INT) ELSE 0 END"
+    desc = "CASE WHEN y.i > 0 THEN substring(y.r, 1, y.i - 1) ELSE y.r END"
+    comment = f"CASE WHEN y.i > 0 THEN substr(y.r, y.i + {len(COMMENT_MARKER)}) ELSE '' END"
+    tier = severity_tier_sql(code)
+    typed = (f"named_struct('violation_code', {code}, "
+             f"'violation_description', substring({strip_sql(f'({desc})')}, 1, {MAX_DESCRIPTION}), "
+             f"'severity_tier', {tier}, 'severity_weight', {weight_of_tier_sql(tier)}, "
+             f"'inspector_comment', {strip_sql(f'({comment})')})")
+    return (f"CASE WHEN {is_missing_sql(text)} THEN CAST(array() AS {ENTRY_ARRAY_TYPE}) "
+            f"ELSE transform({split_rest}, y -> {typed}) END")
 
 
 def _direct_entry(code_text: Column, desc: Column, comment: Column) -> Column:
@@ -128,10 +177,12 @@ def _direct_entry(code_text: Column, desc: Column, comment: Column) -> Column:
     return _entry(code, description, strip(comment), severity_tier(code), severity_weight(code))
 
 
-def staged_entries(text: Column) -> Column:
+def staged_entries(text: Column | str) -> Column:
     """Array of entry structs by the lossless split: every non-blank piece is an
     entry; the code is the all-digit text before the first '.', else 0 with the
     whole piece kept; description and comment are split once at the marker."""
+    if isinstance(text, str):
+        return F.expr(staged_entries_sql(text))
     pieces = F.filter(F.transform(F.split(text, STAGED_SEPARATOR), lambda p: strip(p)), lambda p: p != "")
 
     def parse(p: Column) -> Column:
@@ -166,7 +217,7 @@ def extract_violations_direct(clean: DataFrame, keep: list[str] | None = None) -
 def split_violations_staged(clean: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Staged violation rows of chosen records (which carry ``violations``)."""
     keep = keep or ["inspection_id"]
-    return explode_entries(clean.withColumn("_entries", staged_entries(F.col("violations"))), "_entries", keep)
+    return explode_entries(clean.withColumn("_entries", staged_entries("violations")), "_entries", keep)
 
 
 def tier_counts(entries: Column) -> list[Column]:

@@ -11,9 +11,11 @@ from inspectra.functions.text import clean_text, title_case
 from inspectra.operators import cleansing, violations
 
 
-def one_col(spark, values, expr):
+def one_col(spark, values, expr, as_sql=True):
+    """Apply ``expr`` to a one-column frame, by column name (the SQL-text path
+    the jobs use) or, with ``as_sql=False``, as a Column."""
     df = spark.createDataFrame([(v,) for v in values], "s string")
-    return [r[0] for r in df.select(expr(F.col("s"))).collect()]
+    return [r[0] for r in df.select(expr("s" if as_sql else F.col("s"))).collect()]
 
 
 def test_clean_text(spark):
@@ -24,6 +26,14 @@ def test_clean_text(spark):
 def test_title_case_matches_python(spark):
     samples = ["PASS W/ CONDITIONS", "non-food area", "o'neil's 1st cafe", "ÉCOLE du PAIN", "x2y", "", "  a  b "]
     assert one_col(spark, samples, title_case) == [s.title() for s in samples]
+    assert one_col(spark, samples, title_case, as_sql=False) == [s.title() for s in samples]
+
+
+def test_column_and_sql_paths_agree(spark):
+    samples = [" a\tb ", None, "", "12.7", " 42 ", "\u00a0x\u2003", "Risk 2 (Medium)", "٤٢"]
+    for fn in (clean_text, cleansing.parsed_id, rules.classify_risk, rules.classify_result, rules.classify_facility,
+               rules.classify_inspection_type, cleansing.clean_zip, cleansing.inspection_date):
+        assert one_col(spark, samples, fn) == one_col(spark, samples, fn, as_sql=False), fn.__name__
 
 
 def test_valid_ids(spark):
@@ -33,7 +43,7 @@ def test_valid_ids(spark):
 
 def test_dates(spark):
     vals = ["2024-01-07T23:30:00-06:00", None, "", "soon", "03/04/2019", "2023-02-30", "2019-05-06"]
-    ok = one_col(spark, vals, lambda c: cleansing.is_missing(c) | cleansing.date_prefix_ok(c))
+    ok = one_col(spark, vals, lambda c: cleansing.is_missing(c) | cleansing.date_prefix_ok(c), as_sql=False)
     assert ok == [True, True, True, False, False, False, True]
     d = one_col(spark, vals[:3], cleansing.inspection_date)
     assert d == [dt.date(2024, 1, 7), dt.date(2000, 1, 1), dt.date(2000, 1, 1)]
@@ -48,7 +58,7 @@ def test_coordinates(spark):
     df = spark.createDataFrame(
         [("41.60", "-87.50"), ("42.11", "-87.6"), ("41.9", None), ("abc", "-87.6"), ("41.91920133397286", "-87.7")],
         "a string, b string")
-    la, lo = cleansing.checked_coordinates(F.col("a"), F.col("b"))
+    la, lo = cleansing.checked_coordinates("a", "b")
     got = [(r[0], r[1]) for r in df.select(la, lo).collect()]
     assert [g[0] is None for g in got] == [False, True, True, True, False]
     assert str(got[4][0]) == "41.919201"
@@ -97,8 +107,10 @@ VIOLATION_CASES = [
 @pytest.mark.parametrize("text,direct,staged", VIOLATION_CASES)
 def test_violation_cases(spark, text, direct, staged):
     df = spark.createDataFrame([(text,)], "v string")
-    d = df.select(violations.direct_entries(F.col("v"))).collect()[0][0]
-    s = df.select(violations.staged_entries(F.col("v"))).collect()[0][0]
+    d = violations.with_direct_entries(df, "v").select("_entries").collect()[0][0]
+    s = df.select(violations.staged_entries("v")).collect()[0][0]
+    assert df.select(violations.direct_entries(F.col("v"))).collect()[0][0] == d
+    assert df.select(violations.staged_entries(F.col("v"))).collect()[0][0] == s
     assert [(e[0], e[1], e[4]) for e in d] == direct
     assert [(e[0], e[1], e[4]) for e in s] == staged
     assert [tuple(e) for e in d] == M.direct_entries(text)
@@ -107,22 +119,22 @@ def test_violation_cases(spark, text, direct, staged):
 
 def test_severity_bands(spark):
     df = spark.createDataFrame([(c,) for c in [0, 1, 14, 15, 29, 30]], "c int")
-    got = df.select(rules.severity_weight(F.col("c"))).collect()
+    got = df.select(F.expr(rules.severity_weight_sql("c"))).collect()
     assert [r[0] for r in got] == [1, 3, 3, 2, 2, 1]
 
 
 def test_feed_rules_agree_with_python_model(spark, data_root):
     """Brute force over the odd table: every Spark expression agrees with the plain-Python statement."""
     raw = spark.read.parquet(str(data_root / "odd" / "inspection_records.parquet"))
-    la, lo = cleansing.checked_coordinates(F.col("latitude"), F.col("longitude"))
-    df = raw.select(
+    la, lo = cleansing.checked_coordinates("latitude", "longitude")
+    df = violations.with_direct_entries(raw).select(
         "inspection_id", "violations", "inspection_date", "zip", "latitude", "longitude", "results", "dba_name",
-        violations.direct_entries(F.col("violations")).alias("d"),
-        violations.staged_entries(F.col("violations")).alias("s"),
-        cleansing.parsed_id(F.col("inspection_id")).alias("pid"),
-        cleansing.date_prefix_ok(F.col("inspection_date")).alias("dok"),
-        cleansing.clean_zip(F.col("zip")).alias("z"), la.alias("la"), lo.alias("lo"),
-        rules.classify_result(F.col("results")).alias("res"), clean_text(F.col("dba_name")).alias("cd"),
+        F.col("_entries").alias("d"),
+        violations.staged_entries("violations").alias("s"),
+        cleansing.parsed_id("inspection_id").alias("pid"),
+        cleansing.date_prefix_ok("inspection_date").alias("dok"),
+        cleansing.clean_zip("zip").alias("z"), la.alias("la"), lo.alias("lo"),
+        rules.classify_result("results").alias("res"), clean_text("dba_name").alias("cd"),
     )
     for r in df.toLocalIterator():
         assert [tuple(e) for e in r.d] == M.direct_entries(r.violations)
