@@ -47,7 +47,7 @@ def add_history_features(hist: DataFrame, key: str = "establishment_key",
         .withColumn("cumulative_prior_failures", F.count(F.when(F.col("is_failure") == 1, 1)).over(prior).cast("int"))
         .withColumn("_rf", F.sum("is_failure").over(recent))
         .withColumn("_rn", F.count("is_failure").over(recent))
-        .withColumn("rolling_3_prior_failure_rate", hundredths_half_up(F.col("_rf"), F.col("_rn")).cast("double") / 100.0)
+        .withColumn("rolling_3_prior_failure_rate", hundredths_half_up("_rf", "_rn").cast("double") / 100.0)
         .withColumn("inspection_visit_number", F.row_number().over(w).cast("int"))
         .withColumn(
             "is_chronic_offender",

@@ -120,9 +120,9 @@ def zip_risk_summary(star, distinct_licenses=None) -> DataFrame:
         "zip_code",
         F.col("active_establishments").cast("bigint").alias("active_establishments"),
         "total_inspections",
-        pct_half_up(F.col("_fail"), F.col("total_inspections")).alias("failure_rate_pct"),
+        pct_half_up("_fail", "total_inspections").alias("failure_rate_pct"),
         "total_priority_violations",
-        ratio_half_up(F.col("total_priority_violations"), F.col("total_inspections")).alias(
+        ratio_half_up("total_priority_violations", "total_inspections").alias(
             "priority_violations_per_inspection"
         ),
         F.col("_fail").alias("total_failed_inspections"),
@@ -143,8 +143,8 @@ def hotspot_scores(star, min_inspections: int = HOTSPOT_MIN_INSPECTIONS) -> Data
         F.sum((F.col("longitude") * 1000000).cast("bigint")).alias("_lon_u"),
         F.count("longitude").alias("_lon_n"),
     ).where(F.col("total_inspections") >= min_inspections)
-    r = hundredths_half_up(F.col("total_failed_inspections"), F.col("total_inspections"), scale=100)
-    p = hundredths_half_up(F.col("total_priority_violations"), F.col("total_inspections"))
+    r = hundredths_half_up("total_failed_inspections", "total_inspections", scale=100)
+    p = hundredths_half_up("total_priority_violations", "total_inspections")
     raw_thousandths = F.col("_r") * HOTSPOT_RATE_WEIGHT_THOUSANDTHS + F.col("_p") * HOTSPOT_PRIORITY_WEIGHT_THOUSANDTHS
     capped = F.least(
         F.lit(HOTSPOT_SCORE_CAP * 1000),
@@ -162,8 +162,8 @@ def hotspot_scores(star, min_inspections: int = HOTSPOT_MIN_INSPECTIONS) -> Data
         (F.col("_r").cast("double") / 100.0).alias("failure_rate_pct"),
         "total_priority_violations",
         (F.col("_p").cast("double") / 100.0).alias("priority_violations_per_inspection"),
-        mean_decimal6_half_up(F.col("_lat_u"), F.col("_lat_n")).alias("centroid_latitude"),
-        mean_decimal6_half_up(F.col("_lon_u"), F.col("_lon_n")).alias("centroid_longitude"),
+        mean_decimal6_half_up("_lat_u", "_lat_n").alias("centroid_latitude"),
+        mean_decimal6_half_up("_lon_u", "_lon_n").alias("centroid_longitude"),
         (F.floor((capped + 50) / 100).cast("double") / 10.0).alias("composite_hotspot_score"),
         tier.alias("hotspot_tier"),
     )
@@ -190,8 +190,8 @@ def violation_pareto(violations: DataFrame) -> DataFrame:
     )
     return groups.join(cum, "citation_frequency").select(
         "violation_code", "violation_description", "severity_tier", "citation_frequency",
-        pct_half_up(F.col("citation_frequency"), F.col("_all")).alias("pct_of_all_citations"),
-        pct_half_up(F.col("_cum"), F.col("_all")).alias("cumulative_share_pct"),
+        pct_half_up("citation_frequency", "_all").alias("pct_of_all_citations"),
+        pct_half_up("_cum", "_all").alias("cumulative_share_pct"),
     )
 
 
@@ -210,7 +210,7 @@ def with_moving_average(m: DataFrame) -> DataFrame:
     """Add the monthly rate and its three-row moving mean to monthly counts.
 
     The table has one row per calendar month, so a global window is bounded."""
-    rate_h = hundredths_half_up(F.col("failed_inspections"), F.col("total_inspections"), scale=100)
+    rate_h = hundredths_half_up("failed_inspections", "total_inspections", scale=100)
     w = Window.orderBy("year", "month").rowsBetween(-2, 0)
     return (
         m.withColumn("_h", rate_h)
@@ -223,7 +223,7 @@ def with_moving_average(m: DataFrame) -> DataFrame:
             F.col("total_inspections").cast("bigint").alias("total_inspections"),
             F.col("failed_inspections").cast("bigint").alias("failed_inspections"),
             (F.col("_h").cast("double") / 100.0).alias("monthly_fail_rate"),
-            ratio_half_up(F.col("_hs"), F.col("_hn") * 100).alias("moving_avg_fail_rate_3mo"),
+            ratio_half_up("_hs", "_hn * 100").alias("moving_avg_fail_rate_3mo"),
         )
     )
 
@@ -238,8 +238,8 @@ def inspection_type_comparison(facts: DataFrame) -> DataFrame:
     return agg.select(
         "inspection_type", "total_inspections",
         F.col("total_failures").cast("bigint").alias("total_failures"),
-        pct_half_up(F.col("total_failures"), F.col("total_inspections")).alias("failure_rate_pct"),
-        ratio_half_up(F.col("_p"), F.col("total_inspections")).alias("avg_priority_violations"),
+        pct_half_up("total_failures", "total_inspections").alias("failure_rate_pct"),
+        ratio_half_up("_p", "total_inspections").alias("avg_priority_violations"),
     )
 
 

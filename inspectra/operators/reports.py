@@ -33,8 +33,8 @@ def overall_summary(facts: DataFrame, distinct_establishments=None) -> DataFrame
     return agg.select(
         "total_inspections",
         F.col("unique_establishments").cast("bigint").alias("unique_establishments"),
-        pct_half_up(F.col("_pass"), F.col("total_inspections")).alias("overall_pass_rate_pct"),
-        pct_half_up(F.col("_fail"), F.col("total_inspections")).alias("overall_fail_rate_pct"),
+        pct_half_up("_pass", "total_inspections").alias("overall_pass_rate_pct"),
+        pct_half_up("_fail", "total_inspections").alias("overall_fail_rate_pct"),
         F.col("total_priority_violations").cast("bigint").alias("total_priority_violations"),
         F.col("total_violations_cited").cast("bigint").alias("total_violations_cited"),
     )
@@ -62,7 +62,7 @@ def high_risk_zips(star, min_inspections: int = 10, k: int = 10) -> DataFrame:
     ).where(F.col("total_inspections") >= min_inspections)
     out = agg.select(
         "zip_code", "total_inspections", "failed_inspections",
-        pct_half_up(F.col("failed_inspections"), F.col("total_inspections")).alias("failure_rate_pct"),
+        pct_half_up("failed_inspections", "total_inspections").alias("failure_rate_pct"),
         "priority_violations",
     )
     return out.orderBy(F.col("failure_rate_pct").desc(), F.col("priority_violations").desc(), "zip_code").limit(k)
@@ -92,7 +92,7 @@ def chronic_offenders(star, as_of: _dt.date | str, k: int = 25) -> DataFrame:
         "license_number", "dba_name", "risk_level",
         F.col("n").alias("total_inspections"),
         F.col("fails").alias("total_failures"),
-        pct_half_up(F.col("fails"), F.col("n")).alias("failure_probability_pct"),
+        pct_half_up("fails", "n").alias("failure_probability_pct"),
         F.col("prio").alias("total_priority_violations"),
         "most_recent_inspection_date",
         F.datediff(F.lit(str(as_of)).cast("date"), F.col("most_recent_inspection_date")).cast("int").alias(
@@ -112,7 +112,7 @@ def repeat_offenders(star, k: int = 10) -> DataFrame:
         "license_number", "dba_name", "risk_level",
         F.col("n").alias("inspections_count"),
         F.col("fails").alias("failures_count"),
-        pct_half_up(F.col("fails"), F.col("n")).alias("failure_rate_pct"),
+        pct_half_up("fails", "n").alias("failure_rate_pct"),
         F.col("prio").alias("priority_violations"),
     )
     return out.orderBy(
@@ -143,7 +143,7 @@ def month_of_year(star) -> DataFrame:
     )
     return agg.select(
         F.col("month").cast("int").alias("month"), "month_name", "total_inspections", "failed_inspections",
-        pct_half_up(F.col("failed_inspections"), F.col("total_inspections")).alias("failure_rate_pct"),
+        pct_half_up("failed_inspections", "total_inspections").alias("failure_rate_pct"),
         "total_priority_violations",
     ).orderBy("month")
 
@@ -167,10 +167,10 @@ def facility_baseline(star) -> DataFrame:
     n = F.col("total_inspections")
     return agg.select(
         "standardized_category", "total_inspections",
-        pct_half_up(F.col("_p"), n).alias("pct_pass"),
-        pct_half_up(F.col("_c"), n).alias("pct_conditional"),
-        pct_half_up(F.col("_f"), n).alias("pct_fail"),
-        ratio_half_up(F.col("_v"), n).alias("avg_violations_per_inspection"),
+        pct_half_up("_p", "total_inspections").alias("pct_pass"),
+        pct_half_up("_c", "total_inspections").alias("pct_conditional"),
+        pct_half_up("_f", "total_inspections").alias("pct_fail"),
+        ratio_half_up("_v", "total_inspections").alias("avg_violations_per_inspection"),
     ).orderBy(F.col("total_inspections").desc(), "standardized_category")
 
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inspectra.functions.numeric import calendar_columns, date_key, key64
+from inspectra.functions.numeric import calendar_sql, date_key, key64
 from inspectra.functions.rules import classify_facility, classify_inspection_type, classify_risk
 from inspectra.functions.text import clean_text, strip, title_case
 from inspectra.operators import cleansing
@@ -76,7 +76,7 @@ def establishment_key(license_number: Column | str, dba_name: Column | str) -> C
 def dim_date(dates: DataFrame, col: str = "inspection_date") -> DataFrame:
     """One row per distinct non-null date with calendar attributes."""
     d = dates.select(F.col(col).alias("d")).where(F.col("d").isNotNull()).distinct()
-    return d.select(*calendar_columns(F.col("d")))
+    return d.selectExpr(*calendar_sql("d"))
 
 
 def dim_facility_type(clean: DataFrame) -> DataFrame:
