@@ -103,8 +103,14 @@ def incremental_fact_violations(spark: SparkSession, tables_dir: str) -> DataFra
 # ------------------------------------------------------------ staged star
 
 def build_star_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and store the star from the staging tables (insert-only, twice to
+    show a rerun adds nothing); returns the stored inspection fact."""
+    from inspectra.plans.staged_star import build_staged_star
+
     si, sv = _staged(spark, tables_dir)
-    return star.staged_fact_inspections(si, sv)
+    wh = _warehouse(spark, "staged-star")
+    build_staged_star(si, sv, wh)
+    return build_staged_star(si, sv, wh).fact_inspections.select(*star.FACT_COLUMNS)
 
 
 def dim_date_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,3 +417,11 @@ def predict_inspection_failure(spark: SparkSession, tables_dir: str) -> DataFram
     scores = spark.read.parquet(f"{root}/scores")
     failure_model.log_loss_report(mart, scores, MODEL_CUTOFF).write.mode("overwrite").parquet(f"{root}/report")
     return scores
+
+
+def failed_api_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived service scans that ended on an error page: the scan, the page
+    that failed and its HTTP status, so a partial scan is never taken as complete."""
+    from inspectra.sources.api_pages import failed_scans
+
+    return failed_scans(tables.api_pages(spark, tables_dir))

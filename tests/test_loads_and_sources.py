@@ -165,3 +165,31 @@ def test_stream_restart_gives_batch_result(spark, data_root, scratch_dir):
     for name in STAR_TABLES:
         got = wh.read(name)
         assert same_multiset(rows_of(got), rows_of(getattr(closed, name).select(*got.columns))), name
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_staged_star_job(spark, data_root, scratch_dir, scale):
+    from inspectra.plans.staged_star import build_staged_star
+
+    d = str(data_root / scale)
+    si, sv = tables.staged_inspections(spark, d), tables.staged_violations(spark, d)
+    wh = Warehouse(spark, scratch_dir)
+    first = build_staged_star(si, sv, wh)
+    n = {k: v.count() for k, v in first.tables().items()}
+    again = build_staged_star(si, sv, wh)
+    assert {k: v.count() for k, v in again.tables().items()} == n
+    assert n["fact_inspections"] == si.count()
+    assert again.fact_violations.join(si, "inspection_id", "left_anti").count() == 0
+    closed = star.staged_star(si, sv)
+    assert same_multiset(rows_of(again.fact_inspections), rows_of(closed.fact_inspections.select(
+        *again.fact_inspections.columns)))
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_jdbc_round_trip_with_nulls(spark, data_root, scale):
+    import uuid
+    si = tables.staged_inspections(spark, str(data_root / scale))
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex};create=true"
+    jdbc.append_new_rows(spark, si, url, "staged", "inspection_id")
+    back = jdbc.read_table(spark, url, "staged", key="inspection_id", bounds=jdbc.key_bounds(si, "inspection_id"))
+    assert same_multiset(rows_of(back.select(*si.columns)), rows_of(si))
