@@ -130,6 +130,41 @@ def dim_establishment(clean: DataFrame, by: list[str] | None = None) -> DataFram
     )
 
 
+def dim_geography_first_batch(per_batch: DataFrame) -> DataFrame:
+    """``dim_geography`` of the earliest batch holding each (address, zip), in
+    one aggregation: the newest row of the earliest batch is the greatest
+    (-batch, date, id)."""
+    g = per_batch.groupBy("address", "zip_code").agg(
+        F.max_by(F.struct("latitude", "longitude"),
+                 F.struct((-F.col("batch_id")).alias("b"), "inspection_date", "inspection_id")).alias("_n")
+    )
+    return g.select(
+        geography_key("address", "zip_code").alias("geography_key"),
+        F.col("address").alias("street_address"), F.lit(CITY).alias("city"), F.lit(STATE).alias("state"),
+        "zip_code", F.col("_n.latitude").alias("latitude"), F.col("_n.longitude").alias("longitude"),
+    )
+
+
+def dim_establishment_first_batch(per_batch: DataFrame) -> DataFrame:
+    """``dim_establishment`` of the earliest batch holding each (license, name),
+    in one aggregation: alias and risk of the greatest (-batch, date, id); the
+    first and last dates of the earliest batch from min and max of (batch, date)
+    and (-batch, date)."""
+    g = per_batch.groupBy("license_number", "dba_name").agg(
+        F.max_by(F.struct("aka_name", "risk_level"),
+                 F.struct((-F.col("batch_id")).alias("b"), "inspection_date", "inspection_id")).alias("_n"),
+        F.min(F.struct("batch_id", "inspection_date")).alias("_first"),
+        F.max(F.struct((-F.col("batch_id")).alias("b"), "inspection_date")).alias("_last"),
+    )
+    return g.select(
+        establishment_key("license_number", "dba_name").alias("establishment_key"),
+        "license_number", "dba_name",
+        F.col("_n.aka_name").alias("aka_name"), F.col("_n.risk_level").alias("risk_level"),
+        F.col("_first.inspection_date").alias("first_inspection_date"),
+        F.col("_last.inspection_date").alias("last_inspection_date"),
+    )
+
+
 # ---------------------------------------------------------------- facts
 
 FACT_COLUMNS = [
@@ -181,8 +216,8 @@ def direct_star(raw: DataFrame) -> Star:
     insert-only (see module docstring)."""
     per_batch = cleansing.batch_feed(raw)
     facts = first_batch_facts(per_batch)
-    geo = first_batch(dim_geography(per_batch, by=["batch_id"]), ["street_address", "zip_code"]).drop("batch_id")
-    est = first_batch(dim_establishment(per_batch, by=["batch_id"]), ["license_number", "dba_name"]).drop("batch_id")
+    geo = dim_geography_first_batch(per_batch)
+    est = dim_establishment_first_batch(per_batch)
     violations = violations_first_nonempty_batch(per_batch)
     return Star(
         dim_date=dim_date(per_batch),
