@@ -55,8 +55,8 @@ def extract_api_pages(pages: DataFrame) -> DataFrame:
     digits, absent keys and JSON null give null, other keys are dropped."""
     meta = scan_pages(pages).where(F.col("taken") & (F.col("http_status") == 200))
     bodies = pages.select("scan_id", "page_no", "body").join(
-        meta.select("scan_id", "page_no", "request_offset", "scan_ok"), ["scan_id", "page_no"], "left_semi"
-    ).join(meta.select("scan_id", "page_no", "request_offset", "scan_ok"), ["scan_id", "page_no"])
+        meta.select("scan_id", "page_no", "request_offset", "scan_ok"), ["scan_id", "page_no"]
+    )
     recs = bodies.select(
         "scan_id", "request_offset", "scan_ok",
         F.posexplode(F.from_json("body", RECORD_ARRAY)).alias("_i", "_r"),
