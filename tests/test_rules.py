@@ -157,3 +157,17 @@ def test_title_case_random_strings(spark):
     alphabet = "abcXYZ  '-/()1é ÉßﬁǆİıŉÀ·\t\n0.,_"
     samples = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 14))) for _ in range(3000)]
     assert one_col(spark, samples, title_case) == [s.title() for s in samples]
+
+
+def test_long_texts_are_processed_whole(spark):
+    """Tens of thousands of pipes inside one comment, a 200,000-character
+    description and 5,000 entries: every entry is found, as in Python."""
+    texts = ["1. A - Comments: " + "| x " * 30000 + " | 2. B - Comments: y",
+             "1. A " + "| x " * 30000,
+             "7. " + "x" * 200000,
+             "3. P - Comments: c | " * 5000]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    rows = violations.with_direct_entries(df, "v").select("v", "_entries", violations.staged_entries("v").alias("s"))
+    for r in rows.collect():
+        assert [tuple(e) for e in r._entries] == M.direct_entries(r.v)
+        assert [tuple(e) for e in r.s] == M.staged_entries(r.v)
