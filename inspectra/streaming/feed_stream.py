@@ -8,23 +8,19 @@ input files were consumed. No row is dropped for lateness: there is no
 watermark, a record years older than its batch is loaded like any other.
 
 ``start_monthly_counts`` keeps running inspection and failure counts per
-calendar month. Per-id state (``applyInPandasWithState``) lets only an id's
-first loaded row through, chosen in a fixed order when an id repeats inside a
-micro-batch; each micro-batch then adds its counts per month to a table of
+calendar month. A streaming aggregation keeps, per inspection id, its first
+loaded row (state store, no watermark, so no record is ever too late); each
+micro-batch adds the month counts of ids seen for the first time to a table of
 deltas tagged with the micro-batch id, and a replayed micro-batch is skipped by
 that tag. The month totals are the sums of the deltas.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from inspectra.functions.rules import classify_result
 from inspectra.operators import cleansing
@@ -57,62 +53,60 @@ def start_direct_load(stream: DataFrame, wh: Warehouse, checkpoint: str, availab
     return writer.start()
 
 
-_FIRST_ROW_OUT = StructType([
-    StructField("_id", LongType()), StructField("year", IntegerType()), StructField("month", IntegerType()),
-    StructField("is_failure", IntegerType()),
-])
-_SEEN_STATE = StructType([StructField("seen", BooleanType())])
-_ORDER = ["batch_id", "_fetched_us", *RAW_FIELDS]
+# An id's first loaded row is the least (batch, fetch time, raw fields). Its
+# month and failure flag depend only on the date and result text, so the order
+# can stop after ``results``: later fields cannot change the outcome.
+_ORDER_FIELDS = RAW_FIELDS[: RAW_FIELDS.index("results") + 1]
 
 
 def first_rows_per_id(stream: DataFrame) -> DataFrame:
-    """Stream of (id, year, month, is_failure) for each id's first loaded row."""
-    d = cleansing.inspection_date(F.col("inspection_date"))
+    """Streaming aggregation per id of the least (batch, fetch time, raw fields)
+    row, carrying its year, month and failure flag. Partial aggregation runs
+    before the shuffle, so an id repeated a million times is combined map-side;
+    the state store keeps one compact row per id."""
+    d = cleansing.inspection_date("inspection_date")
     prepared = cleansing.loadable(stream).select(
-        "_id", "batch_id", F.unix_micros("fetched_at").alias("_fetched_us"), *RAW_FIELDS,
+        "_id", "batch_id", "fetched_at", *_ORDER_FIELDS,
         F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month"),
-        F.when(classify_result(F.col("results")) == "Fail", 1).otherwise(0).cast("int").alias("is_failure"),
+        F.when(classify_result("results") == "Fail", 1).otherwise(0).cast("int").alias("is_failure"),
     )
-    order = list(_ORDER)
-
-    # Defined here so that it is shipped to the Python workers by value.
-    def first_loaded_row(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Emit an id's first row (by batch, fetch time, raw fields, nulls
-        first) the first time the id is seen; afterwards emit nothing."""
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        first = rows.sort_values(order, na_position="first", kind="mergesort").iloc[0]
-        state.update((True,))
-        yield pd.DataFrame({
-            "_id": [int(key[0])], "year": [int(first["year"])], "month": [int(first["month"])],
-            "is_failure": [int(first["is_failure"])],
-        })
-
-    return prepared.groupBy("_id").applyInPandasWithState(
-        first_loaded_row, _FIRST_ROW_OUT, _SEEN_STATE, "Append", GroupStateTimeout.NoTimeout
+    first = F.min(F.struct("batch_id", "fetched_at", *_ORDER_FIELDS, "year", "month", "is_failure"))
+    return prepared.groupBy("_id").agg(first.alias("f")).select(
+        "_id", F.col("f.batch_id").alias("first_batch"), "f.year", "f.month", "f.is_failure"
     )
 
 
 MONTH_DELTAS = "month_deltas"
+COUNTED_BATCHES = "counted_batches"
 _DELTA_SCHEMA = StructType([
     StructField("epoch", LongType()), StructField("year", IntegerType()), StructField("month", IntegerType()),
     StructField("inspections", LongType()), StructField("failures", LongType()),
 ])
+_COUNTED_SCHEMA = StructType([StructField("epoch", LongType()), StructField("batch_id", LongType())])
 
 
 def _append_month_deltas(wh: Warehouse):
+    """Per micro-batch: count the ids whose first batch was not counted by an
+    earlier micro-batch (a batch never spans micro-batches, so an id emitted
+    again because it reappeared is recognised by its first batch), and store
+    the counts per month tagged with the micro-batch id. A replayed micro-batch
+    finds its tag and adds nothing."""
+
     def apply(df: DataFrame, epoch: int) -> None:
-        done = wh.read(MONTH_DELTAS, _DELTA_SCHEMA).where(F.col("epoch") == epoch).limit(1).count()
-        if done:
+        if wh.read(MONTH_DELTAS, _DELTA_SCHEMA).where(F.col("epoch") == epoch).limit(1).count():
             return
-        delta = df.groupBy("year", "month").agg(
-            F.count(F.lit(1)).alias("inspections"), F.sum("is_failure").cast("bigint").alias("failures")
-        )
-        wh.append(MONTH_DELTAS, delta.select(F.lit(epoch).cast("bigint").alias("epoch"), "year", "month",
-                                             "inspections", "failures"))
+        counted = wh.read(COUNTED_BATCHES, _COUNTED_SCHEMA).where(F.col("epoch") < epoch).select("batch_id")
+        new = df.join(counted.distinct(), df["first_batch"] == counted["batch_id"], "left_anti").persist()
+        try:
+            wh.append(COUNTED_BATCHES, new.select(F.lit(epoch).cast("bigint").alias("epoch"),
+                                                  F.col("first_batch").alias("batch_id")).distinct())
+            delta = new.groupBy("year", "month").agg(
+                F.count(F.lit(1)).alias("inspections"), F.sum("is_failure").cast("bigint").alias("failures")
+            )
+            wh.append(MONTH_DELTAS, delta.select(F.lit(epoch).cast("bigint").alias("epoch"), "year", "month",
+                                                 "inspections", "failures"))
+        finally:
+            new.unpersist()
 
     return apply
 
@@ -120,7 +114,7 @@ def _append_month_deltas(wh: Warehouse):
 def start_monthly_counts(stream: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = first_rows_per_id(stream).writeStream.foreachBatch(_append_month_deltas(wh)).option(
         "checkpointLocation", checkpoint
-    ).outputMode("append")
+    ).outputMode("update")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

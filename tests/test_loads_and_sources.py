@@ -193,3 +193,20 @@ def test_jdbc_round_trip_with_nulls(spark, data_root, scale):
     jdbc.append_new_rows(spark, si, url, "staged", "inspection_id")
     back = jdbc.read_table(spark, url, "staged", key="inspection_id", bounds=jdbc.key_bounds(si, "inspection_id"))
     assert same_multiset(rows_of(back.select(*si.columns)), rows_of(si))
+
+
+def test_monthly_stream_restart_equals_batch(spark, data_root, scratch_dir):
+    from inspectra.operators import marts
+
+    feed = tables.inspection_records(spark, str(data_root / "odd"))
+    landing, wh = scratch_dir + "/landing", Warehouse(spark, scratch_dir + "/wh")
+    ids = [r[0] for r in feed.select("batch_id").distinct().orderBy("batch_id").collect()]
+    ckpt = scratch_dir + "/ckpt"
+    for part in (ids[: len(ids) // 2], ids[len(ids) // 2:]):
+        for b in part:
+            feed.where(F.col("batch_id") == b).coalesce(1).write.mode("append").parquet(landing)
+        q = feed_stream.start_monthly_counts(feed_stream.read_feed_stream(spark, landing, 2), wh, ckpt)
+        q.awaitTermination()
+    got = feed_stream.monthly_counts(wh)
+    want = marts.monthly_seasonality(star.direct_star(feed))
+    assert same_multiset(rows_of(got), rows_of(want.select(*got.columns)))
