@@ -373,7 +373,7 @@ def archive_raw_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     from inspectra.sources import json_archive
 
     path = fresh_folder(spark, "raw-json")
-    json_archive.write_json_arrays(_feed(spark, tables_dir), path, key="batch_id", files_per_key=4)
+    json_archive.write_json_arrays(_feed(spark, tables_dir), path, key="batch_id")
     return json_archive.read_json_arrays(spark, path, key="batch_id")
 
 

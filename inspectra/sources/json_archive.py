@@ -23,13 +23,20 @@ from pyspark.sql.types import LongType, StructField, StructType
 from inspectra.sources.tables import RAW_FIELDS, RAW_SCHEMA
 
 
-def write_json_arrays(records: DataFrame, path: str, key: str = "batch_id", files_per_key: int = 1) -> None:
+ROWS_PER_FILE = 200_000
+
+
+def write_json_arrays(records: DataFrame, path: str, key: str = "batch_id", rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``records`` (raw fields plus ``key``) as JSON-array files under
-    ``path/<key>=<value>/``. ``files_per_key`` spreads a key over that many
-    files (and tasks)."""
+    ``path/<key>=<value>/``. Each key is spread over ``ceil(rows / rows_per_file)``
+    files written by as many tasks, so a key holding most of the rows (the
+    backfill batch) is written in parallel and no file grows without bound."""
     keyed = records.select(F.col(key).cast("bigint").alias(key), F.to_json(F.struct(*RAW_FIELDS)).alias("_json"))
-    salt = F.pmod(F.xxhash64("_json"), F.lit(files_per_key)) if files_per_key > 1 else F.lit(0)
-    spread = keyed.withColumn("_salt", salt).repartition(key, "_salt").sortWithinPartitions(key, "_salt")
+    sizes = keyed.groupBy(key).agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)), F.lit(1)).cast("bigint").alias("_files")
+    )
+    salted = keyed.join(sizes, key).withColumn("_salt", F.pmod(F.xxhash64("_json"), F.col("_files")))
+    spread = salted.repartition(key, "_salt").sortWithinPartitions(key, "_salt")
     out_schema = StructType([StructField(key, LongType()), StructField("_seq", LongType()),
                              StructField("value", RAW_SCHEMA["inspection_id"].dataType)])
     # Defined here so that it is shipped to the Python workers by value.

@@ -129,12 +129,20 @@ def test_api_page_replay_matches_python(spark, data_root, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_json_archive_round_trip(spark, data_root, scratch_dir, scale):
     feed = tables.inspection_records(spark, str(data_root / scale))
-    json_archive.write_json_arrays(feed, scratch_dir + "/json", files_per_key=3)
+    json_archive.write_json_arrays(feed, scratch_dir + "/json", rows_per_file=300)
     back = json_archive.read_json_arrays(spark, scratch_dir + "/json")
     want = feed.select("batch_id", *tables.RAW_FIELDS)
     assert same_multiset(rows_of(back), rows_of(want))
-    text = spark.read.text(scratch_dir + "/json/batch_id=1").collect()
-    assert text[0].value.startswith("[")
+    import glob
+    files = glob.glob(scratch_dir + "/json/batch_id=*/*.txt")
+    assert files
+    total = 0
+    for f in files:
+        with open(f, encoding="utf-8") as fh:
+            arr = json.load(fh)
+        assert isinstance(arr, list) and arr
+        total += len(arr)
+    assert total == feed.count()
 
 
 def test_jdbc_round_trip(spark, data_root):
