@@ -218,3 +218,40 @@ def test_monthly_stream_restart_equals_batch(spark, data_root, scratch_dir):
     got = feed_stream.monthly_counts(wh)
     want = marts.monthly_seasonality(star.direct_star(feed))
     assert same_multiset(rows_of(got), rows_of(want.select(*got.columns)))
+
+
+def test_paged_service_reads_every_page_in_parallel(spark, scratch_dir):
+    """A file-backed stand-in for the service (records made up for the test)."""
+    from inspectra.sources import paged_service
+
+    records = [{"inspection_id": 1000 - i, "dba_name": f"Cafe {i}", "results": "Pass",
+                "inspection_date": f"2024-01-{1 + i % 28:02d}T00:00:00.000"} for i in range(23)]
+    records[5]["aka_name"] = None
+    path = scratch_dir + "/service.json"
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump(records, fh)
+
+    def fetch(url, limit, offset):
+        with open(url, encoding="utf-8") as fh:
+            return json.load(fh)[offset: offset + limit]
+
+    def count(url):
+        with open(url, encoding="utf-8") as fh:
+            return len(json.load(fh))
+
+    df = paged_service.read_service(spark, path, total=None, page_size=5, fetch=fetch, count=count)
+    assert df.rdd.getNumPartitions() == 5
+    rows = sorted(df.collect(), key=lambda r: r.record_position)
+    assert [r.record_position for r in rows] == list(range(23))
+    assert rows[0].inspection_id == "1000" and rows[5].aka_name is None and rows[0].violations is None
+    limited = paged_service.read_service(spark, path, total=12, page_size=5, fetch=fetch, count=count)
+    assert limited.count() == 12
+    capped = paged_service.read_service(spark, path, page_size=5, fetch=fetch, count=count, max_partitions=2)
+    assert capped.rdd.getNumPartitions() == 2
+    assert sorted(r.record_position for r in capped.collect()) == list(range(23))
+
+    def failing(url, limit, offset):
+        raise OSError("HTTP 503")
+
+    with pytest.raises(Exception):
+        paged_service.read_service(spark, path, total=10, page_size=5, fetch=failing, count=count).collect()
