@@ -249,20 +249,6 @@ def violations_first_nonempty_batch(per_batch: DataFrame) -> DataFrame:
     )
 
 
-def single_batch_star(clean: DataFrame) -> Star:
-    """Star of one batch of cleaned records (no earlier state)."""
-    v = explode_entries(with_direct_entries(clean.select("inspection_id", "violations")), "_entries", ["inspection_id"])
-    v = v.withColumn("batch_id", F.lit(None).cast("bigint"))
-    return Star(
-        dim_date=dim_date(clean),
-        dim_facility_type=dim_facility_type(clean),
-        dim_geography=dim_geography(clean),
-        dim_establishment=dim_establishment(clean),
-        fact_inspections=fact_inspections(clean),
-        fact_violations=with_violation_id(v).select(*VIOLATION_COLUMNS),
-    )
-
-
 # ---------------------------------------------------------------- staged route
 
 STAGED_MISSING_DATE = "2000-01-01"
