@@ -34,3 +34,15 @@ def test_risk_mart_history_is_partitioned(spark, data_root):
     plan = plan_of(catalog.risk_mart(spark, str(data_root / "sf0.001")))
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
     assert windows and all(w.strip() for w in windows)
+
+
+def test_star_branches_share_one_raw_shuffle(spark, data_root):
+    """Facts and dimensions all start from the per-batch choice of rows; the
+    raw feed is scanned and shuffled once and the other branches reuse it."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(catalog.hotspot_scores(spark, str(data_root / "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("ReusedExchange") >= 2
