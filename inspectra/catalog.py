@@ -66,36 +66,44 @@ def violation_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ one-batch star
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per inspection date of the feed (one batch) with calendar attributes."""
     return star.dim_date(_single_batch(spark, tables_dir))
 
 
 def dim_facility_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct cleaned facility names (cut to 150) with their standardized category."""
     return star.dim_facility_type(_single_batch(spark, tables_dir))
 
 
 def dim_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per cleaned address and zip, coordinates from the newest record."""
     return star.dim_geography(_single_batch(spark, tables_dir))
 
 
 def dim_establishment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per license and cleaned name: newest alias and risk, first and last dates."""
     return star.dim_establishment(_single_batch(spark, tables_dir))
 
 
 def fact_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inspection fact of the feed taken as one batch: keys, labels and tier counts."""
     return star.fact_inspections(_single_batch(spark, tables_dir))
 
 
 # ------------------------------------------------------------ incremental star
 
 def incremental_dim_establishment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Establishments after every batch was loaded in order, insert-only."""
     return _direct_star(spark, tables_dir).dim_establishment
 
 
 def incremental_dim_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses after every batch was loaded in order; first coordinates kept."""
     return _direct_star(spark, tables_dir).dim_geography
 
 
 def incremental_fact_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations stored by the insert-only load, with the batch that added them."""
     v = _direct_star(spark, tables_dir).fact_violations
     return v.select("inspection_id", "entry_position", *violations.ENTRY_FIELDS, "batch_id")
 
@@ -114,35 +122,43 @@ def build_star_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_date_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar rows of the staged inspection dates."""
     return star.staged_dim_date(_staged(spark, tables_dir)[0])
 
 
 def dim_facility_type_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facility names of the staging table under the staged rules."""
     return star.staged_dim_facility_type(_staged(spark, tables_dir)[0])
 
 
 def dim_geography_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses and unchecked five-character zips of the staging table."""
     return star.staged_dim_geography(_staged(spark, tables_dir)[0])
 
 
 def dim_establishment_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Establishments of the staging table, attributes from the first staged record."""
     return star.staged_dim_establishment(_staged(spark, tables_dir)[0])
 
 
 def fact_violations_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged violations of staged inspections, with weights from the tier text."""
     si, sv = _staged(spark, tables_dir)
     return star.staged_fact_violations(si, sv)
 
 
 def latest_staged_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten newest staged inspections."""
     return reports.latest_staged_inspections(_staged(spark, tables_dir)[0])
 
 
 def staged_violation_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten staged violations by id."""
     return reports.staged_violation_preview(_staged(spark, tables_dir)[1])
 
 
 def most_cited_facilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses (name and facility type) with the most staged violations."""
     si, sv = _staged(spark, tables_dir)
     return reports.most_cited_facilities(si, sv)
 
@@ -155,104 +171,129 @@ def risk_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_mart_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight-column history view: failure flag, gaps, runs and rolling rate."""
     return features.risk_mart_basic(_direct_star(spark, tables_dir))
 
 
 def latest_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per establishment: latest visit date and result, with location maxima."""
     return marts.latest_visit(_direct_star(spark, tables_dir))
 
 
 def overdue_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open establishments with days since their last visit and overdue status."""
     return marts.overdue_inspections(_direct_star(spark, tables_dir), AS_OF)
 
 
 def overdue_inspections_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The overdue list with risk matched as 'Risk 1/2/3' text (all come out up to date)."""
     return marts.overdue_inspections(_direct_star(spark, tables_dir), AS_OF, literal_risk_match=True)
 
 
 def hotspot_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zip with at least ten inspections: failure rate, priority load and hotspot score."""
     return marts.hotspot_scores(_direct_star(spark, tables_dir))
 
 
 def zip_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid zip: licenses, inspections, failure rate and priority violations."""
     return marts.zip_risk_summary(_direct_star(spark, tables_dir)).drop("total_failed_inspections")
 
 
 def violation_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Citations per code, description and tier with share and cumulative share."""
     return marts.violation_pareto(_direct_star(spark, tables_dir).fact_violations)
 
 
 def monthly_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and month: inspections, failures, rate and its three-row moving mean."""
     return marts.monthly_seasonality(_direct_star(spark, tables_dir))
 
 
 def inspection_type_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per inspection type: volume, failures, rate and mean priority violations."""
     return marts.inspection_type_comparison(_direct_star(spark, tables_dir).fact_inspections)
 
 
 # ------------------------------------------------------------ reports
 
 def overall_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: inspections, establishments, pass and failure rates, violation totals."""
     return reports.overall_summary(_direct_star(spark, tables_dir).fact_inspections)
 
 
 def resource_allocation_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 15 zips with at least 20 inspections and the highest failure rates."""
     return reports.resource_allocation_zips(_direct_star(spark, tables_dir))
 
 
 def high_risk_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten zips with at least ten inspections and the worst failure rates."""
     return reports.high_risk_zips(_direct_star(spark, tables_dir))
 
 
 def chronic_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 25 establishments with the most failures (two or more), with recency."""
     return reports.chronic_offenders(_direct_star(spark, tables_dir), AS_OF)
 
 
 def repeat_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten establishments with the most failures (two or more)."""
     return reports.repeat_offenders(_direct_star(spark, tables_dir))
 
 
 def violation_pareto_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 15 most cited Pareto groups."""
     return reports.violation_pareto_top(_direct_star(spark, tables_dir).fact_violations)
 
 
 def top_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most cited groups, descriptions shortened to 45 characters."""
     return reports.top_violations(_direct_star(spark, tables_dir).fact_violations)
 
 
 def month_of_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar month, years pooled: inspections, failures, rate, priority violations."""
     return reports.month_of_year(_direct_star(spark, tables_dir))
 
 
 def recent_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve newest months of the monthly trend."""
     return reports.recent_months(_direct_star(spark, tables_dir))
 
 
 def facility_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per facility category: volume and pass, conditional and fail percentages."""
     return reports.facility_baseline(_direct_star(spark, tables_dir))
 
 
 def mart_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk mart row count and chronic-flagged rows."""
     return reports.mart_totals(risk_mart(spark, tables_dir))
 
 
 def top_chronic_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five flagged inspections with the most prior failures."""
     return reports.top_chronic_incidents(risk_mart(spark, tables_dir))
 
 
 def overdue_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Establishments per overdue status."""
     return reports.overdue_breakdown(overdue_inspections(spark, tables_dir))
 
 
 def most_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten open establishments longest without a visit."""
     return reports.most_overdue(overdue_inspections(spark, tables_dir))
 
 
 def top_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five zips with the highest hotspot score."""
     return reports.top_hotspots(hotspot_scores(spark, tables_dir))
 
 
 def star_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five newest inspections joined to all four dimensions."""
     return reports.star_preview(_direct_star(spark, tables_dir))
 
 
