@@ -33,7 +33,9 @@ def load_staging(raw: DataFrame, wh: Warehouse) -> Warehouse:
     chosen = cleansing.first_record_per_id(checked.where(F.col("_reject").isNull()).drop("_reject"))
     stage_rows = staging.stage_inspections(chosen)
     stored_i = wh.read("raw_inspections", stage_rows.schema)
-    new_ids = chosen.join(stored_i.select(F.col("inspection_id").alias("_id")), "_id", "left_anti")
+    # Both staging tables are written from these rows in separate jobs, so they
+    # are checkpointed once rather than recomputed from the raw feed twice.
+    new_ids = chosen.join(stored_i.select(F.col("inspection_id").alias("_id")), "_id", "left_anti").checkpoint()
 
     entries = new_ids.select(
         F.col("_id").alias("inspection_id"), "batch_id", staged_entries(F.col("violations")).alias("_entries")
