@@ -256,7 +256,7 @@ def latest_window(raw: DataFrame, n: int = 10_000, offset: int = 0) -> DataFrame
     valid = loadable(raw)
     newest = first_per_key(
         valid, ["_id"],
-        [-F.col("batch_id"), -F.unix_micros(F.col("fetched_at")), *[F.col(c) for c in RAW_FIELDS]],
+        ["-batch_id", "-unix_micros(fetched_at)", *RAW_FIELDS],
     )
     others = [c for c in RAW_FIELDS if c not in ("inspection_id", "inspection_date")]
     typed = newest.select(
