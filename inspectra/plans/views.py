@@ -19,9 +19,11 @@ RISK_MART_TABLE = "analytics_establishment_risk_mart"
 
 
 def build_risk_mart(star, wh: Warehouse) -> DataFrame:
-    """Overwrite the stored risk mart from the star and return it as stored."""
-    wh.overwrite(RISK_MART_TABLE, features.risk_mart(star))
-    return wh.read(RISK_MART_TABLE)
+    """Overwrite the stored risk mart from the star and return it as stored.
+    The table is partitioned by inspection year, so readers that bound the
+    date (training on earlier years, recent reports) read only those years."""
+    wh.overwrite(RISK_MART_TABLE, features.risk_mart(star), partition_by=["inspection_year"])
+    return wh.read(RISK_MART_TABLE).select(*features.RISK_MART_COLUMNS)
 
 
 def named_views(star, as_of: _dt.date | str, mart: DataFrame | None = None) -> dict[str, DataFrame]:
