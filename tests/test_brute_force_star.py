@@ -54,3 +54,25 @@ def test_dimension_keys_are_unique(spark, data_root):
                     (s.dim_facility_type, "facility_type_key"), (s.dim_date, "date_key")]:
         assert df.select(key).distinct().count() == df.count()
         assert df.where(F.col(key).isNull()).count() == 0
+
+
+def test_clean_records_match_python(spark, data_root):
+    from inspectra import catalog
+
+    d = str(data_root / "odd")
+    got = {r.inspection_id: r.asDict() for r in catalog.clean_inspection_records(spark, d).collect()}
+    rows = [r.asDict() for r in tables.inspection_records(spark, d).collect()]
+    valid = [r for r in rows if M.parse_id(r["inspection_id"]) is not None and M.date_ok(r["inspection_date"])]
+    chosen = {}
+    for r in sorted(valid, key=lambda r: (r["batch_id"], r["fetched_at"], M._order_key(r, M.RAW))):
+        chosen.setdefault(M.parse_id(r["inspection_id"]), r)
+    assert set(got) == set(chosen)
+    for i, r in chosen.items():
+        c = M.clean_row(r)
+        g = got[i]
+        for k in ["dba_name", "aka_name", "license_number", "facility_type", "risk_level", "address", "zip_code",
+                  "latitude", "longitude", "inspection_date", "inspection_type", "results", "is_failure"]:
+            assert g[k] == c[k], (i, k, g[k], c[k])
+        assert g["facility_category"] == M.facility_category(c["facility_type"])
+        day = c["inspection_date"]
+        assert g["date_key"] == day.year * 10000 + day.month * 100 + day.day
