@@ -46,3 +46,28 @@ def test_star_branches_share_one_raw_shuffle(spark, data_root):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("FileScan parquet") == 1
     assert plan.count("ReusedExchange") >= 2
+
+
+def test_hot_id_is_combined_before_the_shuffle(spark):
+    """One inspection id repeated 60,000 times (copies of one landed page) next
+    to ordinary ids: the choice of one row per id aggregates partially before
+    the exchange, and the result keeps exactly one row per id."""
+    from pyspark.sql import functions as F
+
+    from inspectra.operators import cleansing
+    from inspectra.sources.tables import RAW_FIELDS
+
+    base = spark.range(0, 60000).select(
+        F.when(F.col("id") < 60000 - 500, F.lit("777")).otherwise(F.col("id").cast("string")).alias("inspection_id"),
+        *[F.lit(None).cast("string").alias(c) for c in RAW_FIELDS[1:]],
+        F.lit(1).cast("bigint").alias("batch_id"),
+        F.expr("timestamp'2025-01-02 03:00:00' + make_interval(0, 0, 0, 0, 0, 0, id % 7)").alias("fetched_at"),
+    ).repartition(8)
+    chosen = cleansing.first_record_per_id(cleansing.loadable(base))
+    plan = plan_of(chosen)
+    assert re.search(r"Exchange hashpartitioning\(_id", plan)
+    assert plan.index("partial_min") > plan.index("Exchange hashpartitioning(_id")
+    rows = chosen.collect()
+    assert len(rows) == 501
+    hot = [r for r in rows if r._id == 777][0]
+    assert hot.fetched_at.second == 0
