@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inspectra.functions.numeric import date_key
 from inspectra.functions.rules import (
     FACILITY_DEFAULT,
     FACILITY_RULES,
@@ -28,7 +27,6 @@ from inspectra.functions.rules import (
 )
 from inspectra.functions.text import (
     ColumnOrSql,
-    as_column,
     clean_text_sql,
     is_missing,
     is_missing_sql,
