@@ -126,21 +126,3 @@ def calendar_sql(d: str) -> list[str]:
         f"date_format({d}, 'EEEE') AS day_name",
         f"CAST(CASE WHEN weekday({d}) >= 5 THEN 1 ELSE 0 END AS INT) AS is_weekend",
     ]
-
-
-def calendar_columns(d: Column | str) -> list[Column]:
-    """Date dimension attributes of a date: key, parts, English names, ISO weekday."""
-    if isinstance(d, str):
-        return [F.expr(x) for x in calendar_sql(d)]
-    iso_dow = (F.weekday(d) + 1).cast("int")
-    return [
-        date_key(d).alias("date_key"),
-        d.alias("full_date"),
-        F.year(d).cast("int").alias("year"),
-        F.quarter(d).cast("int").alias("quarter"),
-        F.month(d).cast("int").alias("month"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        iso_dow.alias("day_of_week"),
-        F.date_format(d, "EEEE").alias("day_name"),
-        F.when(iso_dow >= 6, 1).otherwise(0).cast("int").alias("is_weekend"),
-    ]

@@ -42,10 +42,6 @@ def lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def as_column(c: ColumnOrSql) -> Column:
-    return F.expr(c) if isinstance(c, str) else c
-
-
 # ------------------------------------------------------------------ SQL text
 
 def strip_sql(x: str) -> str:
