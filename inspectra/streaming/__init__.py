@@ -1,0 +1 @@
+"""Structured Streaming forms of the Direct load and the monthly counts."""
