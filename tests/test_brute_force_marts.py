@@ -168,3 +168,74 @@ def test_offender_rankings(loaded):
     rows = [(*k, n, fl, r2(fl, n, 100), p, d, (AS_OF - d).days) for k, (n, fl, p, d) in g.items() if fl >= 2]
     rows.sort(key=lambda x: (-x[4], -x[5], x[0], x[1], x[2]))
     assert [tuple(r) for r in reports.chronic_offenders(s, AS_OF).collect()] == rows[:25]
+
+
+def test_breakdowns_and_rankings(loaded):
+    s, t = loaded
+    facts = t["fact_inspections"]
+    ft, dates = by_key(t["dim_facility_type"], "facility_type_key"), by_key(t["dim_date"], "date_key")
+    est, geo = by_key(t["dim_establishment"], "establishment_key"), by_key(t["dim_geography"], "geography_key")
+
+    cat = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for f in facts:
+        if f["facility_type_key"] not in ft:
+            continue
+        a = cat[ft[f["facility_type_key"]]["standardized_category"]]
+        a[0] += 1; a[1] += f["results"] == "Pass"; a[2] += f["results"] == "Pass w/ Conditions"
+        a[3] += f["results"] == "Fail"; a[4] += f["total_violations_count"]
+    want = sorted(((c, n, r2(p, n, 100), r2(w, n, 100), r2(fl, n, 100), r2(v, n)) for c, (n, p, w, fl, v) in cat.items()),
+                  key=lambda x: (-x[1], x[0]))
+    assert [tuple(r) for r in reports.facility_baseline(s).collect()] == want
+
+    typ = defaultdict(lambda: [0, 0, 0])
+    for f in facts:
+        a = typ[f["inspection_type"]]
+        a[0] += 1; a[1] += f["is_failure"]; a[2] += f["priority_violations_count"]
+    got = {r.inspection_type: tuple(r)[1:] for r in marts.inspection_type_comparison(s.fact_inspections).collect()}
+    assert got == {k: (n, fl, r2(fl, n, 100), r2(p, n)) for k, (n, fl, p) in typ.items()}
+
+    moy = defaultdict(lambda: [None, 0, 0, 0])
+    for f in facts:
+        d = dates[f["date_key"]]
+        a = moy[d["month"]]
+        a[0] = d["month_name"]; a[1] += 1; a[2] += f["is_failure"]; a[3] += f["priority_violations_count"]
+    want = [(m, nm, n, fl, r2(fl, n, 100), p) for m, (nm, n, fl, p) in sorted(moy.items())]
+    assert [tuple(r) for r in reports.month_of_year(s).collect()] == want
+
+    z = defaultdict(lambda: [set(), 0, 0, 0])
+    for f in facts:
+        g, e = geo.get(f["geography_key"]), est.get(f["establishment_key"])
+        if g is None or e is None or g["zip_code"] in (None, "00000"):
+            continue
+        a = z[g["zip_code"]]
+        a[0].add(e["license_number"]); a[1] += 1; a[2] += f["is_failure"]; a[3] += f["priority_violations_count"]
+    rows = [(k, len(l), n, r2(fl, n, 100), p, r2(p, n), fl) for k, (l, n, fl, p) in z.items() if n >= 20]
+    rows.sort(key=lambda x: (-x[3], -x[4], x[0]))
+    assert [tuple(r) for r in reports.resource_allocation_zips(s).collect()] == rows[:15]
+
+    g2 = defaultdict(lambda: [0, 0, 0])
+    for f in facts:
+        e = est.get(f["establishment_key"])
+        if e is None:
+            continue
+        a = g2[(e["license_number"], e["dba_name"], e["risk_level"])]
+        a[0] += 1; a[1] += f["is_failure"]; a[2] += f["priority_violations_count"]
+    rows = [(*k, n, fl, r2(fl, n, 100), p) for k, (n, fl, p) in g2.items() if fl >= 2]
+    rows.sort(key=lambda x: (-x[4], -x[5], x[0], x[1], x[2]))
+    assert [tuple(r) for r in reports.repeat_offenders(s).collect()] == rows[:10]
+
+    groups = defaultdict(int)
+    for v in t["fact_violations"]:
+        groups[(v["violation_code"], v["violation_description"], v["severity_tier"])] += 1
+    total = sum(groups.values())
+    ranked = sorted(groups.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1], kv[0][2]))[:10]
+    want = [(c, d[:45], tr, n, r2(n, total, 100), r2(sum(x for x in groups.values() if x >= n), total, 100))
+            for (c, d, tr), n in ranked]
+    assert [tuple(r) for r in reports.top_violations(s.fact_violations).collect()] == want
+
+    od = marts.overdue_inspections(s, AS_OF)
+    counts = defaultdict(int)
+    for r in od.collect():
+        counts[r.overdue_status] += 1
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+    assert [tuple(r) for r in reports.overdue_breakdown(od).collect()] == want
