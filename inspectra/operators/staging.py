@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inspectra.functions.rules import classify_result
 from inspectra.functions.text import is_missing, parse_int_text, strip, title_case
 from inspectra.operators import cleansing
-from inspectra.operators.violations import staged_entries, with_direct_entries
+from inspectra.operators.violations import staged_entries, with_direct_matches
 
 STAGED_COLUMNS = [
     "inspection_id", "dba_name", "aka_name", "license_number", "facility_type", "risk_level",
@@ -83,11 +83,11 @@ def route_reconciliation(raw: DataFrame) -> DataFrame:
     chosen = cleansing.first_record_per_id(cleansing.loadable(raw))
     direct = classify_result(F.col("results"))
     staged = staged_result(F.col("results"))
-    out = with_direct_entries(chosen).select(
+    out = with_direct_matches(chosen).select(
         F.col("_id").alias("inspection_id"),
         direct.alias("direct_result"),
         staged.alias("staged_result"),
-        F.size("_entries").cast("int").alias("direct_violations"),
+        F.size("_matches").cast("int").alias("direct_violations"),
         F.size(staged_entries(F.col("violations"))).cast("int").alias("staged_violations"),
     )
     out = out.withColumn("direct_is_failure", F.when(F.col("direct_result") == "Fail", 1).otherwise(0).cast("int"))

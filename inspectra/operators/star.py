@@ -25,9 +25,9 @@ from inspectra.functions.text import clean_text, strip, title_case
 from inspectra.operators import cleansing
 from inspectra.operators.violations import (
     ENTRY_FIELDS,
-    explode_entries,
-    tier_counts,
-    with_direct_entries,
+    explode_matches,
+    match_tier_counts,
+    with_direct_matches,
 )
 
 MAX_FACILITY_NAME = 150
@@ -178,8 +178,8 @@ FACT_COLUMNS = [
 def fact_inspections(clean: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One fact per cleaned record: hashed dimension keys, labels, tier counts."""
     extra = extra or []
-    clean = with_direct_entries(clean)
-    counts = tier_counts(F.col("_entries"))
+    clean = with_direct_matches(clean)
+    counts = match_tier_counts()
     renamed = ["priority_violations_count", "serious_violations_count", "core_violations_count", "total_violations_count"]
     return clean.select(
         "inspection_id",
@@ -240,13 +240,11 @@ def first_batch_facts(per_batch: DataFrame) -> DataFrame:
 def violations_first_nonempty_batch(per_batch: DataFrame) -> DataFrame:
     """Violations stored by insert-only loads: for each inspection, the Direct
     entries of the first batch whose row has any, tagged with that batch."""
-    with_entries = with_direct_entries(per_batch.select("inspection_id", "batch_id", "violations")).where(
-        F.size("_entries") > 0
+    with_matches = with_direct_matches(per_batch.select("inspection_id", "batch_id", "violations")).where(
+        F.size("_matches") > 0
     ).drop("violations")
-    chosen = cleansing.first_per_key(with_entries, ["inspection_id"], ["batch_id"])
-    return with_violation_id(explode_entries(chosen, "_entries", ["inspection_id", "batch_id"])).select(
-        *VIOLATION_COLUMNS
-    )
+    chosen = cleansing.first_per_key(with_matches, ["inspection_id"], ["batch_id"])
+    return with_violation_id(explode_matches(chosen, ["inspection_id", "batch_id"])).select(*VIOLATION_COLUMNS)
 
 
 # ---------------------------------------------------------------- staged route

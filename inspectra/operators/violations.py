@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inspectra.functions.rules import (
+    SEVERITY_BANDS,
     TIER_CORE,
     TIER_PRIORITY,
     TIER_SERIOUS,
@@ -211,7 +212,7 @@ def explode_entries(df: DataFrame, entries: str, keep: list[str]) -> DataFrame:
 def extract_violations_direct(clean: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Direct violation rows of cleaned records (which carry ``violations``)."""
     keep = keep or ["inspection_id"]
-    return explode_entries(with_direct_entries(clean), "_entries", keep)
+    return explode_matches(with_direct_matches(clean), keep)
 
 
 def split_violations_staged(clean: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -236,4 +237,64 @@ def tier_counts(entries: Column) -> list[Column]:
 
 def violation_tier_counts(clean: DataFrame) -> DataFrame:
     """Per inspection, Direct violation counts by tier (zeros when none)."""
-    return with_direct_entries(clean).select("inspection_id", *tier_counts(F.col("_entries")))
+    return with_direct_matches(clean).select("inspection_id", *match_tier_counts())
+
+
+# ---------------------------------------------------------------- match strings
+#
+# The jobs keep the Direct matches as plain strings: the tier counts need only
+# each entry's code, and violation rows are exploded first and parsed in an
+# ordinary projection (generated code) rather than inside array lambdas.
+
+CODE_PREFIX = r"(?sU)^(\d+)"
+SEVERITY_BANDS_SQL = [(lo, hi) for lo, hi, _, _ in SEVERITY_BANDS]
+
+
+def with_direct_matches(df: DataFrame, text: str = "violations") -> DataFrame:
+    """Add ``_matches`` (the entry texts: primary-pattern matches, or fallback
+    matches when there are none) and ``_primary`` (which pattern they came from)."""
+    staged = df.withColumns({"_m1": F.expr(f"regexp_extract_all({text}, {raw(PRIMARY_ENTRY)}, 0)")})
+    return staged.withColumns({
+        "_primary": F.expr("size(_m1) > 0"),
+        "_matches": F.expr(
+            f"CASE WHEN {is_missing_sql(text)} THEN CAST(array() AS array<string>) "
+            f"WHEN size(_m1) > 0 THEN _m1 ELSE regexp_extract_all({text}, {raw(FALLBACK_ENTRY)}, 0) END"
+        ),
+    }).drop("_m1")
+
+
+def code_sql(m: str) -> str:
+    """The integer code at the start of an entry text."""
+    return f"try_cast({ascii_digits_sql(f'regexp_extract({m}, {raw(CODE_PREFIX)}, 1)')} AS INT)"
+
+
+def match_tier_counts() -> list[Column]:
+    """Priority, serious, core and total counts from ``_matches``; codes outside
+    the priority bands, or too large for an int, count as core."""
+    codes = F.expr(f"transform(_matches, m -> {code_sql('m')})")
+    lo1, hi1 = SEVERITY_BANDS_SQL[0]
+    lo2, hi2 = SEVERITY_BANDS_SQL[1]
+    p = F.size(F.filter(codes, lambda c: c.between(lo1, hi1))).cast("int")
+    s = F.size(F.filter(codes, lambda c: c.between(lo2, hi2))).cast("int")
+    n = F.size("_matches").cast("int")
+    return [p.alias("priority_count"), s.alias("serious_count"), (n - p - s).alias("core_count"),
+            n.alias("total_count")]
+
+
+def explode_matches(df: DataFrame, keep: list[str]) -> DataFrame:
+    """One violation row per entry text in ``_matches``, parsed in a plain
+    projection: code, title-cased description cut to 255, tier, weight, comment."""
+    rows = df.select(*keep, "_primary", F.posexplode("_matches").alias("_pos", "_m"))
+    code = code_sql("_m")
+    desc = (f"CASE WHEN _primary THEN regexp_extract(_m, {raw(PRIMARY_PARTS)}, 2) "
+            f"ELSE regexp_extract(_m, {raw(FALLBACK_PARTS)}, 2) END")
+    comment = f"CASE WHEN _primary THEN regexp_extract(_m, {raw(PRIMARY_PARTS)}, 3) ELSE '' END"
+    parsed = rows.selectExpr(*keep, "CAST(_pos + 1 AS INT) AS entry_position", f"{code} AS violation_code",
+                             f"{desc} AS _d", f"{comment} AS _k")
+    return parsed.selectExpr(
+        *keep, "entry_position", "violation_code",
+        f"substring({title_case_sql(strip_sql('_d'))}, 1, {MAX_DESCRIPTION}) AS violation_description",
+        f"{severity_tier_sql('violation_code')} AS severity_tier",
+        f"{severity_weight_sql('violation_code')} AS severity_weight",
+        f"{strip_sql('_k')} AS inspector_comment",
+    )

@@ -171,3 +171,18 @@ def test_long_texts_are_processed_whole(spark):
     for r in rows.collect():
         assert [tuple(e) for e in r._entries] == M.direct_entries(r.v)
         assert [tuple(e) for e in r.s] == M.staged_entries(r.v)
+
+
+def test_match_path_equals_entry_arrays(spark, data_root):
+    """Violation rows parsed after exploding the entry texts equal the rows of
+    the entry-struct arrays, and the counts from codes equal the tier counts."""
+    from helpers import rows_of, same_multiset
+
+    raw = spark.read.parquet(str(data_root / "odd" / "inspection_records.parquet")).withColumn(
+        "inspection_id", F.monotonically_increasing_id())
+    a = violations.extract_violations_direct(raw)
+    b = violations.explode_entries(violations.with_direct_entries(raw), "_entries", ["inspection_id"])
+    assert same_multiset(rows_of(a), rows_of(b.select(*a.columns)))
+    c1 = violations.violation_tier_counts(raw)
+    c2 = violations.with_direct_entries(raw).select("inspection_id", *violations.tier_counts(F.col("_entries")))
+    assert same_multiset(rows_of(c1), rows_of(c2))
