@@ -351,9 +351,8 @@ def staging_violations_incremental(spark: SparkSession, tables_dir: str) -> Data
     """Staged violations after staging every batch: each inspection's split
     entries, staged once with the batch that staged the inspection."""
     chosen = cleansing.first_record_per_id(cleansing.loadable(_feed(spark, tables_dir)))
-    e = chosen.select(F.col("_id").alias("inspection_id"), "batch_id",
-                      violations.staged_entries(F.col("violations")).alias("_entries"))
-    return violations.explode_entries(e, "_entries", ["inspection_id", "batch_id"]).select(
+    return violations.explode_staged(chosen.drop("inspection_id").withColumnRenamed("_id", "inspection_id"),
+                                     ["inspection_id", "batch_id"]).select(
         "inspection_id", "entry_position", *violations.ENTRY_FIELDS, "batch_id"
     )
 

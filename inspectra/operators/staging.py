@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from inspectra.functions.rules import classify_result
 from inspectra.functions.text import is_missing, parse_int_text, strip, title_case
 from inspectra.operators import cleansing
-from inspectra.operators.violations import staged_entries, with_direct_matches
+from inspectra.operators.violations import staged_entry_count, with_direct_matches
 
 STAGED_COLUMNS = [
     "inspection_id", "dba_name", "aka_name", "license_number", "facility_type", "risk_level",
@@ -88,7 +88,7 @@ def route_reconciliation(raw: DataFrame) -> DataFrame:
         direct.alias("direct_result"),
         staged.alias("staged_result"),
         F.size("_matches").cast("int").alias("direct_violations"),
-        F.size(staged_entries(F.col("violations"))).cast("int").alias("staged_violations"),
+        staged_entry_count("violations").cast("int").alias("staged_violations"),
     )
     out = out.withColumn("direct_is_failure", F.when(F.col("direct_result") == "Fail", 1).otherwise(0).cast("int"))
     out = out.withColumn("staged_is_failure", F.when(F.col("staged_result") == "Fail", 1).otherwise(0).cast("int"))

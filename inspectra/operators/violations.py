@@ -217,8 +217,7 @@ def extract_violations_direct(clean: DataFrame, keep: list[str] | None = None) -
 
 def split_violations_staged(clean: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Staged violation rows of chosen records (which carry ``violations``)."""
-    keep = keep or ["inspection_id"]
-    return explode_entries(clean.withColumn("_entries", staged_entries("violations")), "_entries", keep)
+    return explode_staged(clean, keep or ["inspection_id"])
 
 
 def tier_counts(entries: Column) -> list[Column]:
@@ -298,3 +297,35 @@ def explode_matches(df: DataFrame, keep: list[str]) -> DataFrame:
         f"{severity_weight_sql('violation_code')} AS severity_weight",
         f"{strip_sql('_k')} AS inspector_comment",
     )
+
+
+def staged_pieces_sql(text: str) -> str:
+    """The non-blank pieces of the staged split, unstripped (a piece is blank
+    when it holds whitespace only)."""
+    return (f"CASE WHEN {is_missing_sql(text)} THEN CAST(array() AS array<string>) "
+            f"ELSE filter(split({text}, {raw(STAGED_SEPARATOR)}), p -> p RLIKE {raw(f'(?U)[^{WS[1:-1]}]')}) END")
+
+
+def staged_entry_count(text: str = "violations") -> Column:
+    return F.expr(f"size({staged_pieces_sql(text)})")
+
+
+def explode_staged(df: DataFrame, keep: list[str], text: str = "violations") -> DataFrame:
+    """One staged violation row per non-blank piece, parsed in a plain projection."""
+    rows = df.select(*keep, F.posexplode(F.expr(staged_pieces_sql(text))).alias("_pos", "_raw"))
+    rows = rows.selectExpr(*keep, "CAST(_pos + 1 AS INT) AS entry_position", f"{strip_sql('_raw')} AS _p")
+    rows = rows.selectExpr(*keep, "entry_position", "_p", f"regexp_extract(_p, {raw(r'(?sU)^(\d+)\.')}, 1) AS _c")
+    rows = rows.selectExpr(*keep, "entry_position", "_c",
+                           "CASE WHEN _c != '' THEN substr(_p, length(_c) + 2) ELSE _p END AS _r")
+    rows = rows.selectExpr(*keep, "entry_position", "_c", "_r", f"instr(_r, {repr(COMMENT_MARKER)}) AS _i")
+    code = f"CASE WHEN _c != '' THEN try_cast({ascii_digits_sql('_c')} AS INT) ELSE 0 END"
+    rows = rows.selectExpr(*keep, "entry_position", f"{code} AS violation_code",
+                           "CASE WHEN _i > 0 THEN substring(_r, 1, _i - 1) ELSE _r END AS _d",
+                           f"CASE WHEN _i > 0 THEN substr(_r, _i + {len(COMMENT_MARKER)}) ELSE '' END AS _k")
+    tier = severity_tier_sql("violation_code")
+    return rows.selectExpr(
+        *keep, "entry_position", "violation_code",
+        f"substring({strip_sql('_d')}, 1, {MAX_DESCRIPTION}) AS violation_description",
+        f"{tier} AS severity_tier", f"{weight_of_tier_sql(tier)} AS severity_weight",
+        f"{strip_sql('_k')} AS inspector_comment",
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inspectra.operators import cleansing, staging
-from inspectra.operators.violations import ENTRY_FIELDS, explode_entries, staged_entries
+from inspectra.operators.violations import ENTRY_FIELDS, explode_staged
 from inspectra.plans.warehouse import Warehouse
 
 # Violation ids: inspection id times this factor plus the entry position, so ids
@@ -37,10 +37,8 @@ def load_staging(raw: DataFrame, wh: Warehouse) -> Warehouse:
     # are checkpointed once rather than recomputed from the raw feed twice.
     new_ids = chosen.join(stored_i.select(F.col("inspection_id").alias("_id")), "_id", "left_anti").checkpoint()
 
-    entries = new_ids.select(
-        F.col("_id").alias("inspection_id"), "batch_id", staged_entries(F.col("violations")).alias("_entries")
-    )
-    v = explode_entries(entries, "_entries", ["inspection_id", "batch_id"])
+    v = explode_staged(new_ids.drop("inspection_id").withColumnRenamed("_id", "inspection_id"),
+                       ["inspection_id", "batch_id"])
     v = v.withColumn(
         "violation_id",
         F.try_add(F.try_multiply(F.col("inspection_id"), F.lit(VIOLATION_ID_FACTOR)), F.col("entry_position").cast("bigint")),

@@ -186,3 +186,23 @@ def test_match_path_equals_entry_arrays(spark, data_root):
     c1 = violations.violation_tier_counts(raw)
     c2 = violations.with_direct_entries(raw).select("inspection_id", *violations.tier_counts(F.col("_entries")))
     assert same_multiset(rows_of(c1), rows_of(c2))
+
+
+def test_staged_explode_equals_entry_arrays(spark, data_root):
+    from helpers import rows_of, same_multiset
+
+    raw = spark.read.parquet(str(data_root / "odd" / "inspection_records.parquet")).withColumn(
+        "inspection_id", F.monotonically_increasing_id())
+    a = violations.split_violations_staged(raw)
+    b = violations.explode_entries(raw.withColumn("_entries", violations.staged_entries("violations")), "_entries",
+                                   ["inspection_id"])
+    assert same_multiset(rows_of(a), rows_of(b.select(*a.columns)))
+    n1 = raw.select("inspection_id", violations.staged_entry_count().alias("n"))
+    n2 = raw.select("inspection_id", F.size(violations.staged_entries("violations")).alias("n"))
+    assert same_multiset(rows_of(n1), rows_of(n2))
+    cases = spark.createDataFrame([(t,) for t, _, _ in VIOLATION_CASES], "violations string").withColumn(
+        "inspection_id", F.monotonically_increasing_id())
+    c = violations.split_violations_staged(cases)
+    d = violations.explode_entries(cases.withColumn("_entries", violations.staged_entries("violations")),
+                                   "_entries", ["inspection_id"])
+    assert same_multiset(rows_of(c), rows_of(d.select(*c.columns)))
