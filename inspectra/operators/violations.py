@@ -11,9 +11,17 @@ next pipe, with an empty comment. Descriptions are title-cased.
 
 Staged route: a lossless split on `` | `` that keeps every entry and its case.
 
-Both produce an array of entry structs per inspection, built with JVM regex
-functions (no Python), and explode it only when rows are needed. The tier
-counts are computed from the array itself, so they need no shuffle.
+Two forms, both JVM-side (no Python):
+
+* Jobs use the entry texts: ``with_direct_matches`` keeps the matched entry
+  strings per inspection; tier counts read only each entry's code, and
+  ``explode_matches`` / ``explode_staged`` explode the entries first and parse
+  them in a plain projection, which Spark compiles to generated code.
+* ``direct_entries`` / ``with_direct_entries`` / ``staged_entries`` build the
+  parsed entry structs inside array lambdas, one array per inspection; they
+  suit column-level use and serve as a cross-check of the first form.
+
+Neither form needs a shuffle.
 """
 
 from __future__ import annotations
