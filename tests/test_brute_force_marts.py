@@ -12,7 +12,7 @@ from inspectra.sources import tables
 AS_OF = dt.date(2026, 1, 2)
 
 
-def r2(n, d, scale=1):
+def round2(n, d, scale=1):
     if not d:
         return None
     return float((Decimal(scale) * Decimal(n) / Decimal(d)).quantize(Decimal("0.01"), ROUND_HALF_UP))
@@ -50,7 +50,7 @@ def test_zip_marts(loaded):
             a["lat"].append(g["latitude"])
         if g["longitude"] is not None:
             a["lon"].append(g["longitude"])
-    want = {z: (len(a["lic"]), a["n"], r2(a["f"], a["n"], 100), a["p"], r2(a["p"], a["n"])) for z, a in acc.items()}
+    want = {z: (len(a["lic"]), a["n"], round2(a["f"], a["n"], 100), a["p"], round2(a["p"], a["n"])) for z, a in acc.items()}
     got = {r.zip_code: (r.active_establishments, r.total_inspections, r.failure_rate_pct,
                         r.total_priority_violations, r.priority_violations_per_inspection)
            for r in marts.zip_risk_summary(s).collect()}
@@ -60,7 +60,7 @@ def test_zip_marts(loaded):
     for z, a in acc.items():
         if len(z) != 5 or a["n"] < 10:
             continue
-        rate, per = Decimal(str(r2(a["f"], a["n"], 100))), Decimal(str(r2(a["p"], a["n"])))
+        rate, per = Decimal(str(round2(a["f"], a["n"], 100))), Decimal(str(round2(a["p"], a["n"])))
         raw_score = Decimal("0.6") * rate + Decimal(15) * per
         score = min(Decimal(100), Decimal("0.6") * rate + min(Decimal(15) * per, Decimal(40)))
         tier = "HIGH HOTSPOT" if raw_score >= 40 else "MODERATE HOTSPOT" if raw_score >= 25 else "LOW HOTSPOT"
@@ -71,7 +71,7 @@ def test_zip_marts(loaded):
              for r in marts.hotspot_scores(s).collect()}
     assert got_h == hot
 
-    rows = [(z, a["n"], a["f"], r2(a["f"], a["n"], 100), a["p"]) for z, a in acc_geo.items() if a["n"] >= 10]
+    rows = [(z, a["n"], a["f"], round2(a["f"], a["n"], 100), a["p"]) for z, a in acc_geo.items() if a["n"] >= 10]
     rows.sort(key=lambda x: (-x[3], -x[4], x[0]))
     assert [tuple(r) for r in reports.high_risk_zips(s).collect()] == rows[:10]
 
@@ -120,8 +120,8 @@ def test_summaries_seasonality_pareto(loaded):
     s, t = loaded
     facts, dates = t["fact_inspections"], by_key(t["dim_date"], "date_key")
     n = len(facts)
-    want = (n, len({f["establishment_key"] for f in facts}), r2(sum(f["results"] == "Pass" for f in facts), n, 100),
-            r2(sum(f["is_failure"] for f in facts), n, 100), sum(f["priority_violations_count"] for f in facts),
+    want = (n, len({f["establishment_key"] for f in facts}), round2(sum(f["results"] == "Pass" for f in facts), n, 100),
+            round2(sum(f["is_failure"] for f in facts), n, 100), sum(f["priority_violations_count"] for f in facts),
             sum(f["total_violations_count"] for f in facts))
     assert tuple(reports.overall_summary(s.fact_inspections).collect()[0]) == want
 
@@ -131,7 +131,7 @@ def test_summaries_seasonality_pareto(loaded):
         months[(d["year"], d["month"])][0] += 1
         months[(d["year"], d["month"])][1] += f["is_failure"]
     keys = sorted(months)
-    rates = [Decimal(str(r2(months[k][1], months[k][0], 100))) for k in keys]
+    rates = [Decimal(str(round2(months[k][1], months[k][0], 100))) for k in keys]
     want_m = {}
     for i, k in enumerate(keys):
         window = rates[max(0, i - 2): i + 1]
@@ -145,7 +145,7 @@ def test_summaries_seasonality_pareto(loaded):
     for v in t["fact_violations"]:
         groups[(v["violation_code"], v["violation_description"], v["severity_tier"])] += 1
     total = sum(groups.values())
-    want_p = {k: (c, r2(c, total, 100), r2(sum(x for x in groups.values() if x >= c), total, 100))
+    want_p = {k: (c, round2(c, total, 100), round2(sum(x for x in groups.values() if x >= c), total, 100))
               for k, c in groups.items()}
     got_p = {(r.violation_code, r.violation_description, r.severity_tier):
              (r.citation_frequency, r.pct_of_all_citations, r.cumulative_share_pct)
@@ -165,7 +165,7 @@ def test_offender_rankings(loaded):
         a[0] += 1; a[1] += f["is_failure"]; a[2] += f["priority_violations_count"]
         d = dates[f["date_key"]]["full_date"]
         a[3] = d if a[3] is None or d > a[3] else a[3]
-    rows = [(*k, n, fl, r2(fl, n, 100), p, d, (AS_OF - d).days) for k, (n, fl, p, d) in g.items() if fl >= 2]
+    rows = [(*k, n, fl, round2(fl, n, 100), p, d, (AS_OF - d).days) for k, (n, fl, p, d) in g.items() if fl >= 2]
     rows.sort(key=lambda x: (-x[4], -x[5], x[0], x[1], x[2]))
     assert [tuple(r) for r in reports.chronic_offenders(s, AS_OF).collect()] == rows[:25]
 
@@ -183,7 +183,7 @@ def test_breakdowns_and_rankings(loaded):
         a = cat[ft[f["facility_type_key"]]["standardized_category"]]
         a[0] += 1; a[1] += f["results"] == "Pass"; a[2] += f["results"] == "Pass w/ Conditions"
         a[3] += f["results"] == "Fail"; a[4] += f["total_violations_count"]
-    want = sorted(((c, n, r2(p, n, 100), r2(w, n, 100), r2(fl, n, 100), r2(v, n)) for c, (n, p, w, fl, v) in cat.items()),
+    want = sorted(((c, n, round2(p, n, 100), round2(w, n, 100), round2(fl, n, 100), round2(v, n)) for c, (n, p, w, fl, v) in cat.items()),
                   key=lambda x: (-x[1], x[0]))
     assert [tuple(r) for r in reports.facility_baseline(s).collect()] == want
 
@@ -192,14 +192,14 @@ def test_breakdowns_and_rankings(loaded):
         a = typ[f["inspection_type"]]
         a[0] += 1; a[1] += f["is_failure"]; a[2] += f["priority_violations_count"]
     got = {r.inspection_type: tuple(r)[1:] for r in marts.inspection_type_comparison(s.fact_inspections).collect()}
-    assert got == {k: (n, fl, r2(fl, n, 100), r2(p, n)) for k, (n, fl, p) in typ.items()}
+    assert got == {k: (n, fl, round2(fl, n, 100), round2(p, n)) for k, (n, fl, p) in typ.items()}
 
     moy = defaultdict(lambda: [None, 0, 0, 0])
     for f in facts:
         d = dates[f["date_key"]]
         a = moy[d["month"]]
         a[0] = d["month_name"]; a[1] += 1; a[2] += f["is_failure"]; a[3] += f["priority_violations_count"]
-    want = [(m, nm, n, fl, r2(fl, n, 100), p) for m, (nm, n, fl, p) in sorted(moy.items())]
+    want = [(m, nm, n, fl, round2(fl, n, 100), p) for m, (nm, n, fl, p) in sorted(moy.items())]
     assert [tuple(r) for r in reports.month_of_year(s).collect()] == want
 
     z = defaultdict(lambda: [set(), 0, 0, 0])
@@ -209,7 +209,7 @@ def test_breakdowns_and_rankings(loaded):
             continue
         a = z[g["zip_code"]]
         a[0].add(e["license_number"]); a[1] += 1; a[2] += f["is_failure"]; a[3] += f["priority_violations_count"]
-    rows = [(k, len(l), n, r2(fl, n, 100), p, r2(p, n), fl) for k, (l, n, fl, p) in z.items() if n >= 20]
+    rows = [(k, len(l), n, round2(fl, n, 100), p, round2(p, n), fl) for k, (l, n, fl, p) in z.items() if n >= 20]
     rows.sort(key=lambda x: (-x[3], -x[4], x[0]))
     assert [tuple(r) for r in reports.resource_allocation_zips(s).collect()] == rows[:15]
 
@@ -220,7 +220,7 @@ def test_breakdowns_and_rankings(loaded):
             continue
         a = g2[(e["license_number"], e["dba_name"], e["risk_level"])]
         a[0] += 1; a[1] += f["is_failure"]; a[2] += f["priority_violations_count"]
-    rows = [(*k, n, fl, r2(fl, n, 100), p) for k, (n, fl, p) in g2.items() if fl >= 2]
+    rows = [(*k, n, fl, round2(fl, n, 100), p) for k, (n, fl, p) in g2.items() if fl >= 2]
     rows.sort(key=lambda x: (-x[4], -x[5], x[0], x[1], x[2]))
     assert [tuple(r) for r in reports.repeat_offenders(s).collect()] == rows[:10]
 
@@ -229,7 +229,7 @@ def test_breakdowns_and_rankings(loaded):
         groups[(v["violation_code"], v["violation_description"], v["severity_tier"])] += 1
     total = sum(groups.values())
     ranked = sorted(groups.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1], kv[0][2]))[:10]
-    want = [(c, d[:45], tr, n, r2(n, total, 100), r2(sum(x for x in groups.values() if x >= n), total, 100))
+    want = [(c, d[:45], tr, n, round2(n, total, 100), round2(sum(x for x in groups.values() if x >= n), total, 100))
             for (c, d, tr), n in ranked]
     assert [tuple(r) for r in reports.top_violations(s.fact_violations).collect()] == want
 

@@ -183,9 +183,9 @@ def test_match_path_equals_entry_arrays(spark, data_root):
     a = violations.extract_violations_direct(raw)
     b = violations.explode_entries(violations.with_direct_entries(raw), "_entries", ["inspection_id"])
     assert same_multiset(rows_of(a), rows_of(b.select(*a.columns)))
-    c1 = violations.violation_tier_counts(raw)
-    c2 = violations.with_direct_entries(raw).select("inspection_id", *violations.tier_counts(F.col("_entries")))
-    assert same_multiset(rows_of(c1), rows_of(c2))
+    from_codes = violations.violation_tier_counts(raw)
+    from_arrays = violations.with_direct_entries(raw).select("inspection_id", *violations.tier_counts(F.col("_entries")))
+    assert same_multiset(rows_of(from_codes), rows_of(from_arrays))
 
 
 def test_staged_explode_equals_entry_arrays(spark, data_root):
