@@ -94,12 +94,10 @@ def _newest(cols: list[str]) -> Column:
     return F.max_by(F.struct(*cols), F.struct("inspection_date", "inspection_id"))
 
 
-def dim_geography(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
+def dim_geography(clean: DataFrame) -> DataFrame:
     """One row per (address, zip); coordinates of the newest row, even when null."""
-    by = by or []
-    g = clean.groupBy(*by, "address", "zip_code").agg(_newest(["latitude", "longitude"]).alias("_n"))
+    g = clean.groupBy("address", "zip_code").agg(_newest(["latitude", "longitude"]).alias("_n"))
     return g.select(
-        *by,
         geography_key("address", "zip_code").alias("geography_key"),
         F.col("address").alias("street_address"),
         F.lit(CITY).alias("city"),
@@ -110,16 +108,14 @@ def dim_geography(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
-def dim_establishment(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
+def dim_establishment(clean: DataFrame) -> DataFrame:
     """One row per (license, name): alias and risk of the newest row; first and last dates."""
-    by = by or []
-    g = clean.groupBy(*by, "license_number", "dba_name").agg(
+    g = clean.groupBy("license_number", "dba_name").agg(
         _newest(["aka_name", "risk_level"]).alias("_n"),
         F.min("inspection_date").alias("first_inspection_date"),
         F.max("inspection_date").alias("last_inspection_date"),
     )
     return g.select(
-        *by,
         establishment_key("license_number", "dba_name").alias("establishment_key"),
         "license_number",
         "dba_name",
