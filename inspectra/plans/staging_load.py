@@ -27,8 +27,7 @@ def load_staging(raw: DataFrame, wh: Warehouse) -> Warehouse:
     checked = cleansing.with_checks(raw)
     bad_dates = checked.where(F.col("_reject") == "bad_date")
     q = bad_dates.select(*cleansing.RAW_FIELDS, "batch_id", "fetched_at", F.col("_reject").alias("reason"))
-    stored_q = wh.read("staging_quarantine", q.schema)
-    wh.append("staging_quarantine", q.join(stored_q.select("batch_id").distinct(), "batch_id", "left_anti"))
+    wh.replace_partitions("staging_quarantine", q, ["batch_id"])
 
     chosen = cleansing.first_record_per_id(checked.where(F.col("_reject").isNull()).drop("_reject"))
     stage_rows = staging.stage_inspections(chosen)

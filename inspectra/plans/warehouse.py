@@ -48,6 +48,13 @@ class Warehouse:
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Write ``df`` partitioned by ``partition_by``, replacing exactly the
+        partitions it holds (dynamic partition overwrite): rewriting the same
+        partitions again gives the same table, whatever a stopped write left."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            *partition_by).parquet(self.path(name))
+
     def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("overwrite")
         if partition_by:

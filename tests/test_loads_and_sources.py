@@ -255,3 +255,17 @@ def test_paged_service_reads_every_page_in_parallel(spark, scratch_dir):
 
     with pytest.raises(Exception):
         paged_service.read_service(spark, path, total=10, page_size=5, fetch=failing, count=count).collect()
+
+
+def test_rejects_are_rewritten_per_batch(spark, data_root, scratch_dir):
+    from inspectra.operators import cleansing
+
+    feed = tables.inspection_records(spark, str(data_root / "odd"))
+    wh = Warehouse(spark, scratch_dir)
+    want = cleansing.quarantine_rejects(feed)
+    # A stopped earlier write left a partial copy of batch 1's rejects.
+    wh.replace_partitions("quarantine", want.where("batch_id = 1").limit(1), ["batch_id"])
+    load_direct(feed, wh)
+    load_direct(feed, wh)
+    got = wh.read("quarantine").select(*want.columns)
+    assert same_multiset(rows_of(got), rows_of(want))
