@@ -10,9 +10,9 @@ watermark, a record years older than its batch is loaded like any other.
 ``start_monthly_counts`` keeps running inspection and failure counts per
 calendar month. A streaming aggregation keeps, per inspection id, its first
 loaded row (state store, no watermark, so no record is ever too late); each
-micro-batch adds the month counts of ids seen for the first time to a table of
-deltas tagged with the micro-batch id, and a replayed micro-batch is skipped by
-that tag. The month totals are the sums of the deltas.
+micro-batch writes the month counts of ids seen for the first time to its own
+partition of a table of deltas; a replayed micro-batch rewrites that partition.
+The month totals are the sums of the deltas.
 """
 
 from __future__ import annotations
@@ -89,22 +89,22 @@ def _append_month_deltas(wh: Warehouse):
     """Per micro-batch: count the ids whose first batch was not counted by an
     earlier micro-batch (a batch never spans micro-batches, so an id emitted
     again because it reappeared is recognised by its first batch), and store
-    the counts per month tagged with the micro-batch id. A replayed micro-batch
-    finds its tag and adds nothing."""
+    the counts per month in the micro-batch's own partition. A replayed
+    micro-batch rewrites that partition whole, so nothing is counted twice and
+    a write stopped half way is repaired."""
 
     def apply(df: DataFrame, epoch: int) -> None:
-        if wh.read(MONTH_DELTAS, _DELTA_SCHEMA).where(F.col("epoch") == epoch).limit(1).count():
-            return
         counted = wh.read(COUNTED_BATCHES, _COUNTED_SCHEMA).where(F.col("epoch") < epoch).select("batch_id")
         new = df.join(counted.distinct(), df["first_batch"] == counted["batch_id"], "left_anti").persist()
         try:
-            wh.append(COUNTED_BATCHES, new.select(F.lit(epoch).cast("bigint").alias("epoch"),
-                                                  F.col("first_batch").alias("batch_id")).distinct())
+            tag = F.lit(epoch).cast("bigint").alias("epoch")
+            wh.replace_partitions(COUNTED_BATCHES, new.select(tag, F.col("first_batch").alias("batch_id")).distinct(),
+                                  ["epoch"])
             delta = new.groupBy("year", "month").agg(
                 F.count(F.lit(1)).alias("inspections"), F.sum("is_failure").cast("bigint").alias("failures")
             )
-            wh.append(MONTH_DELTAS, delta.select(F.lit(epoch).cast("bigint").alias("epoch"), "year", "month",
-                                                 "inspections", "failures"))
+            wh.replace_partitions(MONTH_DELTAS, delta.select(tag, "year", "month", "inspections", "failures"),
+                                  ["epoch"])
         finally:
             new.unpersist()
 

@@ -269,3 +269,19 @@ def test_rejects_are_rewritten_per_batch(spark, data_root, scratch_dir):
     load_direct(feed, wh)
     got = wh.read("quarantine").select(*want.columns)
     assert same_multiset(rows_of(got), rows_of(want))
+
+
+def test_replayed_micro_batch_counts_once(spark, data_root, scratch_dir):
+    """Calling the per-micro-batch step twice for the same epoch (a replay after
+    a failure) leaves the same month totals."""
+    from inspectra.operators import marts
+
+    feed = tables.inspection_records(spark, str(data_root / "odd"))
+    wh = Warehouse(spark, scratch_dir)
+    firsts = feed_stream.first_rows_per_id(feed)  # the same aggregation, run as a batch
+    step = feed_stream._append_month_deltas(wh)
+    step(firsts, 0)
+    step(firsts, 0)
+    got = feed_stream.monthly_counts(wh)
+    want = marts.monthly_seasonality(star.direct_star(feed))
+    assert same_multiset(rows_of(got), rows_of(want.select(*got.columns)))
