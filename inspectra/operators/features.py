@@ -60,22 +60,30 @@ def add_history_features(hist: DataFrame, key: str = "establishment_key",
     return out
 
 
+# Width of the id ranges that split one establishment's day into segments. Ids
+# are unique, so a segment never holds more rows than this.
+SEGMENT_ID_WIDTH = 1 << 16
+
+
 def add_history_features_segmented(hist: DataFrame, key: str = "establishment_key",
-                                   chronic_min_prior: int = CHRONIC_MIN_PRIOR) -> DataFrame:
+                                   chronic_min_prior: int = CHRONIC_MIN_PRIOR,
+                                   id_width: int = SEGMENT_ID_WIDTH) -> DataFrame:
     """The same columns as ``add_history_features`` (three-visit rolling rate),
     computed without one window partition per establishment.
 
     An establishment's visits are cut into segments, one per (establishment,
-    date). In-segment positions, failures before and the previous three rows
-    come from a window over the segment, which spreads even an establishment
-    holding a third of all rows over as many tasks as it has visit dates. Each
-    segment's row count, failure count and last three rows form a small table
-    (one row per establishment and date); a window over it gives every segment
-    the counts of all earlier segments and the last three rows before it, which
-    are joined back on (establishment, date).
+    date, range of ``id_width`` inspection ids); the ranges keep (date, id)
+    order and, ids being unique, bound every segment to ``id_width`` rows. In-
+    segment positions, failures before and the previous three rows come from a
+    window over the segment, which spreads even an establishment holding a third
+    of all rows over as many tasks as it has segments. Each segment's row count,
+    failure count and last three rows form a small table; a window over it
+    gives every segment the counts of all earlier segments and the last three
+    rows before it, which are joined back on the segment key.
     """
-    seg = Window.partitionBy(key, "inspection_date").orderBy("inspection_id")
-    seg_all = Window.partitionBy(key, "inspection_date")
+    hist = hist.withColumn("_seg", F.floor(F.col("inspection_id") / F.lit(id_width)).cast("bigint"))
+    seg = Window.partitionBy(key, "inspection_date", "_seg").orderBy("inspection_id")
+    seg_all = Window.partitionBy(key, "inspection_date", "_seg")
     prior_in_seg = seg.rowsBetween(Window.unboundedPreceding, -1)
     row = F.struct(
         F.col("inspection_id").alias("id"), F.col("inspection_date").alias("d"),
@@ -90,24 +98,25 @@ def add_history_features_segmented(hist: DataFrame, key: str = "establishment_ke
         .withColumn("_l3", F.lag(row, 3).over(seg))
     )
     # One row per segment: size, failures and its last three rows (at most three).
-    segments = rows.groupBy(key, "inspection_date").agg(
+    segments = rows.groupBy(key, "inspection_date", "_seg").agg(
         F.max("_n").alias("_sn"),
         F.count(F.when(F.col("is_failure") == 1, 1)).alias("_sf"),
         F.array_sort(F.collect_list(F.when(F.col("_rn") > F.col("_n") - 3, row))).alias("_tail"),
     )
-    by_date = Window.partitionBy(key).orderBy("inspection_date")
+    by_date = Window.partitionBy(key).orderBy("inspection_date", "_seg")
     before = by_date.rowsBetween(Window.unboundedPreceding, -1)
     last3 = by_date.rowsBetween(-3, -1)
     segments = segments.select(
-        key, "inspection_date",
+        key, "inspection_date", "_seg",
         F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_off_n"),
         F.coalesce(F.sum("_sf").over(before), F.lit(0)).alias("_off_f"),
         F.flatten(F.collect_list("_tail").over(last3)).alias("_prev_tail"),
     )
     joined = rows.join(
         segments,
-        [rows[key].eqNullSafe(segments[key]), rows["inspection_date"] == segments["inspection_date"]],
-    ).drop(segments[key]).drop(segments["inspection_date"])
+        [rows[key].eqNullSafe(segments[key]), rows["inspection_date"] == segments["inspection_date"],
+         rows["_seg"] == segments["_seg"]],
+    ).drop(segments[key]).drop(segments["inspection_date"]).drop(segments["_seg"])
     # The previous rows in order: earlier segments' tail, then earlier rows of this segment.
     in_seg = F.filter(F.array("_l3", "_l2", "_l1"), lambda x: x.isNotNull())
     previous = F.concat(F.col("_prev_tail"), in_seg)
@@ -140,7 +149,7 @@ def add_history_features_segmented(hist: DataFrame, key: str = "establishment_ke
             ).otherwise(0).cast("int"),
         )
     )
-    return out.drop("_rn", "_n", "_fb", "_l1", "_l2", "_l3", "_off_n", "_off_f", "_prev_tail", "_prev", "_rf")
+    return out.drop("_seg", "_rn", "_n", "_fb", "_l1", "_l2", "_l3", "_off_n", "_off_f", "_prev_tail", "_prev", "_rf")
 
 
 RISK_MART_COLUMNS = [

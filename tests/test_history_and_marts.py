@@ -161,3 +161,22 @@ def test_segmented_history_equals_window(spark):
     plain = features.add_history_features(hist)
     seg = features.add_history_features_segmented(hist).select(*plain.columns)
     assert same_multiset(rows_of(plain), rows_of(seg))
+
+
+def test_segments_split_a_busy_day(spark):
+    """One establishment with many visits on the same days: with narrow id
+    ranges every day splits into several segments and the features still equal
+    the plain window."""
+    import random
+
+    from helpers import rows_of, same_multiset
+
+    rnd = random.Random(11)
+    facts = [(i, D(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 3)), 1, 1,
+              rnd.choice(["Pass", "Fail", "No Entry"]), 0) for i in range(1, 800)]
+    star = make_star(spark, facts)
+    d = star.dim_date.select("date_key", F.col("full_date").alias("inspection_date"))
+    hist = star.fact_inspections.join(d, "date_key")
+    plain = features.add_history_features(hist)
+    seg = features.add_history_features_segmented(hist, id_width=7).select(*plain.columns)
+    assert same_multiset(rows_of(plain), rows_of(seg))
