@@ -285,3 +285,18 @@ def test_replayed_micro_batch_counts_once(spark, data_root, scratch_dir):
     got = feed_stream.monthly_counts(wh)
     want = marts.monthly_seasonality(star.direct_star(feed))
     assert same_multiset(rows_of(got), rows_of(want.select(*got.columns)))
+
+
+def test_stored_risk_mart_is_partitioned_by_year(spark, data_root, scratch_dir):
+    import glob
+
+    from inspectra.plans.views import RISK_MART_TABLE, build_risk_mart
+
+    feed = tables.inspection_records(spark, str(data_root / "sf0.01"))
+    res = load_direct(feed, Warehouse(spark, scratch_dir))
+    mart = build_risk_mart(res.star(), res.warehouse)
+    years = {int(p.rsplit("=", 1)[1]) for p in glob.glob(f"{scratch_dir}/{RISK_MART_TABLE}/inspection_year=*")}
+    assert years == {r[0] for r in mart.select("inspection_year").distinct().collect()}
+    recent = mart.where("inspection_year >= 2025")
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(inspection_year" in plan
