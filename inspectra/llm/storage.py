@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from inspectra.plans.warehouse import fresh_folder
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
+
+    What follows starts from that table: it is computed once however often it
+    is used, reads only the columns it needs, and survives lost executors.
+    """
+    folder = fresh_folder(df.sparkSession, "corpus")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
