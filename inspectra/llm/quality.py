@@ -19,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inspectra.llm.storage import stored
+
 SPACE = " \t\n\x0b\f\r"
-SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -31,50 +32,52 @@ def measure(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Words are runs of characters other than space and U+0009-U+000D.
     ``n_repeat_words`` counts the words lying in a three-word window that occurs
-    at least twice in the text. Windows are compared by 64-bit hash within one text.
+    at least twice in the text. Windows are compared by hash within one text.
     """
     texts = documents.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    split = texts.select(
+    parts = texts.select(
         id_col,
         "_text",
-        F.filter(F.split(F.btrim("_text", F.lit(SPACE)), SPACES), lambda w: w != "").alias("_words"),
+        F.split("_text", r"[\x20\x09-\x0D]").alias("_parts"),
         F.filter(F.split("_text", "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "").alias("_lines"),
     )
-    hashed = split.select(
+    split = parts.withColumn("_words", F.array_remove("_parts", ""))
+    ends = F.filter("_lines", lambda line: F.substring(F.rtrim(line), -3, 3).rlike(r"[^.!?][.!?][\"')]?$"))
+    measured = split.select(
         id_col,
         F.size("_words").cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        (F.length("_text") - F.size("_parts") + 1).cast("long").alias("word_chars"),  # all but the white space
         F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.regexp_count("_text", F.lit(r"\p{Lu}")).cast("long").alias("n_upper"),
         F.regexp_count("_text", F.lit("!!")).cast("long").alias("n_shouts"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("_lines", lambda line: line.rlike(r"[^.!?][.!?][\"')]?\s*$"))).cast("long").alias("n_sentence_lines"),
-        once(
-            "_words",
-            "w -> CASE WHEN size(w) < 3 THEN array() ELSE"
-            " transform(sequence(0, size(w) - 3), i -> xxhash64(w[i], w[i + 1], w[i + 2])) END",
-        ).alias("_windows"),
+        F.size(ends).cast("long").alias("n_sentence_lines"),
+        once("_words", repeated_starts()).alias("_starts"),
     )
-    # Sorting (hash, position) puts equal windows side by side; texts without any skip it.
-    ordered = hashed.withColumn(
-        "_ordered",
-        F.expr(
-            "CASE WHEN size(array_distinct(_windows)) < size(_windows)"
-            " THEN sort_array(transform(_windows, (h, i) -> struct(h, i))) END"
-        ),
+    covered = F.expr(
+        "aggregate(_starts, struct(0L AS n, -3 AS last),"
+        " (a, i) -> struct(a.n + least(3, i - a.last) AS n, i AS last), a -> a.n)"
     )
-    starts = once(
-        "_ordered",
-        "o -> sort_array(transform(filter(o, (w, i) ->"
-        " (i > 0 AND w.h = o[i - 1].h) OR (i < size(o) - 1 AND w.h = o[i + 1].h)), w -> w.i))",
+    return measured.withColumn("n_repeat_words", covered).drop("_starts")
+
+
+def repeated_starts() -> str:
+    """SQL lambda from the words of a text to the sorted starts of its repeated three-word windows.
+
+    Each window becomes one number: its hash, with the lowest bits, as many as
+    positions need, replaced by its position. Sorted, equal windows are neighbours.
+    """
+    packed = (
+        "transform(sequence(0, size(w) - 3), i ->"
+        " shiftleft(shiftright(xxhash64(w[i], w[i + 1], w[i + 2]), b), b) + i)"
     )
-    covered = F.expr(
-        "coalesce(aggregate(_starts, struct(0L AS n, -3 AS last),"
-        " (a, i) -> struct(a.n + least(3, i - a.last) AS n, i AS last), a -> a.n), 0L)"
+    equal = (
+        "(x, i) -> (i > 0 AND shiftright(x, b) = shiftright(s[i - 1], b))"
+        " OR (i < size(s) - 1 AND shiftright(x, b) = shiftright(s[i + 1], b))"
     )
-    repeated = ordered.withColumn("_starts", starts).withColumn("n_repeat_words", covered)
-    return repeated.drop("_windows", "_ordered", "_starts")
+    starts = f"transform(array(sort_array({packed})), s -> transform(filter(s, {equal}), x -> int(x & (shiftleft(1L, b) - 1))))[0]"
+    return f"w -> CASE WHEN size(w) < 3 THEN array() ELSE transform(array(length(bin(size(w)))), b -> sort_array({starts}))[0] END"
 
 
 def once(value: str, function: str) -> Column:
@@ -108,7 +111,7 @@ def rule_votes() -> dict[str, Column]:
         "shouting": bad(10 * F.col("n_shouts") > words),
         "word_length": bad((F.col("word_chars") < 2 * words) | (F.col("word_chars") > 15 * words)),
         "prose": F.when((2 * sentences >= lines) & (50 * F.col("n_symbols") <= words), GOOD)
-        .when(10 * sentences < lines, BAD)
+        .when((lines >= 4) & (10 * sentences < lines), BAD)
         .otherwise(ABSTAIN),
     }
 
@@ -157,7 +160,8 @@ def estimate(votes: DataFrame, rules: list[str], prior: float = 0.5, rounds: int
 def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """Measures, ``base_failed``, every rule's vote, ``quality`` and the verdict ``kept`` for each document."""
     rules = rule_votes()
-    judged = measure(documents, id_col, text_col).withColumn("base_failed", base_failed())
+    # The measures are stored because both the estimate and the verdict need them.
+    judged = stored(measure(documents, id_col, text_col)).withColumn("base_failed", base_failed())
     voted = judged.withColumns({f"vote_{name}": vote for name, vote in rules.items()})
     model = estimate(voted, list(rules))
     quality = voted.withColumn("quality", model.probability())
