@@ -29,9 +29,9 @@ from inspectra.llm.packing import SPACE
 
 #: Distinct words merged over one index, and words remembered with their ids.
 BLOCK = 250_000
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: Characters of text encoded before their results are handed on.
-HANDED_ON = 16_000_000
+HANDED_ON = 8_000_000
 
 #: A word with the space before it, or white space; what the finer pattern finds never crosses these.
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
