@@ -25,12 +25,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inspectra.llm.packing import SPACE
+from inspectra.llm.packing import SPACE, small_parts
 
 #: Distinct words merged over one index, and words remembered with their ids.
 BLOCK = 250_000
 REMEMBERED = 600_000
-#: Characters of text encoded before their results are handed on.
+#: Bytes of text encoded before their results are handed on.
 HANDED_ON = 8_000_000
 
 #: A word with the space before it, or white space; what the finer pattern finds never crosses these.
@@ -181,19 +181,13 @@ def encode_and_decode(documents: DataFrame, tokenizer_file: str, id_col: str = "
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_for(tokenizer_file)
-        for batch in batches:
-            sizes = np.cumsum([len(text.as_buffer()) if text.is_valid else 0 for text in batch.column(1)])
-            cuts = np.flatnonzero(np.diff(sizes // HANDED_ON, prepend=0)) + 1
-            for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
-                part = batch.slice(start, end - start)
-                if not part.num_rows:
-                    continue
-                encoded = codec.encode(part.column(1).to_pylist())
-                offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(offsets, np.concatenate(encoded).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), ids, pa.array([codec.decode(found) for found in encoded], pa.string())], names=["_id", "ids", "decoded"]
-                )
+        for part in small_parts(batches, HANDED_ON):
+            encoded = codec.encode(part.column(1).to_pylist())
+            offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(offsets, np.concatenate(encoded).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), ids, pa.array([codec.decode(found) for found in encoded], pa.string())], names=["_id", "ids", "decoded"]
+            )
 
     texts = documents.select(F.col(id_col).cast("long"), F.col(text_col))
     return texts.mapInArrow(convert, "_id long, ids array<int>, decoded string").withColumnRenamed("_id", id_col)

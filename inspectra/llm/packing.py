@@ -15,6 +15,7 @@ Only the id and text columns are read.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,28 +35,40 @@ CONTROLS = re.compile("[\x1c-\x1f]")
 #: Documents packed together, and words remembered with their ids.
 GROUP = 16_384
 REMEMBERED = 1_000_000
+#: Bytes of text encoded together.
+HANDED_ON = 8_000_000
 
 
 class WordEncoder:
     """Ids of texts for a tokenizer that drops white space, so each word's ids do not depend on its neighbours."""
 
     def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._ids: dict[str, np.ndarray] = {}
 
-    def encode(self, text: str | None) -> np.ndarray:
-        if not text:
-            return np.empty(0, dtype=np.uint32)
-        words = WHITE_SPACE.split(text) if CONTROLS.search(text) else text.split()
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        texts = [text or "" for text in texts]
+        split = [[w for w in WHITE_SPACE.split(text) if w] if CONTROLS.search(text) else text.split() for text in texts]
         if len(self._ids) > REMEMBERED:
             self._ids.clear()
         known = self._ids
-        new = [w for w in dict.fromkeys(words) if w not in known]
+        new = [word for word in set().union(*split) if word not in known]
         for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             known[word] = np.array(encoding.ids, dtype=np.uint32).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.uint32)
+        return [np.frombuffer(b"".join([known[word] for word in words]), dtype=np.uint32) for words in split]
+
+
+def small_parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about ``size`` bytes of text (second column), or one longer text."""
+    for batch in batches:
+        sizes = np.cumsum([len(text.as_buffer()) if text.is_valid else 0 for text in batch.column(1)])
+        cuts = [0, *(np.flatnonzero(np.diff(sizes // size)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            if start < end:
+                yield batch.slice(start, end - start)
 
 
 @lru_cache(maxsize=1)
@@ -143,10 +156,10 @@ def pack_documents(
             sequence += 1 + max((window for window, _ in spots), default=-1)
             rest.clear()
 
-        for batch in batches:
+        for part in small_parts(batches, HANDED_ON):
             full = []
-            for number, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoder.encode(text.as_py()), np.uint32(end_id)).astype("<u4")
+            for number, encoded in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
+                ids = np.append(encoded, np.uint32(end_id)).astype("<u4")
                 whole = len(ids) // sequence_length * sequence_length
                 for start in range(0, whole, sequence_length):
                     full.append((number, start, sequence_length, ids[start : start + sequence_length].tobytes(), len(ids), sequence, 0))
