@@ -15,11 +15,19 @@ from inspectra.llm.queries import NEAR_DUPLICATES, documents, tokenizer_path
 from inspectra.llm.storage import stored
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in a known language and correct their label; text without letters goes."""
     model = languages.learn_languages(docs)
-    found = docs.withColumn("_found", languages.identify_languages(docs, model))
-    return found.where(F.col("_found.lang_pred") != "und").withColumn("lang", F.col("_found.lang_pred")).drop("_found")
+    found = unused(docs, "found")
+    known = docs.withColumn(found, languages.identify_languages(docs, model)).where(F.col(found)["lang_pred"] != "und")
+    return known.withColumn("lang", F.col(found)["lang_pred"]).drop(found)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,8 +48,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     forest = secret_scan.train_forest(secret_scan.labelled_findings(spark))
     found = stored(secret_scan.scan_secrets(docs, forest))
     # A document's credentials are bounded by the length of its text.
-    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("_spans"))
-    cleaned = docs.join(spans, "doc_id", "left").withColumn("text", secret_scan.masked(F.col("text"), F.col("_spans")))
+    spans = unused(docs, "spans")
+    by_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias(spans))
+    cleaned = docs.join(by_document, "doc_id", "left").withColumn("text", secret_scan.masked(F.col("text"), F.col(spans)))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -163,4 +163,5 @@ def masked(text: Column, spans: Column, mask: str = "<SECRET>") -> Column:
             out.append("".join(parts) + whole[at:])
         return pa.array(out, pa.string())
 
-    return F.when(spans.isNull(), text).otherwise(cut(text, F.coalesce(spans, F.array().cast("array<struct<start: long, length: long>>"))))
+    # Python sees every row, also those that keep their text.
+    return F.when(spans.isNull(), text).otherwise(cut(F.coalesce(text, F.lit("")), F.coalesce(spans, F.array().cast("array<struct<start: long, length: long>>"))))
