@@ -119,6 +119,10 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
+    # A column that the order already holds is read back from there, not carried twice.
+    held = {o: f"_o{i}" for i, o in enumerate(order) if isinstance(o, str) and o in rest}
+    result = [f"_first.`{held.get(c, c)}` AS `{c}`" for c in rest]
+    rest = [c for c in rest if c not in held]
     if all(isinstance(o, str) for o in order):
         fields = [f"{o} AS _o{i}" for i, o in enumerate(order)] + [f"`{c}` AS `{c}`" for c in rest]
         packed = F.expr(f"min(named_struct({', '.join(_named(f) for f in fields)})) AS _first")
@@ -128,7 +132,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
             *[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
             *[F.col(c).alias(c) for c in rest],
         )).alias("_first")
-    return df.groupBy(*keys).agg(packed).selectExpr(*keys, *[f"_first.`{c}` AS `{c}`" for c in rest])
+    return df.groupBy(*keys).agg(packed).selectExpr(*keys, *result)
 
 
 def _named(field: str) -> str:
@@ -150,9 +154,20 @@ def first_record_per_id(valid: DataFrame, per_batch: bool = False) -> DataFrame:
     return first_per_key(valid, ["_id"], ["batch_id", "fetched_at", *raw])
 
 
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def number_sql(x: str) -> str:
+    """The double that a plain decimal text stands for. A cast alone also takes ``41.8d`` and ``0x1p3``."""
+    return f"CASE WHEN {strip_sql(x)} RLIKE '{NUMBER}' THEN try_cast({strip_sql(x)} AS DOUBLE) END"
+
+
+def number(c: Column) -> Column:
+    return F.when(strip(c).rlike(NUMBER), strip(c).try_cast("double"))
+
+
 def checked_coordinates_sql(lat: str, lon: str) -> tuple[str, str]:
-    la = f"try_cast({strip_sql(lat)} AS DOUBLE)"
-    lo = f"try_cast({strip_sql(lon)} AS DOUBLE)"
+    la, lo = number_sql(lat), number_sql(lon)
     ok = f"({la} BETWEEN {LAT_RANGE[0]} AND {LAT_RANGE[1]} AND {lo} BETWEEN {LON_RANGE[0]} AND {LON_RANGE[1]})"
     return (f"CASE WHEN {ok} THEN CAST({la} AS DECIMAL(9,6)) END",
             f"CASE WHEN {ok} THEN CAST({lo} AS DECIMAL(9,6)) END")
@@ -163,8 +178,7 @@ def checked_coordinates(lat: ColumnOrSql, lon: ColumnOrSql) -> tuple[Column, Col
     if isinstance(lat, str) and isinstance(lon, str):
         a, b = checked_coordinates_sql(lat, lon)
         return F.expr(a), F.expr(b)
-    la = strip(lat).try_cast("double")
-    lo = strip(lon).try_cast("double")
+    la, lo = number(lat), number(lon)
     ok = la.between(*LAT_RANGE) & lo.between(*LON_RANGE)
     return (
         F.when(ok, la.cast("decimal(9,6)")),

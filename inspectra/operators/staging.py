@@ -36,8 +36,7 @@ def _cut(c: Column, width: int) -> Column:
 def staged_coordinates(lat: Column, lon: Column) -> tuple[Column, Column]:
     """A missing coordinate is null alone; if a present one is not a number,
     both are null; values round half up to 6 places."""
-    la_num = strip(lat).try_cast("double")
-    lo_num = strip(lon).try_cast("double")
+    la_num, lo_num = cleansing.number(lat), cleansing.number(lon)
     bad = (~is_missing(lat) & la_num.isNull()) | (~is_missing(lon) & lo_num.isNull())
 
     def typed(c: Column, num: Column) -> Column:

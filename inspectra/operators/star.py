@@ -228,9 +228,13 @@ def direct_star(raw: DataFrame) -> Star:
 def first_batch_facts(per_batch: DataFrame) -> DataFrame:
     """Facts of each inspection's first batch. Fact columns (with tier counts)
     are computed before choosing the batch, so the shuffle that chooses it
-    carries compact fact rows rather than the violation text."""
+    carries compact fact rows rather than the violation text. Each column is
+    chosen on its own (an id has one row per batch), so a query that uses no
+    tier counts never parses violations."""
     facts = fact_inspections(per_batch, extra=["batch_id"])
-    return first_batch(facts, ["inspection_id"]).drop("batch_id")
+    columns = [c for c in facts.columns if c not in ("inspection_id", "batch_id")]
+    chosen = facts.groupBy("inspection_id").agg(*[F.min_by(c, "batch_id").alias(c) for c in columns])
+    return chosen.select(*[c for c in facts.columns if c != "batch_id"])
 
 
 def violations_first_nonempty_batch(per_batch: DataFrame) -> DataFrame:

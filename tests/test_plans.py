@@ -71,3 +71,8 @@ def test_hot_id_is_combined_before_the_shuffle(spark):
     assert len(rows) == 501
     hot = [r for r in rows if r._id == 777][0]
     assert hot.fetched_at.second == 0
+
+
+@pytest.mark.parametrize("name", ["monthly_seasonality", "latest_visit", "overdue_inspections"])
+def test_queries_without_violations_do_not_parse_them(spark, data_root, name):
+    assert "Comments:" not in plan_of(getattr(catalog, name)(spark, str(data_root / "sf0.001")))

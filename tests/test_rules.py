@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import python_model as M
 from inspectra.functions import rules
 from inspectra.functions.text import clean_text, title_case
-from inspectra.operators import cleansing, violations
+from inspectra.operators import cleansing, staging, violations
 
 
 def one_col(spark, values, expr, as_sql=True):
@@ -64,6 +64,14 @@ def test_coordinates(spark):
     assert str(got[4][0]) == "41.919201"
 
 
+@pytest.mark.parametrize("text", ["41.8d", "41.8f", "0x1p3"])
+def test_number_suffixes_are_no_coordinates(spark, text):
+    df = spark.createDataFrame([(text, "-87.6")], "a string, b string")
+    for pair in (cleansing.checked_coordinates("a", "b"), cleansing.checked_coordinates(F.col("a"), F.col("b")),
+                 staging.staged_coordinates(F.col("a"), F.col("b"))):
+        assert tuple(df.select(*pair).first()) == (None, None)
+
+
 @pytest.mark.parametrize("fn,cases", [
     (rules.classify_facility, {"grocery/restaurant": "Restaurant", "Mobile Bakery": "Bakery",
                                "Barber Shop": "Bar / Tavern", "Pop-Up": "Other / General Food Service",
