@@ -17,11 +17,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +31,15 @@ from tokenizers import Tokenizer
 
 #: Unicode white space, spelled out because Python's \s also has U+001C to U+001F.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WHITE_SPACE = re.compile(f"[{SPACE}]+")
-#: Separators of str.split() that are no white space here.
-CONTROLS = re.compile("[\x1c-\x1f]")
+#: Arrow splits words at these too, though they are no white space here.
+CONTROLS = r"[\x1c-\x1f]"
+#: What the vocabulary's last token of each word ends with.
+WORD_END = "</w>"
+#: Letters that normalisation leaves alone and that have one lower-case letter each, then punctuation.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿЁА-яё]+)([.,;:!?]*)")
 #: Documents packed together, and words remembered with their ids.
 GROUP = 16_384
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 #: Bytes of text encoded together.
 HANDED_ON = 8_000_000
 
@@ -47,18 +52,57 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids: dict[str, np.ndarray] = {}
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._ends = np.zeros(1 + max(vocabulary.values()), dtype=bool)
+        self._ends[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self._ids: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        texts = [text or "" for text in texts]
-        split = [[w for w in WHITE_SPACE.split(text) if w] if CONTROLS.search(text) else text.split() for text in texts]
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words. Those of plain letters, less their punctuation and capitals, go as one text, cut at word ends."""
+        known = self._ids
+        plain = {word: (found[1].lower(), found[2]) for word in words if (found := PLAIN.fullmatch(word))}
+        stems = [stem for stem in {stem for stem, _ in plain.values()} if stem not in known]
+        joined = [" ".join(stems[start : start + 10_000]) for start in range(0, len(stems), 10_000)]
+        encoded = self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        numbers = np.concatenate([np.empty(0, dtype=np.uint32), *(np.array(e.ids, dtype=np.uint32) for e in encoded)])
+        flat, cuts = numbers.tobytes(), [0, *(4 * (np.flatnonzero(self._ends[numbers]) + 1)).tolist()]
+        known.update((stem, flat[start:end]) for stem, start, end in zip(stems, cuts[:-1], cuts[1:], strict=True))
+        others = [*{tail for _, tail in plain.values()}, *(word for word in words if word not in plain)]
+        for word, encoding in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[word] = array("I", encoding.ids).tobytes()
+        for word, (stem, tail) in plain.items():
+            if word != stem:
+                known[word] = known[stem] + known[tail] if tail else known[stem]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word (unsigned 32-bit); only words not met before are encoded."""
         if len(self._ids) > REMEMBERED:
             self._ids.clear()
         known = self._ids
-        new = [word for word in set().union(*split) if word not in known]
-        for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(encoding.ids, dtype=np.uint32).tobytes()
-        return [np.frombuffer(b"".join([known[word] for word in words]), dtype=np.uint32) for words in split]
+        self._learn([word for word in words if word not in known])
+        return [known[word] for word in words]
+
+    def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
+        texts = pc.fill_null(texts, "")
+        # Texts with such controls are rare and encoded whole.
+        odd = pc.match_substring_regex(texts, CONTROLS)
+        split = pc.utf8_split_whitespace(pc.if_else(odd, "", texts))
+        words = split.flatten().dictionary_encode()
+        ids = self._word_ids(words.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), dtype=np.uint32)
+
+        # Each word's ids are a run of ``flat``; line the runs up in the order of the texts.
+        word = words.indices.to_numpy()
+        lengths = sizes[word]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        places = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], lengths)
+        places += np.arange(ends[-1])
+        bounds = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        encoded = np.split(flat[places], bounds[1:-1]) if len(texts) else []
+        for row in np.flatnonzero(odd.to_numpy(zero_copy_only=False)):
+            encoded[row] = np.array(self._tokenizer.encode(texts[int(row)].as_py(), add_special_tokens=False).ids, dtype=np.uint32)
+        return encoded
 
 
 def small_parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -158,7 +202,7 @@ def pack_documents(
 
         for part in small_parts(batches, HANDED_ON):
             full = []
-            for number, encoded in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
+            for number, encoded in zip(part.column(0).to_pylist(), encoder.encode(part.column(1)), strict=True):
                 ids = np.append(encoded, np.uint32(end_id)).astype("<u4")
                 whole = len(ids) // sequence_length * sequence_length
                 for start in range(0, whole, sequence_length):

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -65,8 +66,10 @@ def test_documents_survive_the_round_trip(documents, no_documents, odd_texts):
 
 def test_word_cache_changes_no_token(strange_texts):
     published, encoder = Tokenizer.from_file(WORD_BPE), packing.WordEncoder(WORD_BPE)
-    for text, ids in zip(strange_texts, encoder.encode(strange_texts), strict=True):
-        assert ids.tolist() == published.encode(text, add_special_tokens=False).ids
+    letters = [f"{chr(n)} a{chr(n)}B. {chr(n)}!?" for n in range(1, 0x500)]
+    for texts in (strange_texts, letters, ["Hello, hello. HELLO!! <|ENDOFTEXT|>"], []):
+        for text, ids in zip(texts, encoder.encode(pa.array(texts, pa.string())), strict=True):
+            assert ids.tolist() == published.encode(text or "", add_special_tokens=False).ids
 
 
 def test_best_fit_takes_the_tightest_window():
