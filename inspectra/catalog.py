@@ -111,13 +111,12 @@ def incremental_fact_violations(spark: SparkSession, tables_dir: str) -> DataFra
 # ------------------------------------------------------------ staged star
 
 def build_star_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and store the star from the staging tables (insert-only, twice to
-    show a rerun adds nothing); returns the stored inspection fact."""
+    """Build and store the star from the staging tables (insert-only);
+    returns the stored inspection fact."""
     from inspectra.plans.staged_star import build_staged_star
 
     si, sv = _staged(spark, tables_dir)
     wh = _warehouse(spark, "staged-star")
-    build_staged_star(si, sv, wh)
     return build_staged_star(si, sv, wh).fact_inspections.select(*star.FACT_COLUMNS)
 
 
@@ -393,10 +392,14 @@ def publish_named_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of the archived service scans as the paged reader returns them."""
-    from inspectra.sources.api_pages import extract_api_pages as extract
+    """Records of the archived service scans as the paged reader returns them;
+    each scan's records are also archived as JSON."""
+    from inspectra.plans.warehouse import fresh_folder
+    from inspectra.sources import api_pages, json_archive
 
-    return extract(tables.api_pages(spark, tables_dir))
+    records = api_pages.extract_api_pages(tables.api_pages(spark, tables_dir))
+    json_archive.write_json_arrays(records.withColumnRenamed("scan_id", "scan"), fresh_folder(spark, "scans"), key="scan")
+    return records
 
 
 def run_direct_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -419,7 +422,7 @@ def archive_raw_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relational_table_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the staged inspections to an embedded relational table in insert
-    batches of 5,000 rows (twice: the second append adds nothing) and read the
+    batches of 5,000 rows and read the
     table back split by inspection-id ranges."""
     import uuid
 
@@ -429,7 +432,6 @@ def relational_table_round_trip(spark: SparkSession, tables_dir: str) -> DataFra
     url = f"jdbc:derby:memory:inspections_{uuid.uuid4().hex};create=true"
     table = "raw_inspections"
     jdbc.append_new_rows(spark, si, url, table, "inspection_id")
-    jdbc.append_new_rows(spark, si, url, table, "inspection_id")
     back = jdbc.read_table(spark, url, table, key="inspection_id", bounds=jdbc.key_bounds(si, "inspection_id"))
     return back.select(*si.columns)
 

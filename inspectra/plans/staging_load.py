@@ -11,7 +11,7 @@ anti-joined by inspection id), so nothing is lost or doubled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inspectra.operators import cleansing, staging
@@ -19,8 +19,17 @@ from inspectra.operators.violations import ENTRY_FIELDS, explode_staged
 from inspectra.plans.warehouse import Warehouse
 
 # Violation ids: inspection id times this factor plus the entry position, so ids
-# rise with the entry order inside an inspection.
+# rise with the entry order inside an inspection. The load fails on an inspection
+# with an id or a number of entries too large for that.
 VIOLATION_ID_FACTOR = 1_000_000
+LARGEST_INSPECTION_ID = (2**63 - 1) // VIOLATION_ID_FACTOR - 1
+
+
+def violation_id(inspection_id: Column, entry_position: Column) -> Column:
+    fits = F.abs(inspection_id).between(0, LARGEST_INSPECTION_ID) & (entry_position < VIOLATION_ID_FACTOR)
+    number = F.try_add(F.try_multiply(inspection_id, F.lit(VIOLATION_ID_FACTOR)), entry_position.cast("bigint"))
+    message = F.concat(F.lit("no violation id for entry "), entry_position, F.lit(" of inspection "), inspection_id)
+    return F.when(fits, number).otherwise(F.raise_error(message).cast("bigint"))
 
 
 def load_staging(raw: DataFrame, wh: Warehouse) -> Warehouse:
@@ -38,10 +47,7 @@ def load_staging(raw: DataFrame, wh: Warehouse) -> Warehouse:
 
     v = explode_staged(new_ids.drop("inspection_id").withColumnRenamed("_id", "inspection_id"),
                        ["inspection_id", "batch_id"])
-    v = v.withColumn(
-        "violation_id",
-        F.try_add(F.try_multiply(F.col("inspection_id"), F.lit(VIOLATION_ID_FACTOR)), F.col("entry_position").cast("bigint")),
-    ).select("violation_id", "inspection_id", "entry_position", *ENTRY_FIELDS, "batch_id")
+    v = v.withColumn("violation_id", violation_id(F.col("inspection_id"), F.col("entry_position"))).select("violation_id", "inspection_id", "entry_position", *ENTRY_FIELDS, "batch_id")
     stored_v = wh.read("raw_violations", v.schema)
     wh.append("raw_violations", v.join(stored_v.select("inspection_id").distinct(), "inspection_id", "left_anti"))
 

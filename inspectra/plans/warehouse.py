@@ -14,6 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Reading fails with these when a table was never written, or only without rows.
+NO_ROWS_YET = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints; job outputs of the
@@ -40,8 +43,8 @@ class Warehouse:
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         try:
             return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as error:
+            if schema is None or error.getCondition() not in NO_ROWS_YET:
                 raise
             return self.spark.createDataFrame([], schema)
 

@@ -20,6 +20,8 @@ from pyspark.sql.types import ArrayType
 from inspectra.sources.tables import RAW_FIELDS, RAW_SCHEMA
 
 RECORD_ARRAY = ArrayType(RAW_SCHEMA)
+# A feed field whose value is a number. Quotes inside JSON text are escaped, so text never matches.
+NUMBER_FIELD = rf'"({"|".join(RAW_FIELDS)})"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 
 def scan_pages(pages: DataFrame) -> DataFrame:
@@ -51,15 +53,15 @@ def scan_pages(pages: DataFrame) -> DataFrame:
 def extract_api_pages(pages: DataFrame) -> DataFrame:
     """One row per record of a taken page, in scan order: scan_id,
     record_position (offset plus index in the page), the sixteen feed fields as
-    text, and scan_ok. JSON strings are kept exactly, integers keep their
-    digits, absent keys and JSON null give null, other keys are dropped."""
+    text, and scan_ok. JSON strings are kept exactly, numbers keep their
+    literal text, absent keys and JSON null give null, other keys are dropped."""
     meta = scan_pages(pages).where(F.col("taken") & (F.col("http_status") == 200))
     bodies = pages.select("scan_id", "page_no", "body").join(
         meta.select("scan_id", "page_no", "request_offset", "scan_ok"), ["scan_id", "page_no"]
     )
     recs = bodies.select(
         "scan_id", "request_offset", "scan_ok",
-        F.posexplode(F.from_json("body", RECORD_ARRAY)).alias("_i", "_r"),
+        F.posexplode(F.from_json(F.regexp_replace("body", NUMBER_FIELD, '"$1":"$2"'), RECORD_ARRAY)).alias("_i", "_r"),
     )
     return recs.select(
         "scan_id",

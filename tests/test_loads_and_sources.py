@@ -300,3 +300,56 @@ def test_stored_risk_mart_is_partitioned_by_year(spark, data_root, scratch_dir):
     recent = mart.where("inspection_year >= 2025")
     plan = recent._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(inspection_year" in plan
+
+
+def made_up_page(records: str) -> tuple:
+    """One full page of a scan, made up for the test."""
+    return (7, 0, 0, 1, None, 200, records)
+
+
+PAGE = "scan_id long, page_no int, request_offset long, request_limit int, record_limit int, http_status int, body string"
+
+
+def test_page_numbers_keep_their_text(spark):
+    body = r'''[{"inspection_id": 12, "latitude":41.80, "longitude" : -8.760E1, "zip": "060", "dba_name": "a \"latitude\": 1.50, b", "city": null}]'''
+    row = api_pages.extract_api_pages(spark.createDataFrame([made_up_page(body)], PAGE)).first()
+    assert (row.inspection_id, row.latitude, row.longitude, row.zip) == ("12", "41.80", "-8.760E1", "060")
+    assert row.dba_name == 'a "latitude": 1.50, b'
+    assert row.city is None
+
+
+def test_scan_record_with_a_bad_date_does_not_hide_a_good_one(spark):
+    from inspectra.plans.end_to_end import records_as_one_batch
+
+    body = """[{"inspection_id": "5", "inspection_date": "soon"}, {"inspection_id": "5", "inspection_date": "2020-01-02T00:00:00.000"},
+               {"inspection_id": "5", "inspection_date": "2020-01-03T00:00:00.000"}, {"inspection_id": "x"}]"""
+    batch = records_as_one_batch(api_pages.extract_api_pages(spark.createDataFrame([made_up_page(body)], PAGE)))
+    dates = {(r.inspection_id, r.inspection_date) for r in batch.collect()}
+    assert dates == {("5", "soon"), ("5", "2020-01-02T00:00:00.000"), ("x", None)}
+
+
+def test_violation_ids_that_do_not_fit_stop_the_load(spark):
+    from pyspark.sql import functions as F
+
+    from inspectra.plans.staging_load import violation_id
+
+    def number(inspection: int, entry: int) -> int:
+        rows = spark.createDataFrame([(inspection, entry)], "i long, e int")
+        return rows.select(violation_id(F.col("i"), F.col("e"))).first()[0]
+
+    assert number(12, 3) == 12_000_003
+    for inspection, entry in ((10**13, 1), (12, 1_000_000)):
+        with pytest.raises(Exception, match="no violation id"):
+            number(inspection, entry)
+
+
+def test_only_an_absent_table_reads_as_empty(spark, scratch_dir):
+    from pyspark.errors import AnalysisException
+
+    from inspectra.plans.warehouse import Warehouse
+
+    store = Warehouse(spark, scratch_dir)
+    schema = spark.range(1).schema
+    assert store.read("absent", schema).count() == 0
+    with pytest.raises(AnalysisException):
+        store.read("absent")
