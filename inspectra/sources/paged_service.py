@@ -8,9 +8,10 @@ all-text feed fields. ``total`` limits the scan (the last page is trimmed);
 without it the source first asks the service for its record count.
 
 A failed request raises inside its task, so Spark retries the page instead of
-silently returning a partial scan. ``max_partitions`` bounds how many pages are
-requested at once: pages are grouped into at most that many partitions, each
-fetching its pages in turn.
+silently returning a partial scan. So does a page with fewer records than asked
+for while the service counts more behind it, as when it caps its pages.
+``max_partitions`` bounds how many pages are requested at once: pages are
+grouped into at most that many partitions, each fetching its pages in turn.
 
 ``fetch(url, limit, offset) -> list[dict]`` and ``count(url) -> int`` are
 injectable; the defaults speak HTTP with a 30-second timeout. The class is
@@ -92,6 +93,8 @@ def service_source(fetch: Callable[[str, int, int], list[dict]] = http_fetch,
         def read(self, partition):
             for offset, limit in partition.pages:
                 records = fetch(self.url, limit, offset)
+                if len(records) < limit and offset + len(records) < (known := count(self.url)):
+                    raise OSError(f"page at offset {offset}: {len(records)} of {limit} records, though the service counts {known}")
                 for i, rec in enumerate(records[:limit]):
                     yield (offset + i, *[_text(rec.get(f)) for f in fields])
 

@@ -256,6 +256,14 @@ def test_paged_service_reads_every_page_in_parallel(spark, scratch_dir):
     with pytest.raises(Exception):
         paged_service.read_service(spark, path, total=10, page_size=5, fetch=failing, count=count).collect()
 
+    def capping(url, limit, offset):
+        return fetch(url, min(limit, 3), offset)
+
+    for total in (None, 10):
+        with pytest.raises(Exception, match="3 of 5 records"):
+            paged_service.read_service(spark, path, total=total, page_size=5, fetch=capping, count=count).collect()
+    assert paged_service.read_service(spark, path, total=40, page_size=5, fetch=fetch, count=count).count() == 23
+
 
 def test_rejects_are_rewritten_per_batch(spark, data_root, scratch_dir):
     from inspectra.operators import cleansing
