@@ -1,10 +1,11 @@
 """Licence statements in texts and the licence family that each one names.
 
-A text is read paragraph by paragraph (a line is one). Those with a legal cue
+A text is read line by line, and since notices are often wrapped, also in runs
+of neighbouring lines joined by a space. Those with a legal cue
 word go to a logistic regression over sparse word n-grams, trained on variations
 of published notices and on legal prose that grants nothing. Its probability is
 trusted only above a threshold calibrated on held-out variations, and only if
-the paragraph also holds most of one of the family's notices; a statement that
+the line or run also holds most of one of the family's notices; a statement that
 fails either test is ``unknown``: a licence may apply, but not a named one.
 
 Everything runs in built-in and MLlib expressions.
@@ -17,6 +18,7 @@ columns are read.
 from __future__ import annotations
 
 import random
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,7 +28,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CUE = r"(?i)\b(licen[cs]\w*|copyright\w*|spdx\w*|warrant(y|ies)|permission|redistribut\w*|public domain|all rights reserved)\b"
+from inspectra.llm.quality import once
+
+CUES = r"\b(licen[cs]\w*|copyright\w*|spdx\w*|warrant(y|ies)|permission|redistribut\w*|public\W+domain|all\W+rights\W+reserved)\b"
+CUE = f"(?i){CUES}"
+#: A cue that begins in the first of several lines.
+CUE_IN_FIRST_LINE = rf"(?i)\A[^\n]*{CUES}"
 
 #: Sentences by which published licences are stated, by family.
 NOTICES = {
@@ -77,6 +84,8 @@ OTHERS = [
     "They redistributed the land among the tenants",
 ]
 FAMILIES = [*NOTICES, UNKNOWN]
+#: Words of the longest notice.
+LONGEST = max(len(re.findall(r"[\w.-]+", s)) for sentences in NOTICES.values() for s in sentences)
 #: Distinct n-grams are hashed to so many model inputs.
 INPUTS = 1 << 13
 
@@ -92,7 +101,11 @@ def bigrams(tokens: str) -> Column:
 
 
 def with_ngrams(texts: DataFrame, text_col: str) -> DataFrame:
-    paired = texts.withColumn("_tokens", words(F.col(text_col))).withColumn("_pairs", bigrams("_tokens"))
+    return with_token_ngrams(texts.withColumn("_tokens", words(F.col(text_col))))
+
+
+def with_token_ngrams(texts: DataFrame) -> DataFrame:
+    paired = texts.withColumn("_pairs", bigrams("_tokens"))
     return paired.withColumn("_ngrams", F.concat("_tokens", "_pairs"))
 
 
@@ -132,21 +145,69 @@ def train_licences(spark: SparkSession, each: int = 24, precision: float = 0.99)
     return LicenceModel(fitted, threshold)
 
 
+def runs() -> str:
+    """SQL lambda from the lines of a text to every line and run of lines with a cue that a notice may fill.
+
+    Lines are structs of ``line``, ``statement`` and ``words``, none without words; ``cue`` is added. A notice that
+    reaches from the first line of a run to its last holds all words between, which bounds the run.
+    """
+    cue = f"array_join(transform(slice(w, i + 1, 3), x -> x.statement), '\\n') RLIKE r'{CUE_IN_FIRST_LINE}'"
+    marked = f"transform(w, (l, i) -> struct(l.line, l.statement, l.words, {cue} AS cue))"
+    between = "aggregate(slice(m, i + 2, greatest(j - i - 2, 0)), 0, (n, x) -> n + size(x.words))"
+    ends = f"filter(sequence(i + 1, least(i + {LONGEST}, size(m))), j -> exists(slice(m, i + 1, j - i), x -> x.cue) AND {between} <= {LONGEST - 2})"
+    return f"w -> transform(array({marked}), m -> flatten(transform(m, (l, i) -> transform({ends}, j -> slice(m, i + 1, j - i)))))[0]"
+
+
+def candidates(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per line or run of lines with a cue: ``_text`` numbers the text, ``_cues`` are the lines in which cues begin."""
+    lines = F.transform(F.split(F.col(text_col), "\n"), lambda s, i: F.struct(i.alias("line"), s.alias("statement"), words(s).alias("words")))
+    texts = documents.where(F.col(text_col).rlike(CUE)).select(
+        F.col(id_col), F.monotonically_increasing_id().alias("_text"), F.filter(lines, lambda line: F.size(line["words"]) > 0).alias("_lines")
+    )
+    found = texts.select(id_col, "_text", F.explode(once("_lines", runs())).alias("_run"))
+    # Of the outer lines of a run only the words next to the others can belong to the same notice.
+    near = (
+        "flatten(transform(_run, (l, i) -> CASE WHEN size(_run) = 1 THEN l.words"
+        f" WHEN i = 0 THEN slice(l.words, -least({LONGEST}, size(l.words)), {LONGEST}) ELSE slice(l.words, 1, {LONGEST}) END))"
+    )
+    return found.select(
+        id_col,
+        "_text",
+        F.col("_run")[0]["line"].alias("line"),
+        F.array_join("_run.statement", " ").alias("statement"),
+        F.size("_run").alias("_size"),
+        F.expr("transform(filter(_run, l -> l.cue), l -> l.line)").alias("_cues"),
+        F.expr(near).alias("_tokens"),
+        F.least(F.size(F.col("_run")[0]["words"]), F.lit(LONGEST)).alias("_first"),
+        F.least(F.size(F.element_at("_run", -1)["words"]), F.lit(LONGEST)).alias("_last"),
+    ).where(F.col("statement").rlike(CUE))
+
+
 def scan_licences(documents: DataFrame, model: LicenceModel, similarity: float = 0.6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per statement: the document's id, its ``line`` (from 0) and ``statement``, the ``family``, its
-    ``probability``, and ``similarity``, the share of the nearest notice's word pairs that it holds."""
+    """One row per statement: the document's id, its first ``line`` (from 0) and ``statement`` (wrapped lines joined by
+    a space), the ``family``, its ``probability``, and ``similarity``, the share of the nearest notice's word pairs that
+    it holds. Each line with a cue is in the statement that names a family best, or else stands alone as ``unknown``."""
     spark = documents.sparkSession
-    lines = documents.select(F.col(id_col), F.posexplode(F.split(F.col(text_col), "\n")).alias("line", "statement"))
-    judged = model.classifier.transform(with_ngrams(lines.where(F.col("statement").rlike(CUE)), "statement"))
-    guessed = judged.select(
-        id_col, "line", "statement", F.col("_pairs"), F.col("prediction").cast("int").alias("_guess"), F.array_max(vector_to_array("probability")).alias("probability")
+    judged = model.classifier.transform(with_token_ngrams(candidates(documents, id_col, text_col)))
+    rest = judged.withColumn("_after", F.expr("slice(_tokens, _first + 1, size(_tokens))")).withColumn("_before", F.expr("slice(_tokens, 1, greatest(size(_tokens) - _last, 0))"))
+    guessed = rest.select(
+        id_col, "_text", "line", "statement", "_size", "_cues", "_first", "_last", "_pairs",
+        bigrams("_after").alias("_after"), bigrams("_before").alias("_before"),
+        F.col("prediction").cast("int").alias("_guess"), F.array_max(vector_to_array("probability")).alias("probability"),
     )
     notices = spark.createDataFrame([(n, s) for n, f in enumerate(NOTICES) for s in NOTICES[f]], "_guess int, notice string")
     families = with_ngrams(notices, "notice").groupBy("_guess").agg(F.collect_list("_pairs").alias("_notices"))
-    compared = guessed.join(F.broadcast(families), "_guess", "left").withColumn(
-        "similarity",
-        F.coalesce(F.expr("array_max(transform(_notices, n -> size(array_intersect(n, _pairs)) / size(n)))"), F.lit(0.0)),
+    # A run is one statement only if its first and last line each add to what it holds of the notice.
+    gains = " AND ".join(
+        f"size(array_intersect(n, _pairs)) - size(array_intersect(n, {others})) >= least(size(n) / 10, {own} / 2)" for others, own in (("_after", "_first"), ("_before", "_last"))
     )
+    held = f"array_max(transform(filter(_notices, n -> _size = 1 OR ({gains})), n -> size(array_intersect(n, _pairs)) / size(n)))"
+    compared = guessed.join(F.broadcast(families), "_guess", "left").withColumn("similarity", F.coalesce(F.expr(held), F.lit(0.0)))
     sure = (F.col("probability") >= model.threshold) & (F.col("similarity") >= similarity)
     names = F.array(*[F.lit(f) for f in FAMILIES])
-    return compared.select(id_col, "line", "statement", F.when(sure, names[F.col("_guess")]).otherwise(UNKNOWN).alias("family"), "probability", "similarity")
+    named = compared.withColumn("family", F.when(sure, names[F.col("_guess")]).otherwise(UNKNOWN))
+    found = F.struct(id_col, "line", "statement", "family", "probability", "similarity", "_size")
+    order = F.struct(sure, F.when(sure, F.col("similarity")).otherwise(0.0), -F.col("_size"), "line")
+    best = named.select("_text", F.explode("_cues").alias("_cue"), found.alias("_found"), order.alias("_order"))
+    chosen = best.groupBy("_text", "_cue").agg(F.max_by("_found", "_order").alias("_found")).select("_text", "_found.*")
+    return chosen.dropDuplicates(["_text", "line", "_size"]).drop("_text", "_size")
