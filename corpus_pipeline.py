@@ -22,6 +22,12 @@ def unused(docs: DataFrame, name: str) -> str:
     return name
 
 
+def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, stored with a unique number in every row, and the name of that column: ids may be null or repeated."""
+    key = unused(docs, "row")
+    return stored(docs.withColumn(key, F.monotonically_increasing_id())), key
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in a known language and correct their label; text without letters goes."""
     model = languages.learn_languages(docs)
@@ -32,25 +38,31 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that are probably good."""
-    verdicts = stored(quality.judge(docs).where("NOT kept").select("doc_id"))
-    return docs.join(verdicts, "doc_id", "left_anti")
+    rows, key = keyed(docs)
+    verdicts = stored(quality.judge(rows, id_col=key).where("NOT kept").select(key))
+    return rows.join(verdicts, key, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, **NEAR_DUPLICATES)
-    copies = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti")
+    rows, key = keyed(docs)
+    place = unused(rows, "place")
+    # Rows without an id come last, equal ids in the order of the rows.
+    placed = rows.withColumn(place, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(key).alias("row")))
+    groups = simhash.near_duplicates(placed, **NEAR_DUPLICATES, id_col=place)
+    copies = stored(groups.where(F.col(place)["row"] != F.col("component_id")["row"]).select(F.col(place)["row"].alias(key)))
+    return rows.join(copies, key, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace every credential in the texts; no document goes."""
     forest = secret_scan.train_forest(secret_scan.labelled_findings(spark))
-    found = stored(secret_scan.scan_secrets(docs, forest))
+    rows, key = keyed(docs)
+    found = stored(secret_scan.scan_secrets(rows, forest, id_col=key))
     # A document's credentials are bounded by the length of its text.
-    spans = unused(docs, "spans")
-    by_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias(spans))
-    cleaned = docs.join(by_document, "doc_id", "left").withColumn("text", secret_scan.masked(F.col("text"), F.col(spans)))
+    spans = unused(rows, "spans")
+    by_document = found.groupBy(key).agg(F.collect_list(F.struct("start", "length")).alias(spans))
+    cleaned = rows.join(by_document, key, "left").withColumn("text", secret_scan.masked(F.col("text"), F.col(spans)))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
