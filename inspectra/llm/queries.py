@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inspectra.llm import bpe, languages, licences, packing, quality, secret_scan, sharding, simhash, vector_search
+from inspectra.llm import bpe, languages, licences, packing, quality, secret_scan, sharding, simhash, token_counts, vector_search
 from inspectra.sources.tables import read_table
 
 SHARDS = 40
 NEAR_DUPLICATES = {"shingle_words": 4, "radius": 4}
+CONTEXT_TOKENS = 1024
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -90,3 +91,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def token_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of ``CONTEXT_TOKENS``."""
+    counts = token_counts.count_tokens(documents(spark, tables_dir), tokenizer_path("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
