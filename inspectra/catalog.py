@@ -467,3 +467,54 @@ def failed_api_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     from inspectra.sources.api_pages import failed_scans
 
     return failed_scans(tables.api_pages(spark, tables_dir))
+
+
+# ------------------------------------------------------------ histories and businesses
+
+def skewed_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History features of every inspection in the event feed, where one vendor holds a third of the visits."""
+    return features.inspection_history(cleansing.single_batch_feed(tables.event_feed_records(spark, tables_dir)))
+
+
+def failure_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every failed inspection, the next visit that passed and how long it took."""
+    from inspectra.operators import followup
+
+    return followup.failure_followup(_direct_star(spark, tables_dir))
+
+
+def violation_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per violation code, how often an establishment's next inspection cites it again."""
+    from inspectra.operators import followup
+
+    return followup.violation_recurrence(_direct_star(spark, tables_dir))
+
+
+def dim_establishment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every inspection's establishment version and the versioned dimension; returns the dimension."""
+    from inspectra.operators import establishment_versions as versions
+
+    wh = _warehouse(spark, "establishment-history")
+    wh.overwrite("inspection_versions", versions.inspection_versions(_single_batch(spark, tables_dir)))
+    wh.overwrite("dim_establishment_history", versions.establishment_history(wh.read("inspection_versions")))
+    return wh.read("dim_establishment_history")
+
+
+def resolve_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Join inspections of one business under several licenses or names; stores the business of each inspection."""
+    from inspectra.operators import businesses
+
+    wh = _warehouse(spark, "businesses")
+    wh.overwrite("inspections", _single_batch(spark, tables_dir).select("inspection_id", *businesses.PLACE, "inspection_date", "is_failure"))
+    inspections = wh.read("inspections")
+    of_places = businesses.business_places(inspections)
+    wh.overwrite("business_inspections", businesses.business_of_inspections(inspections, of_places))
+    return businesses.businesses(of_places)
+
+
+def merge_corrected_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the feed so that the newest record of each inspection replaces older ones; returns the stored inspections."""
+    from inspectra.plans import corrective_load
+
+    merged = corrective_load.merge_corrections(_feed(spark, tables_dir), _warehouse(spark, "corrections"))
+    return merged.select(*corrective_load.RESULT_COLUMNS)

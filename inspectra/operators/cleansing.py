@@ -196,16 +196,16 @@ def clean_zip(c: ColumnOrSql) -> Column:
     return F.regexp_substr(c, F.lit(ZIP_PATTERN))
 
 
-def clean_records(chosen: DataFrame) -> DataFrame:
+def clean_records(chosen: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed, standardised columns of chosen feed rows.
 
-    Keeps ``violations`` (raw text) and ``batch_id`` for later steps. Texts are
+    Keeps ``violations`` (raw text), ``batch_id`` and the columns of ``keep`` for later steps. Texts are
     normalised in one projection and classified in the next, so each
     normalisation runs once per row however many rules read it. Expressions
     are SQL text, parsed once per projection.
     """
     lat, lon = checked_coordinates_sql("latitude", "longitude")
-    extra = [c for c in ("batch_id", "fetched_at") if c in chosen.columns]
+    extra = [c for c in ("batch_id", "fetched_at") if c in chosen.columns] + list(keep)
     normalised = chosen.selectExpr(
         "_id AS inspection_id",
         f"{clean_text_sql('dba_name')} AS _dba",

@@ -6,15 +6,18 @@ evaluated in a streaming pass. Its partition is a whole establishment, so an
 establishment holding a large share of all visits (the catch-all unlicensed
 vendor, for instance) lands in one task. The marts therefore use
 ``add_history_features_segmented``, which gives the same columns from windows
-over (establishment, date) segments plus a small per-segment table.
+over segments of an establishment plus a table of what each segment carries over.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inspectra.functions.numeric import hundredths_half_up
+from inspectra.operators import history
 
 CHRONIC_MIN_PRIOR = 2
 ROLLING_VISITS = 3
@@ -60,70 +63,51 @@ def add_history_features(hist: DataFrame, key: str = "establishment_key",
     return out
 
 
-# Width of the id ranges that split one establishment's day into segments. Ids
-# are unique, so a segment never holds more rows than this.
-SEGMENT_ID_WIDTH = 1 << 16
-
-
-def add_history_features_segmented(hist: DataFrame, key: str = "establishment_key",
+def add_history_features_segmented(hist: DataFrame, keys: Sequence[str] = history.ESTABLISHMENT,
                                    chronic_min_prior: int = CHRONIC_MIN_PRIOR,
-                                   id_width: int = SEGMENT_ID_WIDTH) -> DataFrame:
+                                   segments: Callable[[DataFrame], DataFrame] = history.in_months) -> DataFrame:
     """The same columns as ``add_history_features`` (three-visit rolling rate),
     computed without one window partition per establishment.
 
-    An establishment's visits are cut into segments, one per (establishment,
-    date, range of ``id_width`` inspection ids); the ranges keep (date, id)
-    order and, ids being unique, bound every segment to ``id_width`` rows. In-
-    segment positions, failures before and the previous three rows come from a
-    window over the segment, which spreads even an establishment holding a third
-    of all rows over as many tasks as it has segments. Each segment's row count,
-    failure count and last three rows form a small table; a window over it
-    gives every segment the counts of all earlier segments and the last three
-    rows before it, which are joined back on the segment key.
+    Positions, failures before and the previous three visits come from a window
+    over the visit's segment (see ``operators.history``). What lies in earlier
+    segments is carried over: their visits and failures counted, and the last
+    three visits before the segment.
     """
-    hist = hist.withColumn("_seg", F.floor(F.col("inspection_id") / F.lit(id_width)).cast("bigint"))
-    seg = Window.partitionBy(key, "inspection_date", "_seg").orderBy("inspection_id")
-    seg_all = Window.partitionBy(key, "inspection_date", "_seg")
-    prior_in_seg = seg.rowsBetween(Window.unboundedPreceding, -1)
-    row = F.struct(
-        F.col("inspection_id").alias("id"), F.col("inspection_date").alias("d"),
-        F.col("is_failure").alias("f"), F.col("results").alias("r"),
+    seg = history.within_segment(keys)
+    visit = F.struct(
+        F.col("inspection_date").alias("d"), F.col("is_failure").alias("f"), F.col("results").alias("r"),
     )
+    failed = F.when(F.col("is_failure") == 1, 1)
     rows = (
-        hist.withColumn("_rn", F.row_number().over(seg))
-        .withColumn("_n", F.count(F.lit(1)).over(seg_all))
-        .withColumn("_fb", F.count(F.when(F.col("is_failure") == 1, 1)).over(prior_in_seg))
-        .withColumn("_l1", F.lag(row, 1).over(seg))
-        .withColumn("_l2", F.lag(row, 2).over(seg))
-        .withColumn("_l3", F.lag(row, 3).over(seg))
-    )
-    # One row per segment: size, failures and its last three rows (at most three).
-    segments = rows.groupBy(key, "inspection_date", "_seg").agg(
-        F.max("_n").alias("_sn"),
-        F.count(F.when(F.col("is_failure") == 1, 1)).alias("_sf"),
-        F.array_sort(F.collect_list(F.when(F.col("_rn") > F.col("_n") - 3, row))).alias("_tail"),
+        segments(hist)
+        .withColumn("_rn", F.row_number().over(seg))
+        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys, history.SEGMENT)))
+        .withColumn("_fb", F.count(failed).over(history.earlier(seg)))
+        .withColumn("_l1", F.lag(visit, 1).over(seg))
+        .withColumn("_l2", F.lag(visit, 2).over(seg))
+        .withColumn("_l3", F.lag(visit, 3).over(seg))
     )
-    by_date = Window.partitionBy(key).orderBy("inspection_date", "_seg")
-    before = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    last3 = by_date.rowsBetween(-3, -1)
-    segments = segments.select(
-        key, "inspection_date", "_seg",
-        F.coalesce(F.sum("_sn").over(before), F.lit(0)).alias("_off_n"),
-        F.coalesce(F.sum("_sf").over(before), F.lit(0)).alias("_off_f"),
-        F.flatten(F.collect_list("_tail").over(last3)).alias("_prev_tail"),
+    last_three = F.when(F.col("_rn") > F.col("_n") - 3, F.struct("_rn", visit.alias("v")))
+    joined = history.carry(
+        rows,
+        per_segment={
+            "_sn": F.count(F.lit(1)), "_sf": F.count(failed),
+            "_tail": F.transform(F.array_sort(F.collect_list(last_three)), lambda x: x["v"]),
+        },
+        along={
+            "_off_n": lambda w: F.coalesce(F.sum("_sn").over(history.earlier(w)), F.lit(0)),
+            "_off_f": lambda w: F.coalesce(F.sum("_sf").over(history.earlier(w)), F.lit(0)),
+            "_prev_tail": lambda w: F.flatten(F.collect_list("_tail").over(history.earlier(w, 3))),
+        },
+        keys=keys,
     )
-    joined = rows.join(
-        segments,
-        [rows[key].eqNullSafe(segments[key]), rows["inspection_date"] == segments["inspection_date"],
-         rows["_seg"] == segments["_seg"]],
-    ).drop(segments[key]).drop(segments["inspection_date"]).drop(segments["_seg"])
-    # The previous rows in order: earlier segments' tail, then earlier rows of this segment.
+    # The previous visits in order: those of earlier segments, then those of this one.
     in_seg = F.filter(F.array("_l3", "_l2", "_l1"), lambda x: x.isNotNull())
     previous = F.concat(F.col("_prev_tail"), in_seg)
-    recent = F.slice(previous, F.greatest(F.size(previous) - 2, F.lit(1)), 3)
-    prev = F.element_at(previous, -1)
     out = (
-        joined.withColumn("_prev", F.when(F.size(previous) > 0, prev))
+        joined.withColumn("_recent", F.slice(previous, F.greatest(F.size(previous) - 2, F.lit(1)), 3))
+        .withColumn("_prev", F.try_element_at("_recent", F.lit(-1)))
         .withColumn("prev_inspection_date", F.col("_prev.d"))
         .withColumn("prev_was_failure", F.col("_prev.f").cast("int"))
         .withColumn("prev_result", F.col("_prev.r"))
@@ -136,10 +120,10 @@ def add_history_features_segmented(hist: DataFrame, key: str = "establishment_ke
             F.when((F.col("is_failure") == 1) & (F.col("prev_was_failure") == 1), 1).otherwise(0).cast("int"),
         )
         .withColumn("cumulative_prior_failures", (F.col("_off_f") + F.col("_fb")).cast("int"))
-        .withColumn("_rf", F.aggregate(recent, F.lit(0).cast("bigint"), lambda acc, x: acc + x["f"]))
+        .withColumn("_rf", F.aggregate("_recent", F.lit(0).cast("bigint"), lambda acc, x: acc + x["f"]))
         .withColumn(
             "rolling_3_prior_failure_rate",
-            hundredths_half_up(F.col("_rf"), F.size(recent)).cast("double") / 100.0,
+            hundredths_half_up(F.col("_rf"), F.size("_recent")).cast("double") / 100.0,
         )
         .withColumn("inspection_visit_number", (F.col("_off_n") + F.col("_rn")).cast("int"))
         .withColumn(
@@ -149,7 +133,22 @@ def add_history_features_segmented(hist: DataFrame, key: str = "establishment_ke
             ).otherwise(0).cast("int"),
         )
     )
-    return out.drop("_seg", "_rn", "_n", "_fb", "_l1", "_l2", "_l3", "_off_n", "_off_f", "_prev_tail", "_prev", "_rf")
+    return out.drop(history.SEGMENT, "_rn", "_n", "_fb", "_l1", "_l2", "_l3", "_off_n", "_off_f", "_prev_tail", "_recent", "_prev", "_rf")
+
+
+HISTORY_COLUMNS = [
+    "prev_inspection_date", "prev_was_failure", "prev_result", "days_since_prior_inspection",
+    "is_consecutive_failure", "cumulative_prior_failures", "rolling_3_prior_failure_rate",
+    "inspection_visit_number", "is_chronic_offender",
+]
+
+
+def inspection_history(clean: DataFrame) -> DataFrame:
+    """History features of cleaned records, whose establishment is a license number and a name."""
+    names = ("license_number", "dba_name")
+    visits = clean.select("inspection_id", *names, "inspection_date", "is_failure", "results")
+    found = add_history_features_segmented(visits, keys=names)
+    return found.select("inspection_id", *names, "inspection_date", "is_failure", *HISTORY_COLUMNS)
 
 
 RISK_MART_COLUMNS = [
@@ -157,9 +156,7 @@ RISK_MART_COLUMNS = [
     "facility_category", "zip_code", "street_address", "latitude", "longitude", "inspection_date",
     "inspection_year", "inspection_type", "results", "is_failure", "priority_violations_count",
     "serious_violations_count", "core_violations_count", "total_violations_count",
-    "prev_inspection_date", "prev_was_failure", "prev_result", "days_since_prior_inspection",
-    "is_consecutive_failure", "cumulative_prior_failures", "rolling_3_prior_failure_rate",
-    "inspection_visit_number", "is_chronic_offender",
+    *HISTORY_COLUMNS,
 ]
 
 

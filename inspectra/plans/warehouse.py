@@ -63,3 +63,14 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
+
+    What follows starts from that table: it is computed once however often it
+    is used, reads only the columns it needs, and survives lost executors.
+    """
+    folder = fresh_folder(df.sparkSession, "intermediate")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

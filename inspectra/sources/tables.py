@@ -24,6 +24,10 @@ def inspection_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "inspection_records")
 
 
+def event_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "event_feed_records")
+
+
 def staged_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "staged_inspections")
 

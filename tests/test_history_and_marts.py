@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from inspectra.operators import features, marts, reports
+from inspectra.operators import features, history, marts, reports
 from inspectra.operators.star import Star
 
 D = dt.date
@@ -164,8 +164,8 @@ def test_segmented_history_equals_window(spark):
 
 
 def test_segments_split_a_busy_day(spark):
-    """One establishment with many visits on the same days: with narrow id
-    ranges every day splits into several segments and the features still equal
+    """One establishment with many visits on the same days: with segments of
+    narrow id ranges every day splits into several and the features still equal
     the plain window."""
     import random
 
@@ -178,5 +178,17 @@ def test_segments_split_a_busy_day(spark):
     d = star.dim_date.select("date_key", F.col("full_date").alias("inspection_date"))
     hist = star.fact_inspections.join(d, "date_key")
     plain = features.add_history_features(hist)
-    seg = features.add_history_features_segmented(hist, id_width=7).select(*plain.columns)
+
+    def narrow(visits):
+        return visits.withColumn(history.SEGMENT, F.struct("inspection_date", F.expr("inspection_id div 7")))
+
+    seg = features.add_history_features_segmented(hist, segments=narrow).select(*plain.columns)
     assert same_multiset(rows_of(plain), rows_of(seg))
+
+
+def test_carry_table_is_bounded_by_the_calendar(spark):
+    """A hot establishment's 20,000 visits leave one carried row per month."""
+    visits = spark.range(20_000).selectExpr(
+        "id AS inspection_id", "1L AS establishment_key", "date_add(DATE'2020-01-01', int(id % 730)) AS inspection_date")
+    table = history.carry_table(history.in_months(visits), {"n": F.count("*")}, {"before": lambda w: F.sum("n").over(history.earlier(w))})
+    assert table.count() == 24

@@ -9,7 +9,8 @@ from inspectra import catalog
 
 WRITING = {"load_star_direct", "load_staging", "table_counts", "build_risk_mart", "run_direct_end_to_end",
            "archive_raw_json", "relational_table_round_trip", "predict_inspection_failure",
-           "build_star_from_staging", "publish_named_views"}
+           "build_star_from_staging", "publish_named_views", "dim_establishment_history", "resolve_businesses",
+           "merge_corrected_inspections"}
 NAMES = [n for n, f in inspect.getmembers(catalog, inspect.isfunction)
          if f.__module__ == catalog.__name__ and not n.startswith("_") and n not in WRITING]
 
