@@ -210,7 +210,8 @@ def labelled_findings(spark: SparkSession, count: int = 4000, seed: int = 7) ->
         text = f"{before}{value}{quote}{''.join(behind)} {after}{prose()}"
         path = pick.choice(("src", "lib/main", "notes", "tests/unit" if not label else "deploy"))
         rows.append((label, *features(text, len(before), len(before) + len(value), path)))
-    return spark.createDataFrame(rows, "label int, " + ", ".join(f"{f} double" for f in FEATURES))
+    # From Arrow, as a list of rows would start a second set of Python workers.
+    return spark.createDataFrame(pa.table(dict(zip(("label", *FEATURES), map(pa.array, zip(*rows, strict=True)), strict=True))))
 
 
 def train_forest(labelled: DataFrame, trees: int = 30, depth: int = 8, seed: int = 7) -> PipelineModel:

@@ -24,15 +24,13 @@ from itertools import combinations, repeat
 from math import comb
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from inspectra.llm.components import connected_components
-from inspectra.llm.storage import stored
+from inspectra.operators.components import connected_components
+from inspectra.plans.warehouse import stored
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BITS = 64
@@ -58,10 +56,10 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprint_column(text: Column, shingle_words: int) -> Column:
-    @F.pandas_udf(LongType())
-    def fingerprints(texts: pd.Series) -> pd.Series:
-        found = np.fromiter((fingerprint(t, shingle_words) for t in texts), dtype=np.uint64, count=len(texts))
-        return pd.Series(found.view(np.int64))
+    @F.arrow_udf("long")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in texts), dtype=np.uint64, count=len(texts))
+        return pa.array(found.view(np.int64))
 
     return fingerprints(text)
 
