@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from inspectra.llm import languages, packing, quality, secret_scan, simhash
 from inspectra.llm.queries import NEAR_DUPLICATES, documents, tokenizer_path
-from inspectra.llm.storage import stored
+from inspectra.plans.warehouse import stored
 
 
 def unused(docs: DataFrame, name: str) -> str:
@@ -38,9 +38,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that are probably good."""
-    rows, key = keyed(docs)
-    verdicts = stored(quality.judge(rows, id_col=key).where("NOT kept").select(key))
-    return rows.join(verdicts, key, "left_anti").select(docs.columns)
+    # Each document stands for its own id, so the verdict comes beside it and nothing is joined.
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    return quality.judge(whole, id_col="document").where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
