@@ -29,6 +29,8 @@ TABLE = "corrected_inspections"
 ESTABLISHMENTS = "corrected_establishments"
 #: Inspection ids in one partition.
 RANGE = 1_000_000
+#: Files that a partition is written to.
+FILES = 8
 LANDED = ("batch_id", "fetched_at")
 #: Enough to find the first record's result: what follows it in the order cannot change it.
 UP_TO_RESULTS = RAW_FIELDS[: RAW_FIELDS.index("results") + 1]
@@ -79,7 +81,9 @@ def merge_corrections(raw: DataFrame, wh: Warehouse) -> DataFrame:
         F.max("newest").alias("newest"), F.min("first").alias("first"),
         F.array_distinct(F.flatten(F.collect_list("records"))).alias("records"),
     )
-    wh.replace_partitions(TABLE, corrected(merged), ["id_range"])
+    # A few files for each range, not one from every task.
+    rows = corrected(merged).repartition("id_range", F.expr(f"pmod(inspection_id, {FILES})"))
+    wh.replace_partitions(TABLE, rows, ["id_range"])
     now = wh.read(TABLE)
     # Alias, risk level and dates follow the corrected records, also where one left its establishment.
     wh.overwrite(ESTABLISHMENTS, star.dim_establishment(now))
