@@ -32,6 +32,16 @@ def _direct_star(spark: SparkSession, tables_dir: str) -> star.Star:
     return star.direct_star(_feed(spark, tables_dir))
 
 
+def _plain_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``_single_batch`` without violations and coordinates."""
+    return cleansing.single_batch_feed(cleansing.up_to_results(_feed(spark, tables_dir)))
+
+
+def _plain_star(spark: SparkSession, tables_dir: str) -> star.Star:
+    """The Direct star without what violations and coordinates give: its violation counts are zero."""
+    return star.direct_star(cleansing.up_to_results(_feed(spark, tables_dir)))
+
+
 def _staged(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.staged_inspections(spark, tables_dir), tables.staged_violations(spark, tables_dir)
 
@@ -67,12 +77,12 @@ def violation_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per inspection date of the feed (one batch) with calendar attributes."""
-    return star.dim_date(_single_batch(spark, tables_dir))
+    return star.dim_date(_plain_batch(spark, tables_dir))
 
 
 def dim_facility_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct cleaned facility names (cut to 150) with their standardized category."""
-    return star.dim_facility_type(_single_batch(spark, tables_dir))
+    return star.dim_facility_type(_plain_batch(spark, tables_dir))
 
 
 def dim_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +92,7 @@ def dim_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_establishment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per license and cleaned name: newest alias and risk, first and last dates."""
-    return star.dim_establishment(_single_batch(spark, tables_dir))
+    return star.dim_establishment(_plain_batch(spark, tables_dir))
 
 
 def fact_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,12 +104,12 @@ def fact_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_dim_establishment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Establishments after every batch was loaded in order, insert-only."""
-    return _direct_star(spark, tables_dir).dim_establishment
+    return _plain_star(spark, tables_dir).dim_establishment.drop("batch_id")
 
 
 def incremental_dim_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses after every batch was loaded in order; first coordinates kept."""
-    return _direct_star(spark, tables_dir).dim_geography
+    return _direct_star(spark, tables_dir).dim_geography.drop("batch_id")
 
 
 def incremental_fact_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +181,7 @@ def risk_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_mart_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight-column history view: failure flag, gaps, runs and rolling rate."""
-    return features.risk_mart_basic(_direct_star(spark, tables_dir))
+    return features.risk_mart_basic(_plain_star(spark, tables_dir))
 
 
 def latest_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +216,7 @@ def violation_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year and month: inspections, failures, rate and its three-row moving mean."""
-    return marts.monthly_seasonality(_direct_star(spark, tables_dir))
+    return marts.monthly_seasonality(_plain_star(spark, tables_dir))
 
 
 def inspection_type_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +248,7 @@ def chronic_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeat_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten establishments with the most failures (two or more)."""
-    return reports.repeat_offenders(_direct_star(spark, tables_dir))
+    return reports.repeat_offenders(_plain_star(spark, tables_dir))
 
 
 def violation_pareto_top(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +268,7 @@ def month_of_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve newest months of the monthly trend."""
-    return reports.recent_months(_direct_star(spark, tables_dir))
+    return reports.recent_months(_plain_star(spark, tables_dir))
 
 
 def facility_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,11 +394,15 @@ def build_risk_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_named_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register the named views over the Direct star; returns each view's row count."""
+    """Load the Direct star, store the risk mart and publish the named views over
+    the stored tables; returns each view's row count."""
     from inspectra.plans import views
+    from inspectra.plans.direct_load import load_direct
 
-    names = views.publish_views(spark, _direct_star(spark, tables_dir), AS_OF)
-    return views.view_row_counts(spark, names)
+    loaded = load_direct(_feed(spark, tables_dir), _warehouse(spark, "views"))
+    stored_star = loaded.star()
+    mart = views.build_risk_mart(stored_star, loaded.warehouse)
+    return views.view_row_counts(spark, views.publish_views(spark, stored_star, AS_OF, mart))
 
 
 def extract_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,18 +483,35 @@ def failed_api_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failed_scans(tables.api_pages(spark, tables_dir))
 
 
+def late_batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the event feed's batches in the order they landed; every inspection with the batches that added it
+    and its establishment."""
+    from inspectra.plans import landing_order
+
+    feed = tables.event_feed_records(spark, tables_dir)
+    return landing_order.load_as_landed(feed, _warehouse(spark, "late-batches"))
+
+
+def refresh_from_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring a new warehouse up to date from every archived scan of the service; returns the log of the runs."""
+    from inspectra.plans import service_refresh
+
+    scans = service_refresh.archived_scans(tables.api_pages(spark, tables_dir))
+    return service_refresh.refresh(scans, _warehouse(spark, "service"))
+
+
 # ------------------------------------------------------------ histories and businesses
 
 def skewed_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History features of every inspection in the event feed, where one vendor holds a third of the visits."""
-    return features.inspection_history(cleansing.single_batch_feed(tables.event_feed_records(spark, tables_dir)))
+    return features.inspection_history(cleansing.single_batch_feed(cleansing.up_to_results(tables.event_feed_records(spark, tables_dir))))
 
 
 def failure_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every failed inspection, the next visit that passed and how long it took."""
     from inspectra.operators import followup
 
-    return followup.failure_followup(_direct_star(spark, tables_dir))
+    return followup.failure_followup(_plain_star(spark, tables_dir))
 
 
 def violation_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -495,7 +526,7 @@ def dim_establishment_history(spark: SparkSession, tables_dir: str) -> DataFrame
     from inspectra.operators import establishment_versions as versions
 
     wh = _warehouse(spark, "establishment-history")
-    wh.overwrite("inspection_versions", versions.inspection_versions(_single_batch(spark, tables_dir)))
+    wh.overwrite("inspection_versions", versions.inspection_versions(_plain_batch(spark, tables_dir)))
     wh.overwrite("dim_establishment_history", versions.establishment_history(wh.read("inspection_versions")))
     return wh.read("dim_establishment_history")
 
@@ -505,7 +536,7 @@ def resolve_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
     from inspectra.operators import businesses
 
     wh = _warehouse(spark, "businesses")
-    wh.overwrite("inspections", _single_batch(spark, tables_dir).select("inspection_id", *businesses.PLACE, "inspection_date", "is_failure"))
+    wh.overwrite("inspections", _plain_batch(spark, tables_dir).select("inspection_id", *businesses.PLACE, "inspection_date", "is_failure"))
     inspections = wh.read("inspections")
     of_places = businesses.business_places(inspections)
     wh.overwrite("business_inspections", businesses.business_of_inspections(inspections, of_places))
@@ -518,3 +549,44 @@ def merge_corrected_inspections(spark: SparkSession, tables_dir: str) -> DataFra
 
     merged = corrective_load.merge_corrections(_feed(spark, tables_dir), _warehouse(spark, "corrections"))
     return merged.select(*corrective_load.RESULT_COLUMNS)
+
+
+# ------------------------------------------------------------ streams
+
+def _landed(spark: SparkSession, tables_dir: str, label: str):
+    """A new warehouse, and beside it a folder where the feed has landed batch by batch."""
+    from inspectra.streaming import landed_batches
+
+    wh = _warehouse(spark, label)
+    landed_batches.land_feed(_feed(spark, tables_dir), wh.path("landing"))
+    return wh
+
+
+def load_star_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Direct load fed by a stream of landed batches; returns the stored inspection fact."""
+    from inspectra.plans.direct_load import load_direct
+    from inspectra.streaming.landed_batches import for_each_landed
+
+    wh = _landed(spark, tables_dir, "stream-load")
+    for_each_landed(spark, wh.path("landing"), lambda rows, _: load_direct(rows, wh), wh.path("progress")).awaitTermination()
+    return wh.read("fact_inspections").select(*star.FACT_COLUMNS)
+
+
+def stream_monthly_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly inspection and failure counts kept up to date while batches land."""
+    from inspectra.streaming import feed_stream
+    from inspectra.streaming.landed_batches import for_each_landed
+
+    wh = _landed(spark, tables_dir, "stream-months")
+    for_each_landed(spark, wh.path("landing"), feed_stream.monthly_step(wh), wh.path("progress")).awaitTermination()
+    return feed_stream.monthly_counts(wh)
+
+
+def stream_repeat_offender_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts raised while batches land: each establishment once, with the batch of its second failed inspection."""
+    from inspectra.streaming import offender_alerts
+    from inspectra.streaming.landed_batches import for_each_landed
+
+    wh = _landed(spark, tables_dir, "stream-alerts")
+    for_each_landed(spark, wh.path("landing"), offender_alerts.alert_step(wh), wh.path("progress")).awaitTermination()
+    return offender_alerts.raised_alerts(wh)

@@ -141,6 +141,16 @@ def _named(field: str) -> str:
     return f"'{name.strip('`')}', {expr}"
 
 
+def up_to_results(raw: DataFrame) -> DataFrame:
+    """The feed without violation texts and coordinates, for results that use neither.
+
+    They come last in the order that chooses between records, so without them
+    the choice can only differ between records that are equal in all else. The
+    texts are most of the feed and need not be shuffled then.
+    """
+    return raw.withColumns({c: F.lit(None).cast("string") for c in RAW_FIELDS[RAW_FIELDS.index("results") + 1 :]})
+
+
 def first_record_per_id(valid: DataFrame, per_batch: bool = False) -> DataFrame:
     """One row per inspection id (per batch when ``per_batch``).
 

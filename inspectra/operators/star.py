@@ -31,6 +31,7 @@ from inspectra.operators.violations import (
 )
 
 MAX_FACILITY_NAME = 150
+MAX_ADDRESS = 255
 CITY, STATE = "CHICAGO", "IL"
 
 
@@ -79,14 +80,32 @@ def dim_date(dates: DataFrame, col: str = "inspection_date") -> DataFrame:
     return d.selectExpr(*calendar_sql("d"))
 
 
+def dim_date_first_batch(per_batch: DataFrame) -> DataFrame:
+    """``dim_date`` with the earliest batch holding each date."""
+    d = per_batch.groupBy(F.col("inspection_date").alias("d")).agg(F.min("batch_id").alias("batch_id"))
+    return d.where(F.col("d").isNotNull()).selectExpr(*calendar_sql("d"), "batch_id")
+
+
+def _facility_columns() -> list[Column]:
+    return [facility_key("raw_name").alias("facility_type_key"), F.col("raw_name"),
+            classify_facility("raw_name").alias("standardized_category")]
+
+
 def dim_facility_type(clean: DataFrame) -> DataFrame:
     """Distinct facility names (cut to 150) with their category."""
     names = clean.select(facility_name("facility_type").alias("raw_name")).distinct()
-    return names.select(
-        facility_key("raw_name").alias("facility_type_key"),
-        "raw_name",
-        classify_facility("raw_name").alias("standardized_category"),
-    )
+    return names.select(*_facility_columns())
+
+
+def dim_facility_type_first_batch(per_batch: DataFrame) -> DataFrame:
+    """``dim_facility_type`` with the earliest batch holding each name."""
+    names = per_batch.groupBy(facility_name("facility_type").alias("raw_name")).agg(F.min("batch_id").alias("batch_id"))
+    return names.select(*_facility_columns(), "batch_id")
+
+
+def street_address() -> Column:
+    """Dimension address of a cleaned record: its first 255 characters."""
+    return F.substring("address", 1, MAX_ADDRESS)
 
 
 def _newest(cols: list[str]) -> Column:
@@ -96,7 +115,7 @@ def _newest(cols: list[str]) -> Column:
 
 def dim_geography(clean: DataFrame) -> DataFrame:
     """One row per (address, zip); coordinates of the newest row, even when null."""
-    g = clean.groupBy("address", "zip_code").agg(_newest(["latitude", "longitude"]).alias("_n"))
+    g = clean.groupBy(street_address().alias("address"), "zip_code").agg(_newest(["latitude", "longitude"]).alias("_n"))
     return g.select(
         geography_key("address", "zip_code").alias("geography_key"),
         F.col("address").alias("street_address"),
@@ -130,14 +149,15 @@ def dim_geography_first_batch(per_batch: DataFrame) -> DataFrame:
     """``dim_geography`` of the earliest batch holding each (address, zip), in
     one aggregation: the newest row of the earliest batch is the greatest
     (-batch, date, id)."""
-    g = per_batch.groupBy("address", "zip_code").agg(
+    g = per_batch.groupBy(street_address().alias("address"), "zip_code").agg(
         F.max_by(F.struct("latitude", "longitude"),
-                 F.struct((-F.col("batch_id")).alias("b"), "inspection_date", "inspection_id")).alias("_n")
+                 F.struct((-F.col("batch_id")).alias("b"), "inspection_date", "inspection_id")).alias("_n"),
+        F.min("batch_id").alias("batch_id"),
     )
     return g.select(
         geography_key("address", "zip_code").alias("geography_key"),
         F.col("address").alias("street_address"), F.lit(CITY).alias("city"), F.lit(STATE).alias("state"),
-        "zip_code", F.col("_n.latitude").alias("latitude"), F.col("_n.longitude").alias("longitude"),
+        "zip_code", F.col("_n.latitude").alias("latitude"), F.col("_n.longitude").alias("longitude"), "batch_id",
     )
 
 
@@ -158,6 +178,7 @@ def dim_establishment_first_batch(per_batch: DataFrame) -> DataFrame:
         F.col("_n.aka_name").alias("aka_name"), F.col("_n.risk_level").alias("risk_level"),
         F.col("_first.inspection_date").alias("first_inspection_date"),
         F.col("_last.inspection_date").alias("last_inspection_date"),
+        F.col("_first.batch_id").alias("batch_id"),
     )
 
 
@@ -181,7 +202,7 @@ def fact_inspections(clean: DataFrame, extra: list[str] | None = None) -> DataFr
         "inspection_id",
         "date_key",
         establishment_key("license_number", "dba_name").alias("establishment_key"),
-        geography_key("address", "zip_code").alias("geography_key"),
+        geography_key(f"substring(address, 1, {MAX_ADDRESS})", "zip_code").alias("geography_key"),
         key64(f"substring(facility_type, 1, {MAX_FACILITY_NAME})").alias("facility_type_key"),
         "inspection_type",
         "results",
@@ -209,15 +230,15 @@ def first_batch(df: DataFrame, key: list[str]) -> DataFrame:
 
 def direct_star(raw: DataFrame) -> Star:
     """Final star after loading every batch of the raw feed in batch order,
-    insert-only (see module docstring)."""
+    insert-only (see module docstring). ``batch_id`` is the batch that added a row."""
     per_batch = cleansing.batch_feed(raw)
     facts = first_batch_facts(per_batch)
     geo = dim_geography_first_batch(per_batch)
     est = dim_establishment_first_batch(per_batch)
     violations = violations_first_nonempty_batch(per_batch)
     return Star(
-        dim_date=dim_date(per_batch),
-        dim_facility_type=dim_facility_type(per_batch),
+        dim_date=dim_date_first_batch(per_batch),
+        dim_facility_type=dim_facility_type_first_batch(per_batch),
         dim_geography=geo,
         dim_establishment=est,
         fact_inspections=facts,
@@ -233,8 +254,8 @@ def first_batch_facts(per_batch: DataFrame) -> DataFrame:
     tier counts never parses violations."""
     facts = fact_inspections(per_batch, extra=["batch_id"])
     columns = [c for c in facts.columns if c not in ("inspection_id", "batch_id")]
-    chosen = facts.groupBy("inspection_id").agg(*[F.min_by(c, "batch_id").alias(c) for c in columns])
-    return chosen.select(*[c for c in facts.columns if c != "batch_id"])
+    chosen = facts.groupBy("inspection_id").agg(*[F.min_by(c, "batch_id").alias(c) for c in columns], F.min("batch_id").alias("batch_id"))
+    return chosen.select(*facts.columns)
 
 
 def violations_first_nonempty_batch(per_batch: DataFrame) -> DataFrame:
@@ -363,8 +384,10 @@ def staged_fact_inspections(si: DataFrame, sv: DataFrame) -> DataFrame:
         results.alias("results"),
     )
     p, s, t = (F.coalesce(F.col(c), F.lit(0)).cast("int") for c in ("p", "s", "t"))
-    return base.join(counts, "inspection_id", "left").select(
-        "inspection_id", "date_key", "establishment_key", "geography_key", "facility_type_key",
+    # An empty name counts as UNKNOWN here but stays empty in the dimension, which may thus lack UNKNOWN.
+    known = staged_dim_facility_type(si).select("facility_type_key", F.col("facility_type_key").alias("known_facility"))
+    return base.join(counts, "inspection_id", "left").join(known, "facility_type_key", "left").select(
+        "inspection_id", "date_key", "establishment_key", "geography_key", F.col("known_facility").alias("facility_type_key"),
         "inspection_type", "results",
         F.when(F.col("results") == "Fail", 1).otherwise(0).cast("int").alias("is_failure"),
         p.alias("priority_violations_count"),

@@ -22,19 +22,20 @@ def build_risk_mart(star, wh: Warehouse) -> DataFrame:
     """Overwrite the stored risk mart from the star and return it as stored.
     The table is partitioned by inspection year, so readers that bound the
     date (training on earlier years, recent reports) read only those years."""
-    wh.overwrite(RISK_MART_TABLE, features.risk_mart(star), partition_by=["inspection_year"])
-    return wh.read(RISK_MART_TABLE).select(*features.RISK_MART_COLUMNS)
+    mart = features.risk_mart(star)
+    wh.overwrite(RISK_MART_TABLE, mart, partition_by=["inspection_year"])
+    return wh.read(RISK_MART_TABLE, mart.schema).select(*features.RISK_MART_COLUMNS)
 
 
 def named_views(star, as_of: _dt.date | str, mart: DataFrame | None = None) -> dict[str, DataFrame]:
     """The published views by name."""
     return {
-        "vw_establishment_risk_features": mart if mart is not None else features.risk_mart(star),
-        "vw_establishment_latest_inspection": marts.latest_visit(star),
+        "vw_establishment_risk_mart": mart if mart is not None else features.risk_mart(star),
+        "vw_latest_visits": marts.latest_visit(star),
         "vw_overdue_inspections": marts.overdue_inspections(star, as_of),
-        "vw_geospatial_hotspots": marts.hotspot_scores(star),
-        "vw_zip_risk_summary": marts.zip_risk_summary(star).drop("total_failed_inspections"),
-        "vw_violation_pareto": marts.violation_pareto(star.fact_violations),
+        "vw_geospatial_hotspot_scores": marts.hotspot_scores(star),
+        "vw_zip_code_risk_summary": marts.zip_risk_summary(star).drop("total_failed_inspections"),
+        "vw_top_violations_pareto": marts.violation_pareto(star.fact_violations),
         "vw_monthly_seasonality": marts.monthly_seasonality(star),
         "vw_inspection_type_comparison": marts.inspection_type_comparison(star.fact_inspections),
     }

@@ -23,20 +23,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 from inspectra.sources.tables import RAW_FIELDS, RAW_SCHEMA
 
 
-ROWS_PER_FILE = 200_000
-
-
-def write_json_arrays(records: DataFrame, path: str, key: str = "batch_id", rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_json_arrays(records: DataFrame, path: str, key: str = "batch_id") -> None:
     """Write ``records`` (raw fields plus ``key``) as JSON-array files under
-    ``path/<key>=<value>/``. Each key is spread over ``ceil(rows / rows_per_file)``
-    files written by as many tasks, so a key holding most of the rows (the
-    backfill batch) is written in parallel and no file grows without bound."""
+    ``path/<key>=<value>/``: one file for each key and task that holds records
+    of it, so nothing is shuffled and a large batch is written in parallel.
+    Archiving a key again replaces it."""
     keyed = records.select(F.col(key).cast("bigint").alias(key), F.to_json(F.struct(*RAW_FIELDS)).alias("_json"))
-    sizes = keyed.groupBy(key).agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)), F.lit(1)).cast("bigint").alias("_files")
-    )
-    salted = keyed.join(sizes, key).withColumn("_salt", F.pmod(F.xxhash64("_json"), F.col("_files")))
-    spread = salted.repartition(key, "_salt").sortWithinPartitions(key, "_salt")
     out_schema = StructType([StructField(key, LongType()), StructField("_seq", LongType()),
                              StructField("value", RAW_SCHEMA["inspection_id"].dataType)])
     # Defined here so that it is shipped to the Python workers by value.
@@ -66,8 +58,8 @@ def write_json_arrays(records: DataFrame, path: str, key: str = "batch_id", rows
         if open_key is not None:
             yield pd.DataFrame({key: [open_key], "_seq": [seq], "value": ["]"]})
 
-    lines = spread.select(key, "_json").mapInPandas(wrap, out_schema)
-    lines.sortWithinPartitions(key, "_seq").drop("_seq").write.mode("append").partitionBy(key).text(path)
+    lines = keyed.sortWithinPartitions(key).mapInPandas(wrap, out_schema).sortWithinPartitions(key, "_seq").drop("_seq")
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).text(path)
 
 
 def read_json_arrays(spark: SparkSession, path: str, key: str = "batch_id") -> DataFrame:

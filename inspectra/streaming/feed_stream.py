@@ -78,6 +78,7 @@ def first_rows_per_id(stream: DataFrame) -> DataFrame:
 
 MONTH_DELTAS = "month_deltas"
 COUNTED_BATCHES = "counted_batches"
+FIRST_ROWS = "first_rows"
 _DELTA_SCHEMA = StructType([
     StructField("epoch", LongType()), StructField("year", IntegerType()), StructField("month", IntegerType()),
     StructField("inspections", LongType()), StructField("failures", LongType()),
@@ -111,6 +112,20 @@ def _append_month_deltas(wh: Warehouse):
     return apply
 
 
+def monthly_step(wh: Warehouse):
+    """The same counts for a stream of whole landed batches (``landed_batches.for_each_landed``). What each inspection
+    counted as lies in a table instead of the stream's state."""
+    deltas = _append_month_deltas(wh)
+
+    def step(rows: DataFrame, epoch: int) -> None:
+        first = first_rows_per_id(rows).withColumn("epoch", F.lit(epoch).cast("long"))
+        known = wh.read(FIRST_ROWS, first.schema).where(F.col("epoch") < epoch).select("_id")
+        wh.replace_partitions(FIRST_ROWS, first.join(known, "_id", "left_anti"), ["epoch"])
+        deltas(wh.read(FIRST_ROWS).where(F.col("epoch") == epoch).drop("epoch"), epoch)
+
+    return step
+
+
 def start_monthly_counts(stream: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = first_rows_per_id(stream).writeStream.foreachBatch(_append_month_deltas(wh)).option(
         "checkpointLocation", checkpoint

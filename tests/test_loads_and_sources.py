@@ -129,7 +129,8 @@ def test_api_page_replay_matches_python(spark, data_root, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_json_archive_round_trip(spark, data_root, scratch_dir, scale):
     feed = tables.inspection_records(spark, str(data_root / scale))
-    json_archive.write_json_arrays(feed, scratch_dir + "/json", rows_per_file=300)
+    for _ in range(2):  # archiving again replaces
+        json_archive.write_json_arrays(feed.repartition(3), scratch_dir + "/json")
     back = json_archive.read_json_arrays(spark, scratch_dir + "/json")
     want = feed.select("batch_id", *tables.RAW_FIELDS)
     assert same_multiset(rows_of(back), rows_of(want))

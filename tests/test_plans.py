@@ -10,7 +10,8 @@ from inspectra import catalog
 WRITING = {"load_star_direct", "load_staging", "table_counts", "build_risk_mart", "run_direct_end_to_end",
            "archive_raw_json", "relational_table_round_trip", "predict_inspection_failure",
            "build_star_from_staging", "publish_named_views", "dim_establishment_history", "resolve_businesses",
-           "merge_corrected_inspections"}
+           "merge_corrected_inspections", "late_batch_replay", "refresh_from_service", "load_star_stream",
+           "stream_monthly_seasonality", "stream_repeat_offender_alerts"}
 NAMES = [n for n, f in inspect.getmembers(catalog, inspect.isfunction)
          if f.__module__ == catalog.__name__ and not n.startswith("_") and n not in WRITING]
 
@@ -77,3 +78,9 @@ def test_hot_id_is_combined_before_the_shuffle(spark):
 @pytest.mark.parametrize("name", ["monthly_seasonality", "latest_visit", "overdue_inspections"])
 def test_queries_without_violations_do_not_parse_them(spark, data_root, name):
     assert "Comments:" not in plan_of(getattr(catalog, name)(spark, str(data_root / "sf0.001")))
+
+
+@pytest.mark.parametrize("name", ["dim_date", "dim_facility_type", "dim_establishment", "monthly_seasonality", "risk_mart_basic"])
+def test_queries_without_violations_do_not_read_them(spark, data_root, name):
+    scans = re.findall(r"ReadSchema: struct<(.*?)>|FileScan parquet \[(.*?)\]", plan_of(getattr(catalog, name)(spark, str(data_root / "sf0.001"))))
+    assert scans and not any("violations" in part for scan in scans for part in scan)
