@@ -14,17 +14,18 @@ Only the named columns are read.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
+#: Numbers such as ½ or Ⅷ are no letters.
+LETTER = regex.compile(r"\p{L}")
 #: Bytes turned into n-grams at once.
 PIECE = 1 << 20
 

@@ -32,7 +32,7 @@ def measure(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Words are runs of characters other than space and U+0009-U+000D.
     ``n_repeat_words`` counts the words lying in a three-word window that occurs
-    at least twice in the text. Windows are compared by hash within one text.
+    at least twice in the text.
     """
     texts = documents.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     parts = texts.select(
@@ -65,19 +65,16 @@ def measure(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def repeated_starts() -> str:
     """SQL lambda from the words of a text to the sorted starts of its repeated three-word windows.
 
-    Each window becomes one number: its hash, with the lowest bits, as many as
-    positions need, replaced by its position. Sorted, equal windows are neighbours.
+    Windows are sorted by hash, so equal ones are neighbours; where two hashes are equal, the words decide.
     """
-    packed = (
-        "transform(sequence(0, size(w) - 3), i ->"
-        " shiftleft(shiftright(xxhash64(w[i], w[i + 1], w[i + 2]), b), b) + i)"
-    )
-    equal = (
-        "(x, i) -> (i > 0 AND shiftright(x, b) = shiftright(s[i - 1], b))"
-        " OR (i < size(s) - 1 AND shiftright(x, b) = shiftright(s[i + 1], b))"
-    )
-    starts = f"transform(array(sort_array({packed})), s -> transform(filter(s, {equal}), x -> int(x & (shiftleft(1L, b) - 1))))[0]"
-    return f"w -> CASE WHEN size(w) < 3 THEN array() ELSE transform(array(length(bin(size(w)))), b -> sort_array({starts}))[0] END"
+    hashed = "transform(sequence(0, size(w) - 3), i -> struct(xxhash64(w[i], w[i + 1], w[i + 2]) AS h, i AS i))"
+
+    def same(other: str) -> str:
+        return f"(x.h = {other}.h AND w[x.i] = w[{other}.i] AND w[x.i + 1] = w[{other}.i + 1] AND w[x.i + 2] = w[{other}.i + 2])"
+
+    equal = f"(x, n) -> (n > 0 AND {same('s[n - 1]')}) OR (n < size(s) - 1 AND {same('s[n + 1]')})"
+    starts = f"transform(array(sort_array({hashed})), s -> transform(filter(s, {equal}), x -> x.i))[0]"
+    return f"w -> CASE WHEN size(w) < 3 THEN array() ELSE sort_array({starts}) END"
 
 
 def once(value: str, function: str) -> Column:

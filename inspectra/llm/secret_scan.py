@@ -81,7 +81,7 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
 def features(text: str, start: int, end: int, path: str | None) -> list[float]:
     """The numbers that the forest decides by, in the order of FEATURES."""
     value, before, after = text[start:end], text[max(0, start - AROUND) : start], text[end : end + AROUND]
-    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "o" for c in value[:4096]]
+    kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "o" for c in value]
     size = len(kinds)
     assignment = ASSIGNED.search(before)
     in_url = re.search(r"://[^\s/:@]*(:?)$", before) if after.startswith("@") else None
@@ -91,8 +91,8 @@ def features(text: str, start: int, end: int, path: str | None) -> list[float]:
         sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / size,
         kinds.count("d") / size,
         kinds.count("u") / size,
-        len(set(value[:64])) / min(size, 64),
-        sum(map(len, WORDS.findall(value[:4096].lower()))) / size,
+        len(set(value)) / min(size, 64),
+        sum(map(len, WORDS.findall(value.lower()))) / size,
         float("/" in value or before.endswith(("/", "\\", ".")) or bool(re.match(r"[/\\.]\w", after))),
         float(bool(path and SAMPLE_PATH.search(path))),
         float(len(beside & CREDENTIAL_WORDS)),
@@ -102,7 +102,7 @@ def features(text: str, start: int, end: int, path: str | None) -> list[float]:
         named(before, assignment.start()) if assignment else 0.0,
         1.0 + len(in_url[1]) if in_url else 0.0,
         sum(k == "o" and c not in "+/_-= " for k, c in zip(kinds, value, strict=False)) / size,
-        value[:4096].count(" ") / size,
+        value.count(" ") / size,
         float(bool(KEY_PREFIX.match(value))),
     ]
 
