@@ -38,10 +38,12 @@ WORD_END = "</w>"
 #: Letters that normalisation leaves alone and that have one lower-case letter each, then punctuation.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿЁА-яё]+)([.,;:!?]*)")
 #: Documents packed together, and words remembered with their ids.
-GROUP = 16_384
-REMEMBERED = 600_000
+GROUP = 8_192
+REMEMBERED = 400_000
 #: Bytes of text encoded together.
-HANDED_ON = 8_000_000
+HANDED_ON = 4_000_000
+#: Words given to the tokenizer at once; it takes over a hundred bytes a token until they are read.
+ENCODED = 10_000
 
 
 class WordEncoder:
@@ -62,14 +64,17 @@ class WordEncoder:
         known = self._ids
         plain = {word: (found[1].lower(), found[2]) for word in words if (found := PLAIN.fullmatch(word))}
         stems = [stem for stem in {stem for stem, _ in plain.values()} if stem not in known]
-        joined = [" ".join(stems[start : start + 10_000]) for start in range(0, len(stems), 10_000)]
-        encoded = self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)
-        numbers = np.concatenate([np.empty(0, dtype=np.uint32), *(np.array(e.ids, dtype=np.uint32) for e in encoded)])
-        flat, cuts = numbers.tobytes(), [0, *(4 * (np.flatnonzero(self._ends[numbers]) + 1)).tolist()]
-        known.update((stem, flat[start:end]) for stem, start, end in zip(stems, cuts[:-1], cuts[1:], strict=True))
+        for start in range(0, len(stems), ENCODED):
+            block = stems[start : start + ENCODED]
+            [encoding] = self._tokenizer.encode_batch_fast([" ".join(block)], add_special_tokens=False)
+            numbers = np.array(encoding.ids, dtype=np.uint32)
+            flat, cuts = numbers.tobytes(), [0, *(4 * (np.flatnonzero(self._ends[numbers]) + 1)).tolist()]
+            known.update((stem, flat[start:end]) for stem, start, end in zip(block, cuts[:-1], cuts[1:], strict=True))
         others = [*{tail for _, tail in plain.values()}, *(word for word in words if word not in plain)]
-        for word, encoding in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            known[word] = array("I", encoding.ids).tobytes()
+        for start in range(0, len(others), ENCODED):
+            block = others[start : start + ENCODED]
+            for word, encoding in zip(block, self._tokenizer.encode_batch_fast(block, add_special_tokens=False), strict=True):
+                known[word] = array("I", encoding.ids).tobytes()
         for word, (stem, tail) in plain.items():
             if word != stem:
                 known[word] = known[stem] + known[tail] if tail else known[stem]
