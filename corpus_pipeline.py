@@ -15,6 +15,11 @@ from inspectra.llm.queries import NEAR_DUPLICATES, documents, tokenizer_path
 from inspectra.plans.warehouse import stored
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand documents to Python workers 2,000 at a time instead of 10,000: texts are long, and JVM and worker each hold a batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2000)
+
+
 def unused(docs: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``docs`` has it."""
     while name.lower() in {c.lower() for c in docs.columns}:
@@ -30,6 +35,7 @@ def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in a known language and correct their label; text without letters goes."""
+    small_batches(spark)
     model = languages.learn_languages(docs)
     found = unused(docs, "found")
     known = docs.withColumn(found, languages.identify_languages(docs, model)).where(F.col(found)["lang_pred"] != "und")
@@ -45,6 +51,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies."""
+    small_batches(spark)
     rows, key = keyed(docs)
     place = unused(rows, "place")
     # Rows without an id come last, equal ids in the order of the rows.
@@ -56,6 +63,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace every credential in the texts; no document goes."""
+    small_batches(spark)
     forest = secret_scan.train_forest(secret_scan.labelled_findings(spark))
     rows, key = keyed(docs)
     found = stored(secret_scan.scan_secrets(rows, forest, id_col=key))
@@ -68,6 +76,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenise and lay the documents into sequences."""
+    small_batches(spark)
     return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
 
 
