@@ -551,6 +551,50 @@ def merge_corrected_inspections(spark: SparkSession, tables_dir: str) -> DataFra
     return merged.select(*corrective_load.RESULT_COLUMNS)
 
 
+# ------------------------------------------------------------ monitoring and analysis
+
+# Month ends of the backlog history: the first full month of the feed to the last.
+BACKLOG_FROM, BACKLOG_TO = _dt.date(2012, 1, 31), _dt.date(2025, 12, 31)
+
+
+def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed batch and field: missing and unusable values, and the usable share against the batch before."""
+    from inspectra.operators import feed_quality
+
+    return feed_quality.feed_quality(_feed(spark, tables_dir))
+
+
+def audit_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the Direct star, then check keys, references and violation counts of the stored and the staging tables."""
+    from inspectra.plans import audit
+    from inspectra.plans.direct_load import load_direct
+
+    wh = load_direct(_feed(spark, tables_dir), _warehouse(spark, "audit")).warehouse
+    staged = dict(zip(("staged_inspections", "staged_violations"), _staged(spark, tables_dir), strict=True))
+    return audit.audit({name: staged[name] if name in staged else wh.read(name) for name in audit.PRIMARY_KEYS}, wh)
+
+
+def overdue_backlog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At every month end, open establishments and those past their inspection mandate."""
+    from inspectra.operators import backlog
+
+    return backlog.backlog_history(_plain_star(spark, tables_dir), BACKLOG_FROM, BACKLOG_TO)
+
+
+def outbreak_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per complaint or suspected food poisoning: how many other establishments nearby had one in the 30 days before."""
+    from inspectra.operators import outbreaks
+
+    return outbreaks.outbreak_signals(_single_batch(spark, tables_dir))
+
+
+def violation_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per two violation codes: how often one inspection cites both, against chance."""
+    from inspectra.operators import associations
+
+    return associations.code_associations(_single_batch(spark, tables_dir))
+
+
 # ------------------------------------------------------------ streams
 
 def _landed(spark: SparkSession, tables_dir: str, label: str):
