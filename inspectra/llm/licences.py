@@ -5,8 +5,9 @@ of neighbouring lines joined by a space. Those with a legal cue
 word go to a logistic regression over sparse word n-grams, trained on variations
 of published notices and on legal prose that grants nothing. Its probability is
 trusted only above a threshold calibrated on held-out variations, and only if
-the line or run also holds most of one of the family's notices; a statement that
-fails either test is ``unknown``: a licence may apply, but not a named one.
+the line or run also holds most of one of the family's notices, with the
+licence's name whole and no word beside it that makes it another licence
+(*Lesser*, *ShareAlike*) or denies it; a statement that fails either test is ``unknown``: a licence may apply, but not a named one.
 
 Everything runs in built-in and MLlib expressions.
 
@@ -35,41 +36,88 @@ CUE = f"(?i){CUES}"
 #: A cue that begins in the first of several lines.
 CUE_IN_FIRST_LINE = rf"(?i)\A[^\n]*{CUES}"
 
-#: Sentences by which published licences are stated, by family.
-NOTICES = {
+#: Sentences by which published licences are stated, by family. A statement must hold the parts in brackets as they are.
+SENTENCES = {
     "apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-        "SPDX-License-Identifier: Apache-2.0",
+        "Licensed under the [Apache License], Version [2.0]",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/[LICENSE-2.0]",
     ],
     "mit": [
-        "Released under the MIT License",
+        "Released under the [MIT License]",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
     ],
     "gpl": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "This work is licensed under the [GNU General Public License], version 3",
+        "you can redistribute it and/or modify it under the terms of the [GNU General Public License] as published by the Free Software Foundation",
+    ],
+    "lgpl": [
+        "This work is licensed under the [GNU Lesser General Public License], version 3",
+        "you can redistribute it and/or modify it under the terms of the [GNU Lesser General Public License] as published by the Free Software Foundation",
+        "under the terms of the [GNU Library General Public License] as published by the Free Software Foundation",
+    ],
+    "agpl": [
+        "This work is licensed under the [GNU Affero General Public License], version 3",
+        "you can redistribute it and/or modify it under the terms of the [GNU Affero General Public License] as published by the Free Software Foundation",
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Licensed under the BSD 3-Clause License",
-        "SPDX-License-Identifier: BSD-3-Clause",
+        "Licensed under the [BSD 3-Clause] License",
+        "Licensed under the [BSD 2-Clause] License",
     ],
-    "mpl-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-        "SPDX-License-Identifier: MPL-2.0",
+    "mpl-2.0": ["This Source Code Form is subject to the terms of the [Mozilla Public License], v. [2.0]"],
+    "epl-2.0": [
+        "This program and the accompanying materials are made available under the terms of the [Eclipse Public License] [2.0]",
+        "This Source Code Form is subject to the terms of the [Eclipse Public License], v. [2.0]",
     ],
     "cc-by": [
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
-        "Licensed under CC BY 4.0",
+        "This work is licensed under a [Creative Commons Attribution] 4.0 International License",
+        "Licensed under [CC BY] 4.0",
+    ],
+    "cc-by-sa": [
+        "This work is licensed under a Creative Commons [Attribution-ShareAlike] 4.0 International License",
+        "Licensed under CC [BY-SA] 4.0",
+    ],
+    "cc-by-nd": [
+        "This work is licensed under a Creative Commons [Attribution-NoDerivatives] 4.0 International License",
+        "Licensed under CC [BY-ND] 4.0",
     ],
     "cc-by-nc": [
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "Licensed under CC [BY-NC] 4.0",
+        "This work is licensed under a Creative Commons [Attribution-NonCommercial] 4.0 International License",
+    ],
+    "cc-by-nc-sa": [
+        "Licensed under CC [BY-NC-SA] 4.0",
+        "This work is licensed under a Creative Commons [Attribution-NonCommercial-ShareAlike] 4.0 International License",
+    ],
+    "cc-by-nc-nd": [
+        "Licensed under CC [BY-NC-ND] 4.0",
+        "This work is licensed under a Creative Commons [Attribution-NonCommercial-NoDerivatives] 4.0 International License",
     ],
 }
+#: SPDX identifiers by family.
+IDENTIFIERS = {
+    "apache-2.0": "Apache-2.0",
+    "mit": "MIT",
+    "gpl": "GPL-2.0 GPL-2.0+ GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0+ GPL-3.0-only GPL-3.0-or-later",
+    "lgpl": "LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later",
+    "agpl": "AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later",
+    "bsd": "BSD-2-Clause BSD-3-Clause",
+    "mpl-2.0": "MPL-2.0",
+    "epl-2.0": "EPL-2.0",
+    "cc-by": "CC-BY-3.0 CC-BY-4.0",
+    "cc-by-sa": "CC-BY-SA-3.0 CC-BY-SA-4.0",
+    "cc-by-nd": "CC-BY-ND-4.0",
+    "cc-by-nc": "CC-BY-NC-4.0",
+    "cc-by-nc-sa": "CC-BY-NC-SA-4.0",
+    "cc-by-nc-nd": "CC-BY-NC-ND-4.0",
+}
+MARKED = {f: [*s, *[f"SPDX-License-Identifier: [{i}]" for i in IDENTIFIERS[f].split()]] for f, s in SENTENCES.items()}
+NOTICES = {family: [re.sub(r"[\[\]]", "", s) for s in sentences] for family, sentences in MARKED.items()}
+#: Next to a word of a notice these make it say something else, unless they are its own.
+CONTRARY = (
+    "not never nor longer t lesser library affero sharealike share-alike share noncommercial non-commercial non"
+    " noderivatives noderivs no-derivatives sa nc nd"
+).split()
 UNKNOWN = "unknown"
 #: Legal prose that names none of the families.
 OTHERS = [
@@ -82,6 +130,9 @@ OTHERS = [
     "Use of this material is governed by the licence agreement between you and the vendor",
     "The fishing license is issued by the county office each year",
     "They redistributed the land among the tenants",
+    "Licensed under the Educational Community License, Version 2.0",
+    "Licensed under the Academic Free License, version 3.0",
+    "This Source Code Form is subject to the terms of the Common Public License, v. 1.0",
 ]
 FAMILIES = [*NOTICES, UNKNOWN]
 #: Words of the longest notice.
@@ -109,15 +160,33 @@ def with_token_ngrams(texts: DataFrame) -> DataFrame:
     return paired.withColumn("_ngrams", F.concat("_tokens", "_pairs"))
 
 
+def plain_words(text: str) -> list[str]:
+    """The words of one of the sentences above, as ``words`` finds them."""
+    return [w.strip(".-") for w in re.findall(r"[\w.-]+", text.lower())]
+
+
+def confirmations(sentence: str) -> tuple[list[str], list[str]]:
+    """For a sentence with brackets: n-grams that a statement of it must hold, and word pairs that it must not."""
+    must = []
+    for part in re.findall(r"\[(.*?)\]", sentence):
+        name = plain_words(part)
+        must += [" ".join(pair) for pair in zip(name, name[1:])] or name
+    own = plain_words(re.sub(r"[\[\]]", "", sentence))
+    # Short words stand next to anything.
+    beside = [(c, w) for c in CONTRARY if c not in own for w in own if len(w) > 4 or w in ("by", "mit")]
+    return must, sorted({f"{c} {w}" for c, w in beside} | {f"{w} {c}" for c, w in beside})
+
+
 def variations(spark: SparkSession, each: int, seed: int) -> DataFrame:
-    """Labelled statements: every sentence above ``each`` times, with words lost or strange words around it."""
+    """Labelled statements: every sentence above ``each`` times, with words outside brackets lost or strange words around it."""
     pick = random.Random(seed)
     strange = ["".join(pick.choices("abcdefghilmnoprstuv", k=pick.randint(2, 9))) for _ in range(500)]
     rows = []
     for label, family in enumerate(FAMILIES):
-        for sentence in NOTICES.get(family, OTHERS):
+        for sentence in MARKED.get(family, OTHERS):
             for n in range(each):
-                kept = [w for w in sentence.split() if not n or pick.random() > 0.08]
+                parts = re.findall(r"\S*\[.*?\]\S*|\S+", sentence)
+                kept = [p.replace("[", "").replace("]", "") for p in parts if not n or "[" in p or pick.random() > 0.08]
                 around = [pick.choices(strange, k=pick.randint(0, 6) if n % 2 else 0) for _ in range(2)]
                 rows.append((float(label), " ".join([*around[0], *kept, *around[1]])))
     return spark.createDataFrame(rows, "label double, text string")
@@ -186,22 +255,26 @@ def candidates(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def scan_licences(documents: DataFrame, model: LicenceModel, similarity: float = 0.6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per statement: the document's id, its first ``line`` (from 0) and ``statement`` (wrapped lines joined by
     a space), the ``family``, its ``probability``, and ``similarity``, the share of the nearest notice's word pairs that
-    it holds. Each line with a cue is in the statement that names a family best, or else stands alone as ``unknown``."""
+    it holds (0 if it confirms none). Each line with a cue is in the statement that names a family best, or else stands alone as ``unknown``."""
     spark = documents.sparkSession
     judged = model.classifier.transform(with_token_ngrams(candidates(documents, id_col, text_col)))
     rest = judged.withColumn("_after", F.expr("slice(_tokens, _first + 1, size(_tokens))")).withColumn("_before", F.expr("slice(_tokens, 1, greatest(size(_tokens) - _last, 0))"))
     guessed = rest.select(
-        id_col, "_text", "line", "statement", "_size", "_cues", "_first", "_last", "_pairs",
+        id_col, "_text", "line", "statement", "_size", "_cues", "_first", "_last", "_pairs", "_ngrams",
         bigrams("_after").alias("_after"), bigrams("_before").alias("_before"),
         F.col("prediction").cast("int").alias("_guess"), F.array_max(vector_to_array("probability")).alias("probability"),
     )
-    notices = spark.createDataFrame([(n, s) for n, f in enumerate(NOTICES) for s in NOTICES[f]], "_guess int, notice string")
-    families = with_ngrams(notices, "notice").groupBy("_guess").agg(F.collect_list("_pairs").alias("_notices"))
+    notices = spark.createDataFrame(
+        [(n, plain, *confirmations(marked)) for n, f in enumerate(NOTICES) for plain, marked in zip(NOTICES[f], MARKED[f], strict=True)],
+        "_guess int, notice string, must array<string>, never array<string>",
+    )
+    families = with_ngrams(notices, "notice").groupBy("_guess").agg(F.collect_list(F.struct(F.col("_pairs").alias("pairs"), "must", "never")).alias("_notices"))
     # A run is one statement only if its first and last line each add to what it holds of the notice.
     gains = " AND ".join(
-        f"size(array_intersect(n, _pairs)) - size(array_intersect(n, {others})) >= least(size(n) / 10, {own} / 2)" for others, own in (("_after", "_first"), ("_before", "_last"))
+        f"size(array_intersect(n.pairs, _pairs)) - size(array_intersect(n.pairs, {others})) >= least(size(n.pairs) / 10, {own} / 2)" for others, own in (("_after", "_first"), ("_before", "_last"))
     )
-    held = f"array_max(transform(filter(_notices, n -> _size = 1 OR ({gains})), n -> size(array_intersect(n, _pairs)) / size(n)))"
+    confirmed = f"size(array_except(n.must, _ngrams)) = 0 AND NOT arrays_overlap(n.never, _pairs) AND (_size = 1 OR ({gains}))"
+    held = f"array_max(transform(filter(_notices, n -> {confirmed}), n -> size(array_intersect(n.pairs, _pairs)) / size(n.pairs)))"
     compared = guessed.join(F.broadcast(families), "_guess", "left").withColumn("similarity", F.coalesce(F.expr(held), F.lit(0.0)))
     sure = (F.col("probability") >= model.threshold) & (F.col("similarity") >= similarity)
     names = F.array(*[F.lit(f) for f in FAMILIES])
