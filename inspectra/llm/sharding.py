@@ -2,8 +2,10 @@
 
 Groups of equal texts are the units of longest-processing-time scheduling:
 sorted by size, each goes to the shard with the least load so far, found with a
-heap. Groups smaller than a share of the corpus are first bundled by hash, so
-the schedule has a bounded number of units at any corpus size.
+heap. Groups of one size are interchangeable, so the schedule needs only the
+number of groups of each size. There are at most sqrt(2 * bytes) different sizes,
+a few ten thousand in practice. Which group of a size goes where follows from
+its number among them.
 
 Defined results for odd input: null texts form one group with empty texts and
 weigh only the row overhead; repeated rows count each time; an empty table
@@ -21,26 +23,67 @@ from pyspark.sql.window import Window
 from inspectra.plans.warehouse import stored
 
 ROW_OVERHEAD = 16
-#: Units that the driver schedules: at most this many bundles and as many large groups.
-UNITS = 32_768
-#: Parts of a shard that are numbered independently and then laid end to end.
+#: Groups that hold more than this share of the corpus reach their rows by broadcast; there are fewer than 4,096.
+LARGE = 1 / 4096
+#: Parts of a shard, or of the groups of one size, that are numbered independently and then laid end to end.
 RUNS = 512
 
 
-def longest_first(loads: dict[int, int], shards: int) -> dict[int, int]:
-    """Shard of each unit: largest unit first, always to the least-loaded shard (ties: lowest number)."""
+def level(loads: list[int], size: int, count: int) -> int:
+    """The highest load up to which ``count`` units of ``size`` fill the shards, always the least-loaded one first."""
+    low, high = min(loads), max(loads) + size * count
+    while low < high:
+        middle = (low + high + 1) // 2
+        if sum(-((load - middle) // size) for load in loads if load < middle) <= count:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def longest_first(counts: dict[int, int], shards: int) -> dict[int, list[tuple[int, int]]]:
+    """Where the units of each size go: (shard, number of units) in order.
+
+    Largest units first, each to the least-loaded shard (ties: lowest number). Of many units of one size all but
+    the last few are placed at once: those that fill every shard to the same level.
+    """
     heap = [(0, shard) for shard in range(shards)]
     placed = {}
-    for unit, size in sorted(loads.items(), key=lambda item: (-item[1], item[0])):
-        load, shard = heapq.heappop(heap)
-        placed[unit] = shard
-        heapq.heappush(heap, (load + size, shard))
+    for size, count in sorted(counts.items(), reverse=True):
+        placed[size] = []
+        if count > shards:
+            full = level([load for load, _ in heap], size, count)
+            units = {shard: -((load - full) // size) for load, shard in heap if load < full}
+            placed[size] = list(units.items())
+            heap = [(load + size * units.get(shard, 0), shard) for load, shard in heap]
+            heapq.heapify(heap)
+            count -= sum(units.values())
+        for _ in range(count):
+            load, shard = heap[0]
+            placed[size].append((shard, 1))
+            heapq.heapreplace(heap, (load + size, shard))
     return placed
 
 
+def place_groups(groups: DataFrame, shards: int) -> DataFrame:
+    """Adds ``shard`` to the groups (``_text_key``, ``_load``)."""
+    spark = groups.sparkSession
+    runs = stored(groups.withColumn("_run", F.pmod(F.xxhash64("_text_key"), F.lit(RUNS)).cast("int")))
+    counts = stored(runs.groupBy("_load", "_run").count())
+    sizes = {r["_load"]: r["n"] for r in counts.groupBy("_load").agg(F.sum("count").alias("n")).collect()}
+    schedule = [(size, [s for s, _ in places], [n for _, n in places]) for size, places in longest_first(sizes, shards).items()]
+    places = spark.createDataFrame(schedule, "_load long, _shards array<int>, _units array<long>")
+    before = F.sum("count").over(Window.partitionBy("_load").orderBy("_run")) - F.col("count")
+    numbered = runs.withColumn("_within", F.row_number().over(Window.partitionBy("_load", "_run").orderBy("_text_key")) - 1)
+    # Sizes are joined to their runs first, so that a frequent size spreads over tasks.
+    found = numbered.join(counts.withColumn("_before", before).drop("count").join(places, "_load"), ["_load", "_run"])
+    # The shard whose units, added to those of the shards before, exceed the group's number.
+    passed = F.expr("aggregate(_units, struct(0 AS i, _before + _within AS left), (a, u) -> IF(a.left >= u, struct(a.i + 1 AS i, a.left - u AS left), struct(a.i AS i, -1L AS left)), a -> a.i)")
+    return found.select("_text_key", "_load", F.get("_shards", passed).alias("shard"))
+
+
 def assign_shards(documents: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``size`` in bytes, ``text_crc32``, ``shard`` and ``slot``, its gapless number there."""
-    spark = documents.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = stored(
         documents.select(
@@ -50,25 +93,11 @@ def assign_shards(documents: DataFrame, shards: int, id_col: str = "doc_id", tex
             F.unhex(F.md5(text)).alias("_text_key"),
         )
     )
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    bundle = F.pmod(F.xxhash64("_text_key"), F.lit(UNITS))
-    groups = rows.groupBy("_text_key").agg(F.sum("size").alias("_load"))
-    large = groups.where(F.col("_load") * UNITS > total)  # at most UNITS groups can be that large
-    large_groups = {bytes(r["_text_key"]): r["_load"] for r in large.collect()}
-    small = groups.where(F.col("_load") * UNITS <= total).groupBy(bundle.alias("unit")).agg(F.sum("_load").alias("_load"))
-    loads = {r["unit"]: r["_load"] for r in small.collect()}
-    numbered = {key: UNITS + n for n, key in enumerate(sorted(large_groups))}
-    loads |= {numbered[key]: load for key, load in large_groups.items()}
-    placed = longest_first(loads, shards)
-
-    # Both tables hold at most UNITS rows of a few bytes.
-    own = spark.createDataFrame([(k, placed[n]) for k, n in numbered.items()], "_text_key binary, _own int")
-    shared = spark.createDataFrame([(n, s) for n, s in placed.items() if n < UNITS], "_unit long, _shared int")
-    sharded = (
-        rows.join(F.broadcast(own), "_text_key", "left")
-        .join(F.broadcast(shared), bundle == F.col("_unit"), "left")
-        .select(id_col, "size", "text_crc32", F.coalesce("_own", "_shared").alias("shard"))
-    )
+    groups = stored(place_groups(rows.groupBy("_text_key").agg(F.sum("size").alias("_load")), shards))
+    total = groups.agg(F.sum("_load")).first()[0] or 0
+    large = F.broadcast(groups.where(F.col("_load") > LARGE * total).drop("_load"))
+    others = rows.join(large, "_text_key", "left_anti").join(groups.drop("_load"), "_text_key")
+    sharded = rows.join(large, "_text_key").unionByName(others).select(id_col, "size", "text_crc32", "shard")
     return number_slots(sharded, id_col)
 
 
@@ -89,9 +118,3 @@ def number_slots(sharded: DataFrame, id_col: str) -> DataFrame:
         .withColumn("slot", (F.col("_before") + F.col("_within")).cast("long"))
         .drop("_run", "_before", "_within")
     )
-
-
-def write_shards(documents: DataFrame, assignment: DataFrame, folder: str, id_col: str = "doc_id") -> None:
-    """Write the documents as Parquet under ``folder/shard=<n>``, rows in slot order within each file."""
-    placed = documents.join(assignment.select(id_col, "shard", "slot"), id_col)
-    placed.repartition("shard", F.col("slot") % 64).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

@@ -64,6 +64,29 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, no_documents):
     assert sharding.assign_shards(no_documents, 5).count() == 0
 
 
+def test_schedule_equals_placing_units_one_by_one(spark):
+    pick = random.Random(5)
+    for shards in (1, 3, 7):
+        # Many units of few sizes, among them one that outweighs all others.
+        counts = {pick.randint(1, 40): pick.randint(1, 200) for _ in range(12)} | {9_000: 1}
+        loads, expected = [0] * shards, []
+        for size in sorted(counts, reverse=True):
+            for _ in range(counts[size]):
+                shard = loads.index(min(loads))
+                loads[shard] += size
+                expected.append((size, shard))
+        placed = sharding.longest_first(counts, shards)
+        assert sorted((size, shard) for size, places in placed.items() for shard, n in places for _ in range(n)) == sorted(expected)
+
+    texts = ["x" * pick.choice([3, 5, 8, 300]) + str(i) for i in range(1000, 2000)] + ["copied"] * 400
+    rows = sharding.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).toPandas()
+    sizes = sorted([len(t) + 16 for t in texts[:1000]] + [400 * 22], reverse=True)
+    loads = [0] * 4
+    for size in sizes:
+        loads[loads.index(min(loads))] += size
+    assert rows.groupby("shard")["size"].sum().tolist() == loads
+
+
 def test_top_k_equals_scoring_everything(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATES", 120)
     numbers = np.random.default_rng(3)
