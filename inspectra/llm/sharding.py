@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -71,8 +72,12 @@ def place_groups(groups: DataFrame, shards: int) -> DataFrame:
     runs = stored(groups.withColumn("_run", F.pmod(F.xxhash64("_text_key"), F.lit(RUNS)).cast("int")))
     counts = stored(runs.groupBy("_load", "_run").count())
     sizes = {r["_load"]: r["n"] for r in counts.groupBy("_load").agg(F.sum("count").alias("n")).collect()}
-    schedule = [(size, [s for s, _ in places], [n for _, n in places]) for size, places in longest_first(sizes, shards).items()]
-    places = spark.createDataFrame(schedule, "_load long, _shards array<int>, _units array<long>")
+    schedule = [(size, shard, at, n) for size, places in longest_first(sizes, shards).items() for at, (shard, n) in enumerate(places)]
+    columns = [pa.array(column, pa.int64()) for column in zip(*schedule)] or [pa.array([], pa.int64())] * 4
+    placed = spark.createDataFrame(pa.table(columns, names=["_load", "shard", "at", "units"]))
+    # At most two entries per shard.
+    in_order = F.array_sort(F.collect_list(F.struct("at", F.col("shard").cast("int").alias("shard"), "units")))
+    places = placed.groupBy("_load").agg(in_order.alias("_places")).select("_load", F.col("_places.shard").alias("_shards"), F.col("_places.units").alias("_units"))
     before = F.sum("count").over(Window.partitionBy("_load").orderBy("_run")) - F.col("count")
     numbered = runs.withColumn("_within", F.row_number().over(Window.partitionBy("_load", "_run").orderBy("_text_key")) - 1)
     # Sizes are joined to their runs first, so that a frequent size spreads over tasks.
