@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from inspectra.operators import cleansing, staging
 from inspectra.operators.violations import ENTRY_FIELDS, explode_staged
-from inspectra.plans.warehouse import Warehouse
+from inspectra.plans.warehouse import Warehouse, stored
 
 # Violation ids: inspection id times this factor plus the entry position, so ids
 # rise with the entry order inside an inspection. The load fails on an inspection
@@ -42,8 +42,8 @@ def load_staging(raw: DataFrame, wh: Warehouse) -> Warehouse:
     stage_rows = staging.stage_inspections(chosen)
     stored_i = wh.read("raw_inspections", stage_rows.schema)
     # Both staging tables are written from these rows in separate jobs, so they
-    # are checkpointed once rather than recomputed from the raw feed twice.
-    new_ids = chosen.join(stored_i.select(F.col("inspection_id").alias("_id")), "_id", "left_anti").checkpoint()
+    # are stored once rather than recomputed from the raw feed twice.
+    new_ids = stored(chosen.join(stored_i.select(F.col("inspection_id").alias("_id")), "_id", "left_anti"))
 
     v = explode_staged(new_ids.drop("inspection_id").withColumnRenamed("_id", "inspection_id"),
                        ["inspection_id", "batch_id"])

@@ -362,3 +362,14 @@ def test_only_an_absent_table_reads_as_empty(spark, scratch_dir):
     assert store.read("absent", schema).count() == 0
     with pytest.raises(AnalysisException):
         store.read("absent")
+
+
+def test_first_load_joins_nothing_against_absent_tables(spark, scratch_dir):
+    """Violation rows of a first load are written where they are parsed, without a shuffle."""
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "inspection_id bigint, comment string")
+    absent = Warehouse(spark, f"{scratch_dir}/new").read("violations", rows.schema)
+    assert absent.columns == rows.columns and absent.collect() == []
+    new = rows.join(absent.select("inspection_id").distinct(), "inspection_id", "left_anti")
+    assert sorted(map(tuple, new.collect())) == [(1, "a"), (2, "b")]
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan

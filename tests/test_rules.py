@@ -214,3 +214,15 @@ def test_staged_explode_equals_entry_arrays(spark, data_root):
     d = violations.explode_entries(cases.withColumn("_entries", violations.staged_entries("violations")),
                                    "_entries", ["inspection_id"])
     assert same_multiset(rows_of(c), rows_of(d.select(*c.columns)))
+
+
+def test_entry_parts_with_odd_marks(spark):
+    """Entries cut by position equal the plain-Python reading. The texts are made up for this test."""
+    texts = ["10. Comments: X - Comments: a - b. c Comments: d |", "7.   - Comments:\t tab \n", "٣. o'neil's 2ND sink - Comments: x | 4. É b - Comments: ",
+             "5. NO MARKER. 6 - x | 12. NEXT", "\u001c 3.A-Comments:B", "SEE REPORT. 4", " |  | 9. a", "99999999999. big - Comments: y"]
+    df = spark.createDataFrame(list(enumerate(texts)), "inspection_id int, violations string")
+    fields = ["inspection_id", "entry_position", *violations.ENTRY_FIELDS]
+    for rows, model in ((violations.extract_violations_direct(df), M.direct_entries),
+                        (violations.split_violations_staged(df), M.staged_entries)):
+        got = sorted((tuple(r) for r in rows.select(*fields).collect()), key=lambda r: r[:2])
+        assert got == [(i, n, *e) for i, t in enumerate(texts) for n, e in enumerate(model(t), 1)]
