@@ -16,7 +16,6 @@ Only the id and text columns are read.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,19 +34,33 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CONTROLS = r"[\x1c-\x1f]"
 #: What the vocabulary's last token of each word ends with.
 WORD_END = "</w>"
-#: Letters that normalisation leaves alone and that have one lower-case letter each, then punctuation.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿЁА-яё]+)([.,;:!?]*)")
-#: Documents packed together, and words remembered with their ids.
+#: Letters that normalisation leaves alone and that have one lower-case letter each.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿЁА-яё"
+#: A word of such letters, then punctuation.
+PLAIN = f"^(?P<stem>[{LETTERS}]+)(?P<tail>[.,;:!?]*)$"
+#: Documents packed together.
 GROUP = 8_192
+#: Words remembered with their ids, and the bytes of the longest of them.
 REMEMBERED = 400_000
+LONGEST_REMEMBERED = 64
 #: Bytes of text encoded together.
 HANDED_ON = 4_000_000
 #: Words given to the tokenizer at once; it takes over a hundred bytes a token until they are read.
 ENCODED = 10_000
 
 
+def binary_runs(data: bytes, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """``data`` cut at ``ends``, the last of which is its length."""
+    offsets = np.concatenate(([0], ends)).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 class WordEncoder:
-    """Ids of texts for a tokenizer that drops white space, so each word's ids do not depend on its neighbours."""
+    """Ids of texts for a tokenizer that drops white space, so each word's ids do not depend on its neighbours.
+
+    Ids are unsigned 32-bit numbers, each word's in one binary value. Words and
+    their ids stay in Arrow arrays throughout; only new words become Python strings.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -57,35 +70,56 @@ class WordEncoder:
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self._ends = np.zeros(1 + max(vocabulary.values()), dtype=bool)
         self._ends[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self._ids: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words. Those of plain letters, less their punctuation and capitals, go as one text, cut at word ends."""
-        known = self._ids
-        plain = {word: (found[1].lower(), found[2]) for word in words if (found := PLAIN.fullmatch(word))}
-        stems = [stem for stem in {stem for stem, _ in plain.values()} if stem not in known]
-        for start in range(0, len(stems), ENCODED):
-            block = stems[start : start + ENCODED]
-            [encoding] = self._tokenizer.encode_batch_fast([" ".join(block)], add_special_tokens=False)
-            numbers = np.array(encoding.ids, dtype=np.uint32)
-            flat, cuts = numbers.tobytes(), [0, *(4 * (np.flatnonzero(self._ends[numbers]) + 1)).tolist()]
-            known.update((stem, flat[start:end]) for stem, start, end in zip(block, cuts[:-1], cuts[1:], strict=True))
-        others = [*{tail for _, tail in plain.values()}, *(word for word in words if word not in plain)]
-        for start in range(0, len(others), ENCODED):
-            block = others[start : start + ENCODED]
-            for word, encoding in zip(block, self._tokenizer.encode_batch_fast(block, add_special_tokens=False), strict=True):
-                known[word] = array("I", encoding.ids).tobytes()
-        for word, (stem, tail) in plain.items():
-            if word != stem:
-                known[word] = known[stem] + known[tail] if tail else known[stem]
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each word (unsigned 32-bit); only words not met before are encoded."""
-        if len(self._ids) > REMEMBERED:
-            self._ids.clear()
-        known = self._ids
-        self._learn([word for word in words if word not in known])
-        return [known[word] for word in words]
+        # Words met before and their ids, last used first.
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def _encode_stems(self, stems: list[str]) -> pa.LargeBinaryArray:
+        """Encode words of plain letters as one text, cut at word ends."""
+        [encoding] = self._tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)
+        ids = np.array(encoding.ids, dtype=np.uint32)
+        ends = np.flatnonzero(self._ends[ids]) + 1
+        if len(ends) != len(stems):
+            raise ValueError(f"the vocabulary does not end each word with {WORD_END}")
+        return binary_runs(ids.tobytes(), 4 * ends)
+
+    def _encode_others(self, words: list[str]) -> pa.LargeBinaryArray:
+        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.large_binary())
+
+    def _look_up(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """Ids of distinct words; only those not remembered are encoded."""
+        place = pc.fill_null(pc.index_in(words, value_set=self._known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        plain = pc.match_substring_regex(words.take(pa.array(new)), f"^[{LETTERS}]+$").to_numpy(zero_copy_only=False)
+        ids, count = [self._known_ids], len(self._known)
+        for rows, encode in ((new[plain], self._encode_stems), (new[~plain], self._encode_others)):
+            for start in range(0, len(rows), ENCODED):
+                block = rows[start : start + ENCODED]
+                ids.append(encode(words.take(pa.array(block)).to_pylist()))
+                place[block] = np.arange(count, count + len(block))
+                count += len(block)
+        found = pa.concat_arrays(ids).take(pa.array(place))
+        self._remember(words, found, place)
+        return found
+
+    def _remember(self, words: pa.StringArray, ids: pa.LargeBinaryArray, place: np.ndarray) -> None:
+        """Put these words first; those not used for longest are forgotten."""
+        short = pc.less_equal(pc.binary_length(words), LONGEST_REMEMBERED)
+        words, ids = words.filter(short), ids.filter(short)
+        unused = np.ones(len(self._known), dtype=bool)
+        unused[place[place < len(unused)]] = False
+        older = pa.array(np.flatnonzero(unused)[: max(0, REMEMBERED - len(words))])
+        self._known = pa.concat_arrays([words, self._known.take(older)])
+        self._known_ids = pa.concat_arrays([ids, self._known_ids.take(older)])
+
+    def _word_ids(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """Ids of each word. Plain ones are looked up without capitals, and their punctuation apart."""
+        found = pc.extract_regex(words, PLAIN)
+        stems = pc.coalesce(pc.utf8_lower(pc.struct_field(found, "stem")), words)
+        tails = pc.fill_null(pc.struct_field(found, "tail"), "")
+        parts = pa.concat_arrays([stems, tails]).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], pa.scalar(b"", pa.large_binary()))
 
     def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
         texts = pc.fill_null(texts, "")
@@ -93,18 +127,14 @@ class WordEncoder:
         odd = pc.match_substring_regex(texts, CONTROLS)
         split = pc.utf8_split_whitespace(pc.if_else(odd, "", texts))
         words = split.flatten().dictionary_encode()
-        ids = self._word_ids(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), dtype=np.uint32)
-
-        # Each word's ids are a run of ``flat``; line the runs up in the order of the texts.
-        word = words.indices.to_numpy()
-        lengths = sizes[word]
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        places = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], lengths)
-        places += np.arange(ends[-1])
+        ids = self._word_ids(words.dictionary).take(words.indices)
+
+        # The words' ids now stand in the order of the texts, without gaps.
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, dtype=np.int64)[: len(ids) + 1] // 4 if len(ids) else np.zeros(1, dtype=np.int64)
+        flat = np.frombuffer(data or b"", dtype=np.uint32)[: ends[-1]]
         bounds = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        encoded = np.split(flat[places], bounds[1:-1]) if len(texts) else []
+        encoded = np.split(flat, bounds[1:-1]) if len(texts) else []
         for row in np.flatnonzero(odd.to_numpy(zero_copy_only=False)):
             encoded[row] = np.array(self._tokenizer.encode(texts[int(row)].as_py(), add_special_tokens=False).ids, dtype=np.uint32)
         return encoded

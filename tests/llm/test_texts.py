@@ -72,6 +72,26 @@ def test_word_cache_changes_no_token(strange_texts):
             assert ids.tolist() == published.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_in_use_are_encoded_once_however_many_others_pass(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 60)
+    published, encoder = Tokenizer.from_file(WORD_BPE), packing.WordEncoder(WORD_BPE)
+    handed = Counter()
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            handed.update(word for text in texts for word in text.split())
+            return published.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Recorder()
+    pick = random.Random(9)
+    for _ in range(20):
+        # Invented words, new in each text, around a few that every text has.
+        text = " ".join(["River", "river,", "don't", *("".join(pick.choices("abcdefgh", k=12)) for _ in range(40)), "river"])
+        [ids] = encoder.encode(pa.array([text]))
+        assert ids.tolist() == published.encode(text, add_special_tokens=False).ids
+    assert handed["river"] == handed["don't"] == 1
+
+
 def test_best_fit_takes_the_tightest_window():
     pick = random.Random(1)
     lengths = [pick.randint(1, 64) for _ in range(500)]
